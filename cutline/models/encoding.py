@@ -1,5 +1,6 @@
 """Integer codes for categories."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -36,17 +37,21 @@ class CategoryEncoder:
 
         def categories(name: str) -> dict[str, int]:
             seen = [row for row in commonest if row.name == name]
-            kept = {row.value: row.n_rows for row in seen if len(seen) <= max_categories or row.position < max_categories}
+            n_kept = len(seen) if len(seen) <= max_categories else max_categories - 1
+            kept = {row.value: row.n_rows for row in seen if row.position <= n_kept}
             if pooled := n_rows - sum(kept.values()):
                 kept[OTHER] = kept.get(OTHER, 0) + pooled
             return dict(sorted(kept.items())) | {OTHER: kept.get(OTHER, 0)}
 
         return cls({name: categories(name) for name in columns})
 
-    def code(self, name: str) -> Column:
-        values = list(self.counts[name])
-        place = F.array_position(F.lit(values), F.coalesce(name, F.lit(MISSING)))
-        return F.coalesce(F.nullifzero(place) - 1, F.lit(values.index(OTHER))).cast("int")
+    def code(self, name: str, least_rows: int = 0) -> Column:
+        """A column's codes. Values that were fitted on fewer than ``least_rows`` rows are treated as unseen."""
+        counts, codes = self.counts[name], self.codes()[name]
+        # Spark searches a literal map from the front, so the commonest values go first.
+        values = sorted((value for value in counts if counts[value] >= least_rows), key=counts.get, reverse=True)
+        known = F.from_json(F.lit(json.dumps({value: codes[value] for value in values})), "map<string,int>")
+        return F.coalesce(F.try_element_at(known, F.coalesce(name, F.lit(MISSING))), F.lit(codes[OTHER]))
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: self.code(name) for name in self.counts})

@@ -7,40 +7,50 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Model
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.functions.columns import ColumnOrName, as_column
 from cutline.models.encoding import MAX_CATEGORIES, CategoryEncoder
 from cutline.operators.ordering import number_rows
+from cutline.operators.reshape import union_tagged
 from cutline.runtime import materialise
 
 FEATURES = "features"
 # Trees need a bin for every code of a categorical feature.
 TREE_BINS = MAX_CATEGORIES + 1
+# Trees order a category's values by their mean outcome, which is noise for a value with fewer rows than this.
+CATEGORY_SUPPORT = 100
 # Spark's trees take no nulls. Far below every real value, "missing" is one split away from all of them.
 MISSING_NUMBER = -1e9
 
 # A floor on each leaf's share of the rows bounds the size of a deep tree however large the table grows.
 BOUNDED_LEAVES = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 1 / 2048}
 
-# A training task gets at least the first number of rows and at most the second.
-ROWS_PER_TASK = (25_000, 1_000_000)
+# The rows that make a task worth starting. A forest takes each row through all its trees in one pass.
+BOOSTING_ROWS_PER_TASK = 100_000
+FOREST_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 1_000_000
 STOPPING_PARTS = 10
+NO_ROWS = "There are no rows to train on."
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Up to one task per core, since every pass of training pays for each task; more only to keep them small."""
+    worthwhile = min(n_rows / rows_per_task, spark.sparkContext.defaultParallelism)
+    return math.ceil(max(worthwhile, n_rows / MAX_ROWS_PER_TASK))
+
+
+def settle(rows: DataFrame, rows_per_task: int) -> DataFrame:
     """Store training rows in an order and partitioning that depend on their content alone.
 
-    Spark ML seeds its sampling per partition, so this is what makes the same rows give the same model. Equal rows
-    are dealt over all tasks, and a small table gets few tasks, since every tree level pays for each of them.
+    Spark ML seeds its sampling per partition, so this is what makes the same rows give the same model. Rows are
+    dealt out by their number and not by their hash, so that a large set of equal rows spreads over all tasks.
     """
     copies = materialise(rows.withColumn("_copy", F.monotonically_increasing_id()))
     n_rows = copies.count()
     if not n_rows:
-        raise ValueError("There are no rows to train on.")
-    most, fewest = (math.ceil(n_rows / size) for size in ROWS_PER_TASK)
-    tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
+        raise ValueError(NO_ROWS)
+    tasks = task_count(rows.sparkSession, n_rows, rows_per_task)
     numbered = number_rows(copies, [], copies.columns, "_place")
     return materialise(numbered.repartition(tasks, "_place").sortWithinPartitions("_place").select(rows.columns))
 
@@ -57,10 +67,18 @@ def divide(rows: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:
     return rows.where(~held_out), rows.where(held_out)
 
 
+def tree_input(vectors: DataFrame) -> DataFrame:
+    """Spark refuses a category with more values than there are rows; so few rows get the codes as plain numbers."""
+    n_rows = vectors.limit(TREE_BINS).count()
+    if not n_rows:
+        raise ValueError(NO_ROWS)
+    return vectors if n_rows == TREE_BINS else vectors.withMetadata(FEATURES, {})
+
+
 def fit_until_stale(booster: Estimator, rows: DataFrame, unit: str) -> Model:
     """Add trees until they no longer lower the loss on a tenth of the units, which is kept out of the fit."""
     fitted, watched = divide(rows, random_part(unit, STOPPING_PARTS, "stopping") == 0)
-    marked = fitted.withColumn("_watched", F.lit(False)).unionByName(watched.withColumn("_watched", F.lit(True)))
+    marked = union_tagged("_watched", {False: tree_input(fitted), True: watched})
     return booster.setValidationIndicatorCol("_watched").fit(marked)
 
 
@@ -70,11 +88,6 @@ def with_probability(classifier: Model, rows: DataFrame, name: str) -> DataFrame
     return scored.select(*rows.columns, vector_to_array(classifier.getProbabilityCol())[1].alias(name))
 
 
-def as_category(code: ColumnOrName, name: str, n_codes: int) -> Column:
-    """Declare codes from 0 to be unordered categories, which also spares Spark ML a pass to count them."""
-    return as_column(code).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_codes}})
-
-
 @dataclass(frozen=True)
 class TreeFeatures:
     """The input of a tree model: numbers that may be missing, then the encoder's columns as unordered categories."""
@@ -89,9 +102,7 @@ class TreeFeatures:
     def assemble(self, df: DataFrame) -> DataFrame:
         """Add the feature vector and leave all other columns as they are."""
         numbers = [F.coalesce(name, F.lit(MISSING_NUMBER)).alias(f"_{name}") for name in self.numbers]
-        categories = [
-            as_category(self.encoder.code(name), f"_{name}", len(codes)) for name, codes in self.encoder.counts.items()
-        ]
+        categories = [self._category(name) for name in self.encoder.counts]
         assembler = VectorAssembler(inputCols=[f"_{name}" for name in self.names], outputCol=FEATURES)
         return assembler.transform(df.select("*", *numbers, *categories)).select(*df.columns, FEATURES)
 
@@ -101,3 +112,8 @@ class TreeFeatures:
     @classmethod
     def from_json(cls, saved: Mapping) -> "TreeFeatures":
         return cls(saved["numbers"], CategoryEncoder(saved["categories"]))
+
+    def _category(self, name: str) -> Column:
+        """Spark ML takes a column as unordered categories only if it is a double and its metadata says so."""
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.encoder.counts[name]), 2)}}
+        return self.encoder.code(name, CATEGORY_SUPPORT).cast("double").alias(f"_{name}", metadata=nominal)

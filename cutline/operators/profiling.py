@@ -24,8 +24,9 @@ def duplicate_counts(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
     ``n_groups`` counts the sets of two or more, ``n_members`` their rows, and ``n_extra`` those beyond the first.
     """
     copies = F.col("_copies")
+    # One struct is hashed and compared several times faster than dozens of separate grouping columns.
     return (
-        df.groupBy(*(keys or df.columns))
+        df.groupBy(F.struct(*(keys or df.columns)).alias("_row"))
         .agg(F.count("*").alias("_copies"))
         .agg(
             or_zero(F.sum(copies)).alias("n_rows"),

@@ -19,6 +19,8 @@ from cutline.runtime import materialise
 FENCE_WIDTH = 1.5
 # A value that passes a fence by no more than floating-point noise lies on it.
 FENCE_TOLERANCE = 1e-9
+# The columns of ``box_stats`` that a box plot draws.
+BOX_PLOT = ("n", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers")
 
 
 def rank_values(df: DataFrame, keys: Sequence[str], value: str = "value", weight: str | None = None) -> DataFrame:

@@ -126,6 +126,20 @@ SELECT codigo_carrera,
 FROM ({_TERMS}) LEFT JOIN ({PROGRAMME_ENROLMENT_FUNNEL}) f ON f.cod_carrera = codigo_carrera AND f.anio = 2026
 """
 
+PROGRAMME_WEIGHT_PROFILE = f"""
+SELECT codigo_carrera, score, coalesce(pct, 0) AS weight, score IN ('hcsoc', 'cien') AS is_elective
+FROM ({PROGRAMMES}) UNPIVOT INCLUDE NULLS (pct FOR score IN (
+    pct_notas AS ptje_nem, pct_ranking AS ptje_ranking, pct_leng AS clec, pct_mate1 AS mate1, pct_mate2 AS mate2,
+    pct_hycs AS hcsoc, pct_cien AS cien))
+"""
+
+GRADUATE_GENDER_SPLIT = f"""
+SELECT grain, name, institucion, gender, pct
+FROM (SELECT *, 100 - pct_muj - pct_hom AS other FROM ({GRADUATE_STATISTICS}))
+UNPIVOT (pct FOR gender IN (pct_muj AS women, pct_hom AS men, other))
+WHERE gender <> 'other' OR pct > 0.5
+"""
+
 PROGRAMME_GRADUATE_MATCH = f"""
 WITH figures AS ({GRADUATE_STATISTICS}),
 careers AS (SELECT name FROM figures WHERE grain = 'carrera' AND name <> ''),

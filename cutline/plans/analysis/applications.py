@@ -1,6 +1,6 @@
 """Applications over the years: their volume, routes and weighted scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.domain import CURRENT_YEAR, MARGIN_DECIMALS, WEIGHTS
@@ -32,6 +32,11 @@ PERCENTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 TOLERATED_GAP = 1
 
 
+def first_score() -> Column:
+    """The first weighted score of a raw history row, on the scale of its own year."""
+    return F.coalesce(*map(to_number, FIRST_SCORE_COLUMNS))
+
+
 def application_frequencies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tabulate applicant situations, this year's routes, and the ten commonest statuses then and now."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -49,7 +54,7 @@ def application_frequencies(spark: SparkSession, input_dir: str, output_dir: str
 def scale_homologation_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per year, the mean and top score as delivered and on the current scale, to check that the years line up."""
     history = Workspace(spark, input_dir, output_dir).feed(HISTORY)
-    scores = history.select("anio", F.coalesce(*map(to_number, FIRST_SCORE_COLUMNS)).alias("original"))
+    scores = history.select("anio", first_score().alias("original"))
     return (
         scores.where(F.col("original") > 0)
         .withColumn("converted", on_current_scale("original", "anio"))

@@ -8,7 +8,7 @@ from cutline.functions.columns import percent
 from cutline.operators.aggregates import correlations, group_rate, stage_funnel
 from cutline.operators.distributions import density_grid, fixed_bands
 from cutline.operators.joins import with_label
-from cutline.operators.quantiles import box_stats, describe
+from cutline.operators.quantiles import BOX_PLOT, box_stats, describe
 from cutline.operators.reshape import stack
 from cutline.plans.data.first_choice import load_first_choices
 from cutline.plans.data.labels import load_region_labels, load_school_types
@@ -92,9 +92,7 @@ def score_box_stats(spark: SparkSession, input_dir: str, output_dir: str | None
     )
     own_outcome = F.when(F.col(ACCESS) == 1, "selected").when(F.col(ACCESS) == 0, "not_selected")
     by_outcome = counts.withColumn("outcome", F.explode(F.array_compact(F.array(F.lit("all"), own_outcome))))
-    return box_stats(by_outcome, keys, weight="count").select(
-        *keys, "n", "whisker_low", "q1", "median", "q3", "whisker_high", "n_outliers"
-    )
+    return box_stats(by_outcome, keys, weight="count").select(*keys, *BOX_PLOT)
 
 
 def score_pyramid(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

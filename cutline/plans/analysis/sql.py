@@ -120,7 +120,9 @@ FROM ({_named_values("applicant_profiles", _PROFILE_MEASURES, "anio = 2026")}
 GROUP BY source, column_name
 """
 
-_POSITIVE_MEASURES = f"SELECT * FROM ({_named_values('applicant_profiles', _PROFILE_MEASURES, 'anio = 2026')}) WHERE x > 0"
+_POSITIVE_MEASURES = f"""
+SELECT * FROM ({_named_values("applicant_profiles", _PROFILE_MEASURES, "anio = 2026")}) WHERE x > 0
+"""
 
 SCORE_OUTLIER_REPORT = f"""
 SELECT column_name, count(*) AS n, lower_fence, upper_fence, count(*) FILTER (outlier) AS n_outliers,
@@ -192,11 +194,13 @@ FROM (SELECT *, count(*) AS n FROM ({_TABULATED}) GROUP BY ALL)
 QUALIFY position <= 10 OR NOT starts_with(column_name, 'estado')
 """
 
+_FIRST_SCORE = f"coalesce({listed(map(number, ('ptje_pref', 'ptje_pref_01', 'ptje_pref01')))})"
+
 SCALE_HOMOLOGATION_REPORT = f"""
 SELECT anio, count(*) AS n, avg(x) AS mean_original, max(x) AS max_original,
        avg(converted) AS mean_converted, max(converted) AS max_converted
 FROM (
-    SELECT anio, coalesce({listed(map(number, ("ptje_pref", "ptje_pref_01", "ptje_pref01")))}) AS x,
+    SELECT anio, {_FIRST_SCORE} AS x,
            CASE WHEN anio < 2023 THEN (x - 150) / 700 * 900 + 100 ELSE x END AS converted
     FROM applications_history
 )
@@ -410,3 +414,25 @@ FROM (
     FROM ({_APPLICANTS}) GROUP BY grupo_dependencia, label
 )
 """
+
+SCHOOL_TYPE_LEVEL_BOX_STATS = _box_plot(f"SELECT *, level AS x FROM ({_APPLICANTS})", "grupo_dependencia, label")
+
+PROFILE_SCORE_HISTOGRAMS = _histogram(f"SELECT column_name AS variable, x FROM ({_POSITIVE_MEASURES})", "variable", 60)
+
+OUTCOME_SCORE_HISTOGRAMS = _histogram(
+    f"""SELECT variable, acceso_1pref, x
+    FROM ({FIRST_CHOICE_TABLE}) UNPIVOT (x FOR variable IN (ptje_pref, ptje_ranking)) WHERE acceso_1pref IS NOT NULL""",
+    "variable, acceso_1pref",
+    60,
+)
+
+_HISTORICAL_FIGURES = f"""
+SELECT 'total_matricula' AS variable, {number("total_matricula")} AS x FROM institution_enrolment WHERE x > 0
+UNION ALL SELECT 'first_score', {_FIRST_SCORE} AS x FROM applications_history WHERE x > 0
+"""
+
+HISTORY_HISTOGRAMS = _histogram(_HISTORICAL_FIGURES, "variable", 60)
+
+HISTORY_OUTLIER_REPORT = f"""
+SELECT *, 100 * n_outliers / n AS pct_outliers FROM ({_box_plot(_HISTORICAL_FIGURES, "variable")})
+"""

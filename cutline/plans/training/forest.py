@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, GRADE_SCORES, REGULAR_SITTING_SCORES, SEED
 from cutline.functions.columns import flag, or_zero
 from cutline.functions.parsing import to_number
-from cutline.models.training import BOUNDED_LEAVES, TreeFeatures, settle, with_probability
+from cutline.models.training import BOUNDED_LEAVES, FOREST_ROWS_PER_TASK, TreeFeatures, settle, with_probability
 from cutline.operators.evaluation import DECISION_THRESHOLD, class_report, ranking_quality
 from cutline.operators.reshape import union_tagged
 from cutline.operators.sampling import stratified_split
@@ -27,7 +27,7 @@ VARIANTS = {
     "without_score": TreeFeatures([name for name in ALL_FEATURES if name != "ptje_pref"]),
 }
 # The programme code stands in for the programme's cutoff, so it needs fine bins to tell programmes apart.
-FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "seed": SEED, **BOUNDED_LEAVES}
+FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "seed": SEED, "cacheNodeIds": True, **BOUNDED_LEAVES}
 
 
 def forest_rows(preferences: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def first_choice_forest(spark: SparkSession, input_dir: str, output_dir: str | N
     """Train the forest with and without the weighted score, store the former, and list importances and quality."""
     workspace = Workspace(spark, input_dir, output_dir)
     table = forest_rows(load_preferences(workspace), current_profiles(workspace))
-    rows = settle(stratified_split(table, ACCESS, ["id_aux", *ALL_FEATURES], SEED))
+    rows = settle(stratified_split(table, ACCESS, ["id_aux", *ALL_FEATURES], SEED), FOREST_ROWS_PER_TASK)
     training, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
 
     def train(features: TreeFeatures) -> tuple[RandomForestClassificationModel, DataFrame]:

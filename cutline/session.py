@@ -1,14 +1,21 @@
-"""A Spark session with the settings that suit these jobs. The jobs also run on a session made elsewhere."""
+"""Spark settings that suit these jobs. Whatever the cluster or the caller has set always wins."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be made when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that any running session accepts. They change how fast results come, never what they are.
+TUNING = {
+    # The JVM does not compile a method above 8000 bytes, which one fused stage over a wide feed easily exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The request stream remembers every id it has answered; that state belongs on disk, not on the heap.
@@ -20,6 +27,14 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` out under ``spark-submit``; ``settings`` win over the defaults."""
-    builder = SparkSession.builder.appName("cutline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or join a session. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("cutline").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``TUNING`` settings that the session leaves unset."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

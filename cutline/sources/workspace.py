@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cutline.functions.columns import ColumnOrName, as_column, finite
 from cutline.runtime import collect_summary, scratch_folder
+from cutline.session import tune
 from cutline.sources.delimited import read_delimited, write_delimited
 from cutline.sources.feeds import COMMUNE_SHAPES, YEAR, Feed
 from cutline.sources.files import Files
@@ -37,7 +38,7 @@ class Workspace:
     """Without an ``output_dir``, results go to a new folder under ``spark.checkpoint.dir``."""
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark = spark
+        self.spark = tune(spark)
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or scratch_folder(spark))
 
