@@ -36,9 +36,10 @@ SCALE_CHANGE_YEAR = 2023
 AVERAGE_SCALE = (1, 7)
 PERCENT_SCALE = (0, 100)
 
-# The spellings of "no value" in the profile files.
+# The spellings of "no value" in the profile files. A bare 0 is one of them, whereas 0,0 is a number.
 BLANK_TOKENS = ("NA", "", " ")
-MISSING_TOKENS = (*BLANK_TOKENS, "0")
+BARE_ZERO = ("0",)
+MISSING_TOKENS = BLANK_TOKENS + BARE_ZERO
 
 # A programme's weights in percent, each with the score that it weighs. Only the better elective counts.
 CORE_WEIGHTS = {

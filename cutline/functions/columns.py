@@ -1,4 +1,8 @@
-"""Null handling and small arithmetic shared by the other expressions."""
+"""Null handling and small arithmetic shared by the other expressions.
+
+The checks that are applied to dozens of feed columns at a time take a column name and are written in SQL, which
+reaches the JVM in one call instead of one per operator.
+"""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -14,22 +18,29 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def nullify(text: ColumnOrName, tokens: Sequence[str]) -> Column:
+def quoted(name: str) -> str:
+    """A column name as SQL text."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Texts as a SQL list."""
+    return ", ".join("'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'")) for text in texts)
+
+
+def nullify(name: str, tokens: Sequence[str]) -> Column:
     """Null where the text is exactly one of ``tokens``, else the text as written."""
-    text = as_column(text)
-    return F.when(~text.isin(*tokens), text)
+    return F.expr(f"CASE WHEN {quoted(name)} NOT IN ({literals(tokens)}) THEN {quoted(name)} END")
 
 
-def finite(number: ColumnOrName) -> Column:
+def finite(name: str) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one comparison finds all three."""
-    number = as_column(number)
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.expr(f"CASE WHEN abs({quoted(name)}) < double('infinity') THEN {quoted(name)} END")
 
 
-def in_range(number: ColumnOrName, low: float, high: float) -> Column:
+def in_range(name: str, low: float, high: float) -> Column:
     """Null outside ``[low, high]``."""
-    number = as_column(number)
-    return F.when(number.between(low, high), number)
+    return F.expr(f"CASE WHEN {quoted(name)} >= {low} AND {quoted(name)} <= {high} THEN {quoted(name)} END")
 
 
 def or_zero(number: ColumnOrName) -> Column:
@@ -45,10 +56,6 @@ def all_present(columns: Iterable[ColumnOrName]) -> Column:
     return reduce(operator.and_, map(F.isnotnull, columns))
 
 
-def any_present(columns: Iterable[ColumnOrName]) -> Column:
-    return reduce(operator.or_, map(F.isnotnull, columns))
-
-
 def row_sum(numbers: Iterable[ColumnOrName]) -> Column:
     """Add columns from left to right, nulls counting as 0."""
     return reduce(operator.add, map(or_zero, numbers))

@@ -4,10 +4,12 @@ Every cast sits behind a pattern. Spark's own cast would accept ``5d`` and ``NaN
 each value that it rejects.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cutline.functions.columns import ColumnOrName, as_column
+from cutline.functions.columns import ColumnOrName, as_column, literals, quoted
 
 # Outer spaces, a sign, as many digits as a double can hold, and at most one decimal comma or point.
 NUMBER_TEXT = r"\A *[+-]?0*[0-9]{1,308}(?:[.,][0-9]+)? *\z"
@@ -18,14 +20,14 @@ def is_number(text: ColumnOrName) -> Column:
     return F.rlike(text, F.lit(NUMBER_TEXT))
 
 
-def to_number(text: ColumnOrName) -> Column:
-    """``855,2``, ``7.0`` or `` 5 `` as a double; anything else is null."""
-    return F.when(is_number(text), _with_decimal_point(text).cast("double"))
+def to_number(name: str, missing: Sequence[str] = ()) -> Column:
+    """``855,2``, ``7.0`` or `` 5 `` as a double. Anything else is null, and so is a text listed as ``missing``."""
+    return _number(quoted(name), missing)
 
 
-def to_percentage(text: ColumnOrName) -> Column:
+def to_percentage(name: str) -> Column:
     """``85,1%`` as 85.1."""
-    return to_number(F.replace(text, F.lit("%"), F.lit("")))
+    return _number(f"replace({quoted(name)}, '%', '')")
 
 
 def to_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
@@ -49,9 +51,10 @@ def to_year(text: ColumnOrName) -> Column:
     return F.regexp_substr(as_column(text), F.lit("[0-9]{4}")).cast("int")
 
 
-def _with_decimal_point(text: ColumnOrName) -> Column:
-    return F.replace(text, F.lit(","), F.lit("."))
+def _number(text: str, missing: Sequence[str] = ()) -> Column:
+    present = f"{text} NOT IN ({literals(missing)})" if missing else "true"
+    return F.expr(f"CASE WHEN {present} AND {text} RLIKE r'{NUMBER_TEXT}' THEN double(replace({text}, ',', '.')) END")
 
 
 def _integer_part(text: ColumnOrName) -> Column:
-    return F.substring_index(_with_decimal_point(text), ".", 1)
+    return F.substring_index(F.replace(text, F.lit(","), F.lit(".")), ".", 1)

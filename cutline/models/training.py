@@ -30,6 +30,9 @@ BOUNDED_LEAVES = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 1 / 204
 BOOSTING_ROWS_PER_TASK = 100_000
 FOREST_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
+
+# Every tree costs a pass over the rows per level; by this gain the ranking of the rows has stopped improving.
+LEAST_GAIN = 0.004
 STOPPING_PARTS = 10
 NO_ROWS = "There are no rows to train on."
 
@@ -46,12 +49,11 @@ def settle(rows: DataFrame, rows_per_task: int) -> DataFrame:
     Spark ML seeds its sampling per partition, so this is what makes the same rows give the same model. Rows are
     dealt out by their number and not by their hash, so that a large set of equal rows spreads over all tasks.
     """
-    copies = materialise(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    n_rows = copies.count()
+    numbered = number_rows(rows, [], rows.columns, "_place")
+    n_rows = numbered.count()
     if not n_rows:
         raise ValueError(NO_ROWS)
     tasks = task_count(rows.sparkSession, n_rows, rows_per_task)
-    numbered = number_rows(copies, [], copies.columns, "_place")
     return materialise(numbered.repartition(tasks, "_place").sortWithinPartitions("_place").select(rows.columns))
 
 
@@ -75,11 +77,11 @@ def tree_input(vectors: DataFrame) -> DataFrame:
     return vectors if n_rows == TREE_BINS else vectors.withMetadata(FEATURES, {})
 
 
-def fit_until_stale(booster: Estimator, rows: DataFrame, unit: str) -> Model:
-    """Add trees until they no longer lower the loss on a tenth of the units, which is kept out of the fit."""
+def fit_until_stale(booster: Estimator, rows: DataFrame, unit: str, least_gain: float = LEAST_GAIN) -> Model:
+    """Add trees until one lowers the loss by less than the share ``least_gain`` on a held-out tenth of the units."""
     fitted, watched = divide(rows, random_part(unit, STOPPING_PARTS, "stopping") == 0)
     marked = union_tagged("_watched", {False: tree_input(fitted), True: watched})
-    return booster.setValidationIndicatorCol("_watched").fit(marked)
+    return booster.setParams(validationIndicatorCol="_watched", validationTol=least_gain).fit(marked)
 
 
 def with_probability(classifier: Model, rows: DataFrame, name: str) -> DataFrame:

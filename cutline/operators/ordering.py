@@ -1,17 +1,18 @@
 """Order-dependent results for groups of any size.
 
-A window function sorts each group inside one task. ``running_totals`` and ``number_rows`` instead cut the ordered
-rows into slices of about equal size, work on the slices in parallel, and pass only one subtotal per slice around.
+A window function sorts each group inside one task. These operators instead cut the ordered rows into slices of
+about equal size, work on the slices in parallel, and pass only one subtotal per slice around. A table that is a
+single partition to begin with is its own only slice.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import ColumnOrName, or_zero
 from cutline.operators.joins import attach
-from cutline.runtime import materialise
+from cutline.runtime import broadcast_if_small, in_one_partition, materialise
 
 LINES_PER_BLOCK = 65_536
 
@@ -20,44 +21,41 @@ def running_totals(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``<column>_running``, the sum up to and including the row, and ``<column>_total``, that of its group."""
-    sliced = _in_slices(df.repartitionByRange(*keys, *order))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in columns])
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_running": F.col(f"_{name}_before") + or_zero(F.sum(name).over(so_far)) for name in columns}
-    return (
-        attach(sliced, _slice_offsets(subtotals, keys, columns), [*keys, "_slice"])
-        .withColumns(running)
-        .drop("_slice", *[f"_{name}_before" for name in columns])
-    )
+    table = materialise(df)
+    own_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    so_far = own_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {name: or_zero(F.sum(name).over(so_far)) for name in columns}
+    if in_one_partition(table):
+        totals = {f"{name}_total": F.sum(name).over(_whole(own_slice)) for name in columns}
+        sliced = _tag_slices(table).withColumns(totals)
+    else:
+        sliced = materialise(_tag_slices(table.repartitionByRange(*keys, *order)))
+        subtotals = sliced.groupBy(*keys, "_slice").agg(*[F.sum(name).alias(name) for name in columns])
+        sliced = attach(sliced, _slice_offsets(subtotals, keys, columns), [*keys, "_slice"])
+        running = {name: F.col(f"_{name}_before") + own for name, own in running.items()}
+    sums = [total.alias(f"{name}_running") for name, total in running.items()]
+    return sliced.select(*df.columns, *sums, *[f"{name}_total" for name in columns])
 
 
 def number_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str = "position", size: str | None = None
 ) -> DataFrame:
-    """Number each group's rows from 1, and put the group's row count in the column ``size`` if one is named."""
-    ordered = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    sliced = _in_slices(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-    return attach(sliced, _slice_offsets(subtotals, keys, ["_rows"]), [*keys, "_slice"]).select(
-        *df.columns,
-        (F.col("__rows_before") + F.col("_serial") - F.col("_first") + 1).alias(name),
-        *([F.col("_rows_total").alias(size)] if size else []),
-    )
-
-
-def _in_slices(ranged: DataFrame) -> DataFrame:
-    """Range boundaries come from a sample, so the slice of each row is fixed before anything depends on it."""
-    return materialise(ranged.withColumn("_slice", F.spark_partition_id()))
-
-
-def _slice_offsets(subtotals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For each group and slice, the sums over its earlier slices and over all. The window sees one row per slice."""
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = {f"_{name}_before": or_zero(F.sum(name).over(earlier)) for name in columns}
-    totals = {f"{name}_total": F.sum(name).over(whole) for name in columns}
-    return subtotals.withColumns(before | totals).drop(*columns)
+    """Number each group's rows from 1, and put the group's row count in the column ``size`` if one is named.
+
+    Rows that tie are told apart arbitrarily, which lets a large set of copies span several slices.
+    """
+    table = materialise(df.withColumn("_copy", F.monotonically_increasing_id()))
+    if in_one_partition(table):
+        group = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        sliced = _tag_slices(table)
+        number, total = F.row_number().over(group).cast("bigint"), F.count("*").over(_whole(group))
+    else:
+        ordered = table.repartitionByRange(*keys, *order, "_copy").sortWithinPartitions(*keys, *order)
+        sliced = materialise(_tag_slices(ordered).withColumn("_serial", F.monotonically_increasing_id()))
+        subtotals = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+        sliced = attach(sliced, _slice_offsets(subtotals, keys, ["_rows"]), [*keys, "_slice"])
+        number, total = F.col("__rows_before") + F.col("_serial") - F.col("_first") + 1, F.col("_rows_total")
+    return sliced.select(*df.columns, number.alias(name), *([total.alias(size)] if size else []))
 
 
 def top_k(
@@ -74,13 +72,34 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 def carry_forward(df: DataFrame, line_number: str, column: str, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Fill the nulls of ``column`` with its last value on an earlier line, block by block."""
-    blocks = df.withColumn("_block", F.floor(F.col(line_number) / lines_per_block))
+    table = materialise(df)
+    own = F.last(column, ignorenulls=True).over(Window.partitionBy("_slice").orderBy(line_number))
+    if in_one_partition(table):
+        return _tag_slices(table).withColumn(column, own).select(df.columns)
+    blocks = table.withColumn("_slice", F.floor(F.col(line_number) / lines_per_block))
     last_value = F.max_by(column, F.when(F.isnotnull(column), F.col(line_number)))
-    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        blocks.groupBy("_block")
+        blocks.groupBy("_slice")
         .agg(last_value.alias("_last"))
-        .select("_block", F.last("_last", ignorenulls=True).over(earlier_blocks).alias("_inherited"))
+        .select("_slice", F.last("_last", ignorenulls=True).over(earlier_blocks).alias("_inherited"))
     )
-    own = F.last(column, ignorenulls=True).over(Window.partitionBy("_block").orderBy(line_number))
-    return blocks.join(inherited, "_block").withColumn(column, F.coalesce(own, "_inherited")).select(df.columns)
+    return blocks.join(inherited, "_slice").withColumn(column, F.coalesce(own, "_inherited")).select(df.columns)
+
+
+def _tag_slices(df: DataFrame) -> DataFrame:
+    """Range boundaries come from a sample, so ranged rows are materialised with their tag before it is used."""
+    return df.withColumn("_slice", F.spark_partition_id())
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _slice_offsets(subtotals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each group and slice, the sums over its earlier slices and over all. The window sees one row per slice."""
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"_{name}_before": or_zero(F.sum(name).over(earlier)) for name in columns}
+    totals = {f"{name}_total": F.sum(name).over(_whole(slices)) for name in columns}
+    return broadcast_if_small(subtotals.withColumns(before | totals).drop(*columns))

@@ -26,7 +26,7 @@ def stack(
 ) -> DataFrame:
     """One row per input row and column (or named expression): the ``keep`` columns, its ``name`` and its value."""
     if isinstance(columns, Mapping):
-        df = df.select(*keep, *[column.alias(label) for label, column in columns.items()])
+        df = df.select(*keep, *columns.values()).toDF(*keep, *columns)
     return df.unpivot(list(keep), list(columns), name, value)
 
 

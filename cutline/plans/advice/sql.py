@@ -2,6 +2,7 @@
 
 from cutline.plans.analysis.sql import ACADEMIC_WEIGHT, WEIGHTED_SCORE
 from cutline.plans.data.sql import (
+    ACCESS_COHORT_BUILD,
     CATALOGUE_ENRICH,
     COMMUNE_CENTROIDS,
     EQUIVALENCE_CURVES,
@@ -127,10 +128,19 @@ FROM ({_TERMS}) LEFT JOIN ({PROGRAMME_ENROLMENT_FUNNEL}) f ON f.cod_carrera = co
 """
 
 PROGRAMME_WEIGHT_PROFILE = f"""
-SELECT codigo_carrera, score, coalesce(pct, 0) AS weight, score IN ('hcsoc', 'cien') AS is_elective
-FROM ({PROGRAMMES}) UNPIVOT INCLUDE NULLS (pct FOR score IN (
-    pct_notas AS ptje_nem, pct_ranking AS ptje_ranking, pct_leng AS clec, pct_mate1 AS mate1, pct_mate2 AS mate2,
-    pct_hycs AS hcsoc, pct_cien AS cien))
+WITH weights AS (
+    FROM ({PROGRAMMES}) UNPIVOT INCLUDE NULLS (pct FOR score IN (
+        pct_notas AS ptje_nem, pct_ranking AS ptje_ranking, pct_leng AS clec, pct_mate1 AS mate1, pct_mate2 AS mate2,
+        pct_hycs AS hcsoc, pct_cien AS cien))
+), achieved AS (
+    SELECT cod_carrera_pref AS codigo_carrera, score, points
+    FROM ({ACCESS_COHORT_BUILD}) UNPIVOT (points FOR score IN (ptje_nem, ptje_ranking, {listed(TESTS)}))
+    WHERE cohorte = 2026 AND acceso_1pref = 1
+)
+SELECT codigo_carrera, score, coalesce(pct, 0) AS weight, score IN ('hcsoc', 'cien') AS is_elective,
+       count(points) AS n_selected, avg(points) AS mean_selected
+FROM weights LEFT JOIN achieved USING (codigo_carrera, score)
+GROUP BY ALL
 """
 
 GRADUATE_GENDER_SPLIT = f"""
@@ -145,8 +155,8 @@ WITH figures AS ({GRADUATE_STATISTICS}),
 careers AS (SELECT name FROM figures WHERE grain = 'carrera' AND name <> ''),
 tried AS (
     SELECT codigo_carrera, univ_u,
-           (SELECT name FROM careers WHERE name = carrera_u) AS by_name,
-           (SELECT name FROM careers WHERE name = trim(split_part(split_part(carrera_u, ' (', 1), ' - ', 1))) AS by_base,
+           (FROM careers WHERE name = carrera_u) AS by_name,
+           (FROM careers WHERE name = trim(split_part(split_part(carrera_u, ' (', 1), ' - ', 1))) AS by_base,
            (SELECT first(name ORDER BY length(name) DESC, name) FROM careers WHERE contains(carrera_u, name)) AS inside,
            (SELECT name FROM figures WHERE grain = 'area' AND name = area) AS by_area
     FROM ({CATALOGUE_ENRICH}) WHERE fila IN (SELECT fila FROM ({PROGRAMMES}))

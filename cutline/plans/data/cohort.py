@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.domain import ACCESS, COHORT_YEARS, GRADES, ORIGIN, SELECTED, TEST_FLAGS, TESTS, WAIT_LISTED
+from cutline.domain import ACCESS, COHORT_YEARS, SELECTED, WAIT_LISTED
 from cutline.functions.columns import flag
 from cutline.operators.joins import with_previous_period
 from cutline.plans.data.cutoffs import cutoffs_and_intakes
 from cutline.plans.data.preferences import is_first_choice, is_regular, is_selected, load_preferences
 from cutline.plans.data.profiles import clean_profiles
+from cutline.runtime import broadcast_if_small
 from cutline.sources.feeds import PROFILES
 from cutline.sources.workspace import Workspace
 
@@ -16,25 +17,28 @@ ACCESS_COHORT = "access_cohort"
 DIFFICULTY = ("corte_anterior", "cupos_anterior", "es_carrera_nueva")
 
 
-def build_cohort(preferences: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair ranked regular first preferences with clean profiles, and add the programme's cutoff of the year before.
+def pair_applicants(preferences: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pair ranked regular first preferences with the clean profiles of the same person and year.
 
-    Only selected and wait-listed applicants really competed for a place. The cutoff is last year's because the
-    applicant's own year would give the outcome away.
+    Only selected and wait-listed applicants really competed for a place.
     """
     competed = F.col("estado_pref").isin(SELECTED, WAIT_LISTED) & F.col("anio").isin(*COHORT_YEARS)
     applications = preferences.where(is_first_choice() & is_regular() & competed).select(
         "id_aux", F.col("anio").alias("cohorte"), "cod_carrera_pref", "ptje_pref", flag(is_selected()).alias(ACCESS)
     )
+    return applications.join(profiles, ["id_aux", "cohorte"])
+
+
+def with_difficulty(applicants: DataFrame, preferences: DataFrame) -> DataFrame:
+    """Add the programme's cutoff and intake of the year before, and the applicant's margin to that cutoff.
+
+    The cutoff is last year's because the applicant's own year would give the outcome away. The cutoffs are
+    measured and broadcast, so that applicants are not shuffled by programme, a key with a few very hot values.
+    """
     earlier = preferences.where(F.col("anio").isin([year - 1 for year in COHORT_YEARS]))
     cutoffs = cutoffs_and_intakes(earlier).toDF("cohorte", "cod_carrera_pref", "corte_anterior", "cupos_anterior")
-    paired = applications.join(profiles, ["id_aux", "cohorte"])
-    return with_previous_period(paired, cutoffs, ["cod_carrera_pref"], "cohorte").select(
-        *applications.columns,
-        *ORIGIN,
-        *GRADES,
-        *TESTS,
-        *TEST_FLAGS,
+    return with_previous_period(applicants, broadcast_if_small(cutoffs), ["cod_carrera_pref"], "cohorte").select(
+        *applicants.columns,
         "corte_anterior",
         "cupos_anterior",
         flag(F.isnull("corte_anterior")).alias("es_carrera_nueva"),
@@ -46,6 +50,17 @@ def load_cohort(workspace: Workspace) -> DataFrame:
     return workspace.stored_or(ACCESS_COHORT, lambda: _derive_cohort(workspace))
 
 
+def load_applicants(workspace: Workspace) -> DataFrame:
+    """The cohort's rows for jobs that need no cutoffs, which saves them a pass over the preferences."""
+    return workspace.stored_or(
+        ACCESS_COHORT, lambda: pair_applicants(load_preferences(workspace), load_cohort_profiles(workspace))
+    )
+
+
+def load_cohort_profiles(workspace: Workspace) -> DataFrame:
+    return clean_profiles(workspace.feed(PROFILES, COHORT_YEARS))
+
+
 def of_year(cohort: DataFrame, year: int) -> DataFrame:
     return cohort.where(F.col("cohorte") == year)
 
@@ -64,4 +79,5 @@ def access_cohort_build(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def _derive_cohort(workspace: Workspace) -> DataFrame:
-    return build_cohort(load_preferences(workspace), clean_profiles(workspace.feed(PROFILES, COHORT_YEARS)))
+    preferences = load_preferences(workspace)
+    return with_difficulty(pair_applicants(preferences, load_cohort_profiles(workspace)), preferences)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.domain import GRADES
+from cutline.functions.columns import all_present
 from cutline.functions.curves import Curve
 from cutline.operators.quantiles import median_curve
-from cutline.plans.data.cohort import load_cohort
+from cutline.plans.data.cohort import load_applicants
 from cutline.runtime import collect_summary, materialise
 from cutline.sources.workspace import Artefact, Workspace
 
@@ -23,7 +24,9 @@ def curve_points(cohort: DataFrame) -> DataFrame:
         F.struct(F.lit(curve).alias("curve"), F.col(x).alias("x"), F.col(y).alias("y"))
         for curve, (x, y) in EQUIVALENTS.items()
     ]
-    return median_curve(cohort.dropna(subset=GRADES).select(F.inline(F.array(*pairs))), ["curve"], CURVE_BINS)
+    # A filter would be pushed below the parsing of the grades, and repeat it.
+    complete = cohort.select(F.inline(F.when(all_present(GRADES), F.array(*pairs))))
+    return median_curve(complete, ["curve"], CURVE_BINS)
 
 
 def stored_curve_points(workspace: Workspace) -> DataFrame:
@@ -32,7 +35,7 @@ def stored_curve_points(workspace: Workspace) -> DataFrame:
 
 def load_curves(workspace: Workspace) -> dict[str, Curve]:
     stored = workspace.store.has(CURVES.name)
-    table = stored_curve_points(workspace) if stored else curve_points(load_cohort(workspace))
+    table = stored_curve_points(workspace) if stored else curve_points(load_applicants(workspace))
     points = collect_summary(table, len(EQUIVALENTS) * CURVE_BINS)
     return {name: Curve((point.x, point.y) for point in points if point.curve == name) for name in EQUIVALENTS}
 
@@ -40,7 +43,7 @@ def load_curves(workspace: Workspace) -> dict[str, Curve]:
 def equivalence_curves(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and publish the curves from school average to grade score and from class percentage to ranking score."""
     workspace = Workspace(spark, input_dir, output_dir)
-    points = materialise(curve_points(load_cohort(workspace)))
+    points = materialise(curve_points(load_applicants(workspace)))
     curves = points.groupBy("curve").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("points"))
     workspace.write_artefact(CURVES, curves, F.struct(_axis("x"), _axis("y")))
     return points

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.functions.columns import any_present, clip
+from cutline.functions.columns import clip
 from cutline.functions.parsing import to_number, to_percentage, to_year
 from cutline.functions.text import standardise
 from cutline.operators.aggregates import count_rows
@@ -16,14 +16,13 @@ CLEAN_EXPORT = "institution_enrolment_clean"
 
 def typed_enrolment(raw: DataFrame) -> DataFrame:
     """Every raw row with standardised names and parsed figures, and ``is_blank`` if it held nothing at all."""
-    return raw.select(
-        to_year("ano").alias("anio"),
-        "codigo_carrera",
-        *[standardise(name).alias(name) for name in INSTITUTION_DESCRIPTIONS],
-        *[to_number(name).alias(name) for name in INSTITUTION_FIGURES],
-        to_percentage("pct_cobertura_tes").alias("pct_cobertura_tes"),
-        (~any_present(raw.columns)).alias("is_blank"),
-    )
+    typed = {
+        **{name: standardise(name) for name in INSTITUTION_DESCRIPTIONS},
+        **{name: to_number(name) for name in INSTITUTION_FIGURES},
+        "pct_cobertura_tes": to_percentage("pct_cobertura_tes"),
+        "is_blank": F.isnull(F.coalesce(*raw.columns)),
+    }
+    return raw.withColumns({"anio": to_year("ano")} | typed).select("anio", "codigo_carrera", *typed)
 
 
 def has_students() -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cutline.domain import (
     AVERAGE_SCALE,
+    BARE_ZERO,
     BLANK_TOKENS,
     CURRENT_YEAR,
     GRADE_SCORES,
@@ -24,7 +25,7 @@ from cutline.domain import (
     TESTS,
 )
 from cutline.functions.columns import all_present, flag, in_range, nullify, or_zero, row_sum
-from cutline.functions.parsing import is_number, to_number
+from cutline.functions.parsing import to_number
 from cutline.operators.aggregates import count_rows
 from cutline.runtime import materialise
 from cutline.sources.delimited import BROKEN_RECORD, SOURCE_FILE, read_delimited
@@ -35,6 +36,7 @@ PROFILE_MASTER = "profile_master"
 LOADED_PROFILES = "profiles_loaded"
 QUARANTINE = "profiles_quarantine"
 
+CHECKED_SCALES = {"promedio_notas": AVERAGE_SCALE} | dict.fromkeys((*GRADE_SCORES, *SITTING_SCORES), SCORE_SCALE)
 MASTER_ORIGIN = ("grupo_dependencia", "rama_educacional", "codigo_region")
 REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
@@ -46,29 +48,20 @@ def with_test_flags(profiles: DataFrame) -> DataFrame:
 
 def clean_profiles(raw: DataFrame) -> DataFrame:
     """One typed row per raw row. Ranges are checked per sitting, so a bad score never hides a valid later one."""
-    parsed = raw.select(
-        F.col("anio").alias("cohorte"),
-        *[nullify(name, MISSING_TOKENS).alias(name) for name in ("id_aux", *ORIGIN)],
-        *[_number_unless_zero(name).alias(name) for name in (*GRADES, *SITTING_SCORES)],
+    codes = {name: nullify(name, MISSING_TOKENS) for name in ("id_aux", *ORIGIN)}
+    numbers = {name: to_number(name, BARE_ZERO) for name in (*GRADES, *SITTING_SCORES)}
+    checked = (
+        raw.withColumns(codes | numbers)
+        .withColumns({name: in_range(name, *scale) for name, scale in CHECKED_SCALES.items()})
+        .withColumns({test: F.coalesce(*[f"{test}_{sitting}" for sitting in SITTINGS]) for test in TESTS})
+        .withColumnRenamed("anio", "cohorte")
     )
-    rescued = [
-        F.coalesce(*[in_range(f"{test}_{sitting}", *SCORE_SCALE) for sitting in SITTINGS]).alias(test) for test in TESTS
-    ]
-    checked = parsed.select(
-        "id_aux",
-        "cohorte",
-        *ORIGIN,
-        in_range("promedio_notas", *AVERAGE_SCALE).alias("promedio_notas"),
-        "porc_sup_notas",
-        *[in_range(name, *SCORE_SCALE).alias(name) for name in GRADE_SCORES],
-        *rescued,
-    )
-    return with_test_flags(checked)
+    return with_test_flags(checked.select("id_aux", "cohorte", *ORIGIN, *GRADES, *TESTS))
 
 
 def sitting_scores(test: str) -> list[Column]:
     """A test's unchecked score in each sitting of a raw row, in order of precedence."""
-    return [_number_unless_zero(f"{test}_{sitting}") for sitting in SITTINGS]
+    return [to_number(f"{test}_{sitting}", BARE_ZERO) for sitting in SITTINGS]
 
 
 def with_rescued_scores(raw: DataFrame) -> DataFrame:
@@ -118,24 +111,27 @@ def profile_tolerant_load(spark: SparkSession, input_dir: str, output_dir: str |
     invalid bytes are replaced and cells that should be numbers but are not load as null.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    # The CSV reader counts a record's fields only if all of them are asked for, so all are parsed once and kept.
-    records = materialise(read_delimited(spark, workspace.input_dir, PROFILES, tolerant=True))
+    # The CSV reader counts a record's fields only if all of them are asked for, so all are read once and kept.
+    records = materialise(_with_parsed_cells(read_delimited(spark, workspace.input_dir, PROFILES, tolerant=True)))
     intact = F.isnull(BROKEN_RECORD)
-    numbers = (*GRADES, *SITTING_SCORES)
-    loaded = records.where(intact).withColumns({name: to_number(name) for name in numbers})
-    workspace.store.write_table(LOADED_PROFILES, loaded.drop(BROKEN_RECORD, SOURCE_FILE), partition_by="anio")
+    workspace.store.write_table(LOADED_PROFILES, records.where(intact).select(*PROFILES.columns), partition_by="anio")
     workspace.store.write_table(QUARANTINE, records.where(~intact).select("anio", SOURCE_FILE, BROKEN_RECORD))
-
-    bad_cells = row_sum(flag(~F.col(name).isin(*BLANK_TOKENS) & ~is_number(name)) for name in numbers)
     return records.groupBy("anio").agg(
         F.count("*").alias("n_records"),
         F.count_if(intact).alias("n_loaded"),
         F.count_if(~intact).alias("n_quarantined"),
         F.count_if(intact & F.col("rama_educacional").contains(REPLACEMENT_CHARACTER)).alias("n_repaired"),
-        or_zero(F.sum(F.when(intact, bad_cells))).alias("n_bad_values"),
+        or_zero(F.sum(F.when(intact, F.col("n_bad_values")))).alias("n_bad_values"),
     )
 
 
-def _number_unless_zero(name: str) -> Column:
-    """A bare ``0`` marks a missing value, whereas ``0,0`` is a number."""
-    return F.when(F.col(name) != "0", to_number(name))
+def _with_parsed_cells(records: DataFrame) -> DataFrame:
+    """Read grades and scores as numbers, and count in ``n_bad_values`` the filled cells that gave none."""
+    cells = (*GRADES, *SITTING_SCORES)
+    n_missing = row_sum(flag(F.isnull(name)) for name in cells)
+    return (
+        records.withColumns({name: nullify(name, BLANK_TOKENS) for name in cells})
+        .withColumn("n_blank", n_missing)
+        .withColumns({name: to_number(name) for name in cells})
+        .withColumn("n_bad_values", n_missing - F.col("n_blank"))
+    )

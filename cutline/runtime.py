@@ -49,9 +49,18 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Adaptive execution packs a small result into one partition. Declaring that spares it all further shuffles.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    table = df.checkpoint()
+    return table.coalesce(1) if in_one_partition(table) else table
+
+
+def in_one_partition(table: DataFrame) -> bool:
+    """Whether a materialised table came out so small that Spark did not divide it."""
+    return table.rdd.getNumPartitions() <= 1
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -77,11 +86,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at full width, ahead of a step that multiplies the work per row.
+    """Partition by ``keys`` at twice the usual width, ahead of a step that multiplies the work per row.
 
     Adaptive execution sizes tasks by the bytes that enter them, so it would pack too many such rows into one.
+    At the usual width Spark would reuse an earlier shuffle on the same keys, packed as it is.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

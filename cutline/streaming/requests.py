@@ -7,11 +7,9 @@ from cutline.plans.advice.requests import (
     ANSWER_COLUMNS,
     complete_requests,
     distinct_requests,
-    load_programme_terms,
+    load_scoring_basis,
     with_weighted_score,
 )
-from cutline.plans.data.equivalences import load_curves
-from cutline.runtime import broadcast_if_small
 from cutline.sources.feeds import REQUESTS
 from cutline.sources.workspace import Workspace
 from cutline.streaming.deliveries import catch_up, read_deliveries
@@ -33,9 +31,9 @@ def stream_request_scores(
     covers both kinds, and a restart can neither lose nor double a row.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    terms = broadcast_if_small(load_programme_terms(workspace))
+    curves, terms = load_scoring_basis(workspace)
     arrivals = distinct_requests(read_deliveries(workspace, REQUESTS, inbox, files_per_batch))
-    applications = complete_requests(arrivals, load_curves(workspace)).join(terms, "cod_carrera", "left")
+    applications = complete_requests(arrivals, curves).join(terms, "cod_carrera", "left")
     answers = with_weighted_score(applications).select(
         "request_id", "sent_at", *ANSWER_COLUMNS, F.isnotnull("fila").alias("on_offer")
     )
