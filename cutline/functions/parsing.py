@@ -16,10 +16,6 @@ NUMBER_TEXT = r"\A *[+-]?0*[0-9]{1,308}(?:[.,][0-9]+)? *\z"
 WHOLE_NUMBER_TEXT = r"\A *[+-]?[0-9]+(?:[.,]0+)? *\z"
 
 
-def is_number(text: ColumnOrName) -> Column:
-    return F.rlike(text, F.lit(NUMBER_TEXT))
-
-
 def to_number(name: str, missing: Sequence[str] = ()) -> Column:
     """``855,2``, ``7.0`` or `` 5 `` as a double. Anything else is null, and so is a text listed as ``missing``."""
     return _number(quoted(name), missing)
@@ -43,7 +39,7 @@ def to_integer_or_fail(name: str, data_type: str = "bigint") -> Column:
 
 def to_code(text: ColumnOrName) -> Column:
     """One spelling for a numeric code: ``02`` and ``2.0`` both give ``2``. Null if the text is no number."""
-    return F.when(is_number(text), _integer_part(text).try_cast("decimal(38,0)").cast("string"))
+    return F.when(F.rlike(text, F.lit(NUMBER_TEXT)), _integer_part(text).try_cast("decimal(38,0)").cast("string"))
 
 
 def to_year(text: ColumnOrName) -> Column:

@@ -28,7 +28,7 @@ BOUNDED_LEAVES = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 1 / 204
 
 # The rows that make a task worth starting. A forest takes each row through all its trees in one pass.
 BOOSTING_ROWS_PER_TASK = 100_000
-FOREST_ROWS_PER_TASK = 5_000
+FOREST_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 # Every tree costs a pass over the rows per level; by this gain the ranking of the rows has stopped improving.

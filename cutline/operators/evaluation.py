@@ -28,8 +28,8 @@ def threshold_curve(df: DataFrame, keys: Sequence[str], score: str, outcome: str
         F.lit(1).alias("points"),
     )
     running = running_totals(counts, keys, [F.desc("threshold")], ["positives", "negatives", "points"])
-    named = running.withColumnsRenamed({"points_running": "point", "positives_running": "tp", "negatives_running": "fp"})
-    return named.withColumns(
+    names = {"points_running": "point", "positives_running": "tp", "negatives_running": "fp"}
+    return running.withColumnsRenamed(names).withColumns(
         {
             "tpr": F.try_divide("tp", "positives_total"),
             "fpr": F.try_divide("fp", "negatives_total"),

@@ -11,6 +11,7 @@ from cutline.operators.distributions import frequencies, kernel_density
 from cutline.operators.joins import with_group_summary
 from cutline.operators.quantiles import describe
 from cutline.operators.reshape import stack, union_all
+from cutline.operators.skew import salted_join
 from cutline.plans.data.catalogue import load_programmes
 from cutline.plans.data.history import load_history_master
 from cutline.plans.data.preferences import load_preferences
@@ -114,7 +115,7 @@ def weighted_score_reconciliation(spark: SparkSession, input_dir: str, output_di
     profiles = clean_profiles(workspace.feed(PROFILES)).withColumnRenamed("cohorte", "anio")
     weights = load_programmes(workspace).select(F.col("codigo_carrera").alias("cod_carrera"), *WEIGHTS)
     return (
-        applications.join(profiles, ["id_aux", "anio"])
+        salted_join(applications, profiles, ["id_aux", "anio"])
         .join(weights.where(academic_weight() != 0), "cod_carrera")
         .withColumn("rebuilt", weighted_score())
         .withColumn("gap", F.round(F.abs(F.col("ptje_pref") - F.col("rebuilt")), MARGIN_DECIMALS))

@@ -13,6 +13,7 @@ from cutline.operators.reshape import stack, union_tagged
 from cutline.plans.analysis.applications import first_score
 from cutline.plans.analysis.quality import PROFILE_MEASURES
 from cutline.plans.data.first_choice import load_first_choices
+from cutline.plans.data.history import load_history_master
 from cutline.plans.data.labels import load_school_types
 from cutline.plans.data.profiles import current_profiles
 from cutline.sources.feeds import HISTORY, INSTITUTION_ENROLMENT
@@ -23,9 +24,19 @@ BINS = 60
 
 def profile_score_histograms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Histograms of this year's four grades and five regular-sitting scores as delivered, zeros left out."""
-    profiles = current_profiles(Workspace(spark, input_dir, output_dir))
-    values = stack(profiles, {name: to_number(name) for name in PROFILE_MEASURES}, "variable")
-    return histogram(values.where(F.col("value") > 0), ["variable"], BINS)
+    return histogram(_profile_measures(Workspace(spark, input_dir, output_dir)), ["variable"], BINS)
+
+
+def profile_score_box_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Box plots of this year's four grades and five regular-sitting scores as delivered, zeros left out."""
+    boxes = box_stats(_profile_measures(Workspace(spark, input_dir, output_dir)), ["variable"])
+    return boxes.select("variable", *BOX_PLOT)
+
+
+def route_score_box_stats(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Box plots of the weighted score per admission route, over the years in which the route is recorded."""
+    routed = load_history_master(Workspace(spark, input_dir, output_dir)).where(F.isnotnull("tipo_pref"))
+    return box_stats(routed, ["tipo_pref"], "ptje_pref").select("tipo_pref", *BOX_PLOT)
 
 
 def outcome_score_histograms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,11 +63,16 @@ def history_histograms(spark: SparkSession, input_dir: str, output_dir: str | No
 
 
 def history_outlier_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Box plots of the same two figures, with the share of records that trimming outliers would cost."""
+    """Box plots of the two historical key figures, with the share of records that trimming outliers would cost."""
     boxes = box_stats(_historical_figures(Workspace(spark, input_dir, output_dir)), ["variable"])
     return boxes.select("variable", *BOX_PLOT, percent("n_outliers", "n").alias("pct_outliers"))
 
 
+def _profile_measures(workspace: Workspace) -> DataFrame:
+    values = stack(current_profiles(workspace), {name: to_number(name) for name in PROFILE_MEASURES}, "variable")
+    return values.where(F.col("value") > 0)
+
+
 def _decided(workspace: Workspace) -> DataFrame:
     return load_first_choices(workspace).where(F.isnotnull(ACCESS))
 

@@ -417,7 +417,15 @@ FROM (
 
 SCHOOL_TYPE_LEVEL_BOX_STATS = _box_plot(f"SELECT *, level AS x FROM ({_APPLICANTS})", "grupo_dependencia, label")
 
-PROFILE_SCORE_HISTOGRAMS = _histogram(f"SELECT column_name AS variable, x FROM ({_POSITIVE_MEASURES})", "variable", 60)
+_DELIVERED_MEASURES = f"SELECT column_name AS variable, x FROM ({_POSITIVE_MEASURES})"
+
+PROFILE_SCORE_HISTOGRAMS = _histogram(_DELIVERED_MEASURES, "variable", 60)
+
+PROFILE_SCORE_BOX_STATS = _box_plot(_DELIVERED_MEASURES, "variable")
+
+ROUTE_SCORE_BOX_STATS = _box_plot(
+    f"SELECT tipo_pref, ptje_pref AS x FROM ({ADMISSIONS_HISTORY_MASTER}) WHERE tipo_pref IS NOT NULL", "tipo_pref"
+)
 
 OUTCOME_SCORE_HISTOGRAMS = _histogram(
     f"""SELECT variable, acceso_1pref, x

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, COHORT_YEARS, SELECTED, WAIT_LISTED
 from cutline.functions.columns import flag
 from cutline.operators.joins import with_previous_period
+from cutline.operators.skew import salted_join
 from cutline.plans.data.cutoffs import cutoffs_and_intakes
 from cutline.plans.data.preferences import is_first_choice, is_regular, is_selected, load_preferences
 from cutline.plans.data.profiles import clean_profiles
@@ -26,7 +27,7 @@ def pair_applicants(preferences: DataFrame, profiles: DataFrame) -> DataFrame:
     applications = preferences.where(is_first_choice() & is_regular() & competed).select(
         "id_aux", F.col("anio").alias("cohorte"), "cod_carrera_pref", "ptje_pref", flag(is_selected()).alias(ACCESS)
     )
-    return applications.join(profiles, ["id_aux", "cohorte"])
+    return salted_join(applications, profiles, ["id_aux", "cohorte"])
 
 
 def with_difficulty(applicants: DataFrame, preferences: DataFrame) -> DataFrame:
@@ -52,13 +53,7 @@ def load_cohort(workspace: Workspace) -> DataFrame:
 
 def load_applicants(workspace: Workspace) -> DataFrame:
     """The cohort's rows for jobs that need no cutoffs, which saves them a pass over the preferences."""
-    return workspace.stored_or(
-        ACCESS_COHORT, lambda: pair_applicants(load_preferences(workspace), load_cohort_profiles(workspace))
-    )
-
-
-def load_cohort_profiles(workspace: Workspace) -> DataFrame:
-    return clean_profiles(workspace.feed(PROFILES, COHORT_YEARS))
+    return workspace.stored_or(ACCESS_COHORT, lambda: _derive_applicants(workspace))
 
 
 def of_year(cohort: DataFrame, year: int) -> DataFrame:
@@ -78,6 +73,9 @@ def access_cohort_build(spark: SparkSession, input_dir: str, output_dir: str | N
     return cohort
 
 
+def _derive_applicants(workspace: Workspace) -> DataFrame:
+    return pair_applicants(load_preferences(workspace), clean_profiles(workspace.feed(PROFILES, COHORT_YEARS)))
+
+
 def _derive_cohort(workspace: Workspace) -> DataFrame:
-    preferences = load_preferences(workspace)
-    return with_difficulty(pair_applicants(preferences, load_cohort_profiles(workspace)), preferences)
+    return with_difficulty(_derive_applicants(workspace), load_preferences(workspace))

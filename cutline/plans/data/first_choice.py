@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, CURRENT_YEAR, GRADES, TEST_FLAGS, TESTS
 from cutline.functions.columns import flag, percent
 from cutline.operators.aggregates import count_rows
+from cutline.operators.skew import salted_join
 from cutline.plans.data.catalogue import load_programmes
 from cutline.plans.data.preferences import is_first_choice, is_selected, load_preferences
 from cutline.plans.data.profiles import MASTER_ORIGIN, load_profile_master
@@ -21,7 +22,7 @@ def current_first_choices(preferences: DataFrame) -> DataFrame:
 def build_first_choices(preferences: DataFrame, profile_master: DataFrame, programmes: DataFrame) -> DataFrame:
     """Pair first preferences with the profile master, and add the programme's vacancies and least score."""
     terms = programmes.select(F.col("codigo_carrera").alias("cod_carrera_pref"), "ponderado_minimo", "vacantes_1sem")
-    paired = current_first_choices(preferences).join(profile_master, "id_aux")
+    paired = salted_join(current_first_choices(preferences), profile_master, ["id_aux"])
     return paired.join(terms, "cod_carrera_pref", "left").select(
         "id_aux",
         "cod_carrera_pref",

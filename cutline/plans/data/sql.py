@@ -45,7 +45,7 @@ def _ranged(text: str, low: int = 100, high: int = 1000) -> str:
 
 
 def area_of(name: str, column: str = "area") -> str:
-    return f"(SELECT first(r.{column} ORDER BY r.prioridad, r.area) FROM area_rules r WHERE contains({name}, r.palabra))"
+    return f"(SELECT first(r.{column} ORDER BY r.prioridad, r.area) FROM area_rules r WHERE contains({name}, palabra))"
 
 
 _FLAGS = listed(f"({test} IS NOT NULL)::INT AS tiene_{test}" for test in TESTS[2:])
@@ -150,7 +150,8 @@ WHERE cod_carrera_pref IS NOT NULL AND ptje_pref > 0
 APPLICATIONS_HISTORY_EXPORT = f"""
 WITH cells AS (
     SELECT column_name, {number("cell")} AS score
-    FROM (SELECT COLUMNS('ptje_') FROM applications_history) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS('ptje_') FROM applications_history)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, count(*) AS n_rows, count(*) - count(score) AS n_filled,
        count(*) FILTER (coalesce(score, 0) = 0) AS n_zero, coalesce(sum(score), 0) AS total

@@ -11,6 +11,7 @@ from cutline.models.training import BOUNDED_LEAVES, FOREST_ROWS_PER_TASK, TreeFe
 from cutline.operators.evaluation import DECISION_THRESHOLD, class_report, ranking_quality
 from cutline.operators.reshape import union_tagged
 from cutline.operators.sampling import stratified_split
+from cutline.operators.skew import salted_join
 from cutline.plans.data.first_choice import current_first_choices
 from cutline.plans.data.preferences import is_selected, load_preferences
 from cutline.plans.data.profiles import current_profiles
@@ -33,8 +34,9 @@ FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "seed": SEED, "cacheN
 def forest_rows(preferences: DataFrame, raw_profiles: DataFrame) -> DataFrame:
     """This year's scored first preferences of any route with their profile, everything read as a number."""
     choices = current_first_choices(preferences).where(F.col("ptje_pref") > 0)
-    numbers = raw_profiles.select("id_aux", *[to_number(name).alias(name) for name in (*GRADE_SCORES, *ZERO_IF_MISSING)])
-    paired = choices.join(numbers, "id_aux").dropna(subset=REQUIRED).fillna(0.0, ZERO_IF_MISSING)
+    parsed = {name: to_number(name) for name in (*GRADE_SCORES, *ZERO_IF_MISSING)}
+    numbers = raw_profiles.withColumns(parsed).select("id_aux", *parsed)
+    paired = salted_join(choices, numbers, ["id_aux"]).dropna(subset=REQUIRED).fillna(0.0, ZERO_IF_MISSING)
     return paired.select("id_aux", or_zero(flag(is_selected())).alias(ACCESS), *ALL_FEATURES)
 
 

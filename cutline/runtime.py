@@ -1,6 +1,5 @@
 """How jobs keep intermediate results, guard what they collect or broadcast, and overlap independent work."""
 
-import re
 import tempfile
 import threading
 import uuid
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cutline.session import SHUFFLE_WIDTH, is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
 SUMMARY_ROWS = 100_000
@@ -35,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _checkpoint_setup:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
             folder = tempfile.mkdtemp(prefix="cutline-")
         if not context.getCheckpointDir():
@@ -85,13 +86,17 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` at twice the usual width, ahead of a step that multiplies the work per row.
+    """Partition by ``keys``, or evenly, at twice the usual width, ahead of a step that does much work per row.
 
     Adaptive execution sizes tasks by the bytes that enter them, so it would pack too many such rows into one.
     At the usual width Spark would reuse an earlier shuffle on the same keys, packed as it is.
     """
-    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(2 * shuffle_width(df.sparkSession), *keys)
 
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # Settings that can only be made when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,8 +37,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``TUNING`` settings that the session leaves unset."""
-    for name, value in TUNING.items():
+    """Apply those of the ``TUNING`` settings that the session leaves unset. A local one gets a task per core."""
+    width = {SHUFFLE_WIDTH: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for name, value in (TUNING | width).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")

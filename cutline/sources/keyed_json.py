@@ -26,16 +26,16 @@ def write_keyed_json(
         return
 
     level = entries.select(
-        F.pmod(F.xxhash64(*keys), F.lit(n_documents)).alias("document"),
+        F.pmod(F.xxhash64(*keys), F.lit(n_documents)).cast("int").alias("document"),
         *[F.col(key).cast("string") for key in keys],
         _as_json("value").alias("value"),
-    ).repartition(n_documents, "document")
+    ).repartitionById(n_documents, "document")
     for depth, key in reversed(list(enumerate(keys))):
         members = F.sort_array(F.collect_list(F.concat_ws(":", _as_json(key), "value")))
         nested = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
         ends_here = F.max(F.when(F.isnull(key), F.col("value")))
         level = level.groupBy("document", *keys[:depth]).agg(F.coalesce(ends_here, nested).alias("value"))
-    level.select("value").write.option("maxRecordsPerFile", 1).text(folder)
+    level.select("value").write.text(folder)
 
     parts = [name for name in files.names_in(folder) if name.startswith("part-")]
     for number, name in enumerate(parts):

@@ -1,5 +1,9 @@
 """Read a feed as a stream of Parquet deliveries, and run a query over those that are waiting."""
 
+from collections.abc import Iterator
+
+import numpy as np
+from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,11 +12,25 @@ from cutline.sources.workspace import Workspace, without_nan
 
 
 def read_deliveries(workspace: Workspace, feed: Feed, inbox: str | None, files_per_batch: int | None) -> DataFrame:
-    """The rows of every file that appears in ``inbox``, by default the input folder's ``<feed>.parquet`` directory."""
+    """The rows of every file that appears in ``inbox``, or by default as ``<feed>*.parquet`` in the input folder."""
     reader = workspace.spark.readStream.schema(feed.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return without_nan(reader.parquet(inbox or f"{workspace.input_dir}/{feed.name}.parquet"), feed)
+    return without_nan(reader.parquet(inbox or f"{workspace.input_dir}/{feed.name}*.parquet"), feed)
+
+
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row with each value of an integer key that is never null, however long after it a copy comes.
+
+    A streaming deduplication sends every copy to the one task that remembers its key. Copies are therefore thinned
+    out where they are read, so that a row which is delivered over and over cannot swamp that task.
+    """
+
+    def thin_out(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
 def catch_up(workspace: Workspace, name: str, writer: DataStreamWriter) -> None:

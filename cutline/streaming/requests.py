@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.plans.advice.requests import (
-    ANSWER_COLUMNS,
-    complete_requests,
-    distinct_requests,
-    load_scoring_basis,
-    with_weighted_score,
-)
+from cutline.plans.advice.requests import ANSWER_COLUMNS, complete_requests, load_scoring_basis, with_weighted_score
 from cutline.sources.feeds import REQUESTS
 from cutline.sources.workspace import Workspace
-from cutline.streaming.deliveries import catch_up, read_deliveries
+from cutline.streaming.deliveries import catch_up, first_arrivals, read_deliveries
 
 REQUEST_ANSWERS = "request_answers"
 
@@ -32,7 +26,7 @@ def stream_request_scores(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     curves, terms = load_scoring_basis(workspace)
-    arrivals = distinct_requests(read_deliveries(workspace, REQUESTS, inbox, files_per_batch))
+    arrivals = first_arrivals(read_deliveries(workspace, REQUESTS, inbox, files_per_batch), "request_id")
     applications = complete_requests(arrivals, curves).join(terms, "cod_carrera", "left")
     answers = with_weighted_score(applications).select(
         "request_id", "sent_at", *ANSWER_COLUMNS, F.isnotnull("fila").alias("on_offer")
