@@ -1,13 +1,16 @@
 import os
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
+import pandas
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cutline.plans.data.build import access_dataset_build
 from cutline.runtime import local_table
 from cutline.session import build_session
+from tests.invented import write_invented_feeds
 
 PACK_SMALL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -55,3 +58,25 @@ def any_partitioning(request: pytest.FixtureRequest, spark: SparkSession) -> Ite
     spark.conf.set(PACK_SMALL_PARTITIONS, request.param == "packed")
     yield
     spark.conf.unset(PACK_SMALL_PARTITIONS)
+
+
+@pytest.fixture(scope="session")
+def invented(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with the feeds of ``tests.invented``."""
+    folder = tmp_path_factory.mktemp("invented")
+    write_invented_feeds(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def built(spark: SparkSession, invented: str, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """An output folder after the data build on the invented feeds."""
+    output = tmp_path_factory.mktemp("built")
+    access_dataset_build(spark, invented, str(output))
+    return output
+
+
+@pytest.fixture(scope="session")
+def result_of(spark: SparkSession, invented: str, built: Path) -> Callable[[Callable], pandas.DataFrame]:
+    """What a job returns on the invented feeds. Each runs once, and finds what the jobs before it stored."""
+    return cache(lambda job: job(spark, invented, str(built)).toArrow().to_pandas())

@@ -3,9 +3,12 @@
 import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame
@@ -32,10 +35,7 @@ ARROW_TYPES = {
 
 def sql_rows(statement: str, folder: str | Path, columns: Sequence[tuple[str, str]] | None = None) -> list[tuple]:
     """Run a statement in DuckDB over a folder's tables, checking its column names and Spark types if they are given."""
-    with duckdb.connect() as database:
-        for table in Path(folder).glob("*.parquet"):
-            files = table / "*.parquet" if table.is_dir() else table
-            database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    with _database(folder) as database:
         result = database.sql(statement)
         if columns is not None:
             stated = [(name, SPARK_TYPES.get(str(kind), kind)) for name, kind in zip(result.columns, result.types)]
@@ -43,6 +43,12 @@ def sql_rows(statement: str, folder: str | Path, columns: Sequence[tuple[str, st
         return result.fetchall()
 
 
+def sql_frame(statement: str, folder: str | Path) -> pandas.DataFrame:
+    """The same as a pandas table, in which a missing number is NaN."""
+    with _database(folder) as database:
+        return pyarrow.table(database.sql(statement)).to_pandas()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows as often, in any order. Doubles may differ by rounding noise."""
     left, right = _ordered(actual), _ordered(expected)
@@ -77,6 +83,20 @@ def stored_report(output: Path, name: str) -> list[dict]:
     return stored_json(output, f"reports/{name}", "report.json")
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def _database(folder: str | Path) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        database.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+    return database
+
+
 def _ordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
