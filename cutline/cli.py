@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
 import sys
@@ -34,18 +35,24 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     jobs = find_jobs()
-    options = _parser(list(jobs)).parse_args(arguments)
+    parser = _parser(list(jobs))
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, job in jobs.items():
             print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
 
+    given = dict(options.set)
+    if unknown := given.keys() - {parameter for name in options.jobs for parameter in _own_parameters(jobs[name])}:
+        parser.error(f"none of these jobs takes {', '.join(sorted(unknown))}")
+
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cutline").setLevel(logging.INFO)
     spark = build_session(options.master)
     for name in options.jobs:
+        own = {parameter: value for parameter, value in given.items() if parameter in _own_parameters(jobs[name])}
         try:
-            result = jobs[name](spark, options.input, options.output)
+            result = jobs[name](spark, options.input, options.output, **own)
         except FileNotFoundError as missing:
             print(f"{name}: {missing}", file=sys.stderr)
             return 1
@@ -56,6 +63,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _own_parameters(job: Callable[..., DataFrame]) -> list[str]:
+    return list(inspect.signature(job).parameters)[len(JOB_PARAMETERS) :]
+
+
+def _assignment(text: str) -> tuple[str, object]:
+    """``slots=20`` or ``years=[2025,2026]``. A value that is not JSON is taken as text."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cutline", description="Admission and enrolment analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -65,6 +85,9 @@ def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder with the raw feeds")
     run.add_argument("--output", required=True, help="folder for stored tables, lookups, models and reports")
     run.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
+    run.add_argument(
+        "--set", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="a job's own parameter"
+    )
     run.add_argument("--save", action="store_true", help="also store each returned table under results/<job>")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of each result to print (default 20)")
     return parser

@@ -1,7 +1,6 @@
 """Grouped summaries. All combine partial results before the shuffle, so a hot group costs no more than another."""
 
 from collections.abc import Mapping, Sequence
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,37 +49,33 @@ def memberships(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
 def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's ``r`` for each pair of columns over the ``n`` rows that have both; null if either is constant.
 
-    Rows are summarised once per pattern of missing values, and each pair then pools the patterns that have both.
+    Rows are summed once per pattern of missing values, and each pair then adds up the patterns that have both.
     """
-    n, total = F.col("n"), F.sum("n")
+    n = F.sum("n")
 
-    def comoment(within: str, left: str, right: str) -> Column:
-        x, y = F.col(f"{left}.mean"), F.col(f"{right}.mean")
-        return F.sum(n * F.col(within)) + (F.sum(n * x * y) - F.sum(n * x) * F.sum(n * y) / total)
+    def centred(products: str, left: str, right: str) -> Column:
+        return F.sum(products) - F.sum(f"{left}.sum") * F.sum(f"{right}.sum") / n
 
     varying = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
-    scale = F.sqrt(comoment("a.variance", "a", "a")) * F.sqrt(comoment("b.variance", "b", "b"))
-    r = F.nanvl(F.try_divide(comoment("covariance", "a", "b"), scale), F.lit(None))
-    measured = (
-        _moments_by_pattern(df, pairs)
-        .groupBy("pair")
-        .agg(total.alias("n"), F.when(varying, clip(r, -1.0, 1.0)).alias("r"))
-    )
+    spreads = centred("a.squares", "a", "a") * centred("b.squares", "b", "b")
+    r = F.when(varying & (spreads > 0), clip(centred("products", "a", "b") / F.sqrt(spreads), -1.0, 1.0))
+    measured = _sums_by_pattern(df, pairs).groupBy("pair").agg(n.alias("n"), r.alias("r"))
     numbered = [(number, *pair) for number, pair in enumerate(pairs)]
     declared = local_table(df.sparkSession, numbered, "pair int, variable_a string, variable_b string")
     return declared.join(measured, "pair", "left").select("variable_a", "variable_b", or_zero("n").alias("n"), "r")
 
 
-def _moments_by_pattern(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``pair`` and pattern in which both its columns are present: ``n``, their moments and their covariance."""
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    measures = {"mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
-    per_column = [F.array(*map(measure, names)).alias(label) for label, measure in measures.items()]
+def _sums_by_pattern(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per ``pair`` and pattern that has both its columns: ``n``, their ``products``, and each one's own totals."""
+    values = {name: F.col(name) for pair in pairs for name in pair}
+    totals = {"sum": F.sum, "squares": lambda value: F.sum(value * value), "min": F.min, "max": F.max}
+    per_column = [F.array(*map(total, values.values())).alias(label) for label, total in totals.items()]
+    per_pair = F.array(*[F.sum(values[a] * values[b]) for a, b in pairs]).alias("per_pair")
     patterns = (
-        df.withColumns({name: F.col(name).cast("double") for name in names})
-        .groupBy(*map(F.isnull, names))
-        .agg(F.count("*").alias("n"), F.array(*starmap(F.covar_pop, pairs)).alias("covariances"), *per_column)
-        .select("n", F.arrays_zip(*measures).alias("moments"), F.posexplode("covariances").alias("pair", "covariance"))
+        df.withColumns({name: value.cast("double") for name, value in values.items()})
+        .groupBy(*map(F.isnull, values))
+        .agg(F.count("*").alias("n"), per_pair, *per_column)
+        .select("n", F.arrays_zip(*totals).alias("columns"), F.posexplode("per_pair").alias("pair", "products"))
     )
-    a, b = (F.get("moments", F.get(F.lit([names.index(name) for name in side]), "pair")) for side in zip(*pairs))
-    return patterns.where(F.isnotnull("covariance")).select("pair", "n", "covariance", a.alias("a"), b.alias("b"))
+    a, b = (F.get("columns", F.get(F.lit([list(values).index(name) for name in side]), "pair")) for side in zip(*pairs))
+    return patterns.where(F.isnotnull("products")).select("pair", "n", "products", a.alias("a"), b.alias("b"))

@@ -10,7 +10,7 @@ from cutline.functions.columns import or_zero, percent
 from cutline.functions.statistics import bin_index, bin_start
 from cutline.operators.joins import attach, with_group_summary
 from cutline.operators.ordering import running_totals
-from cutline.runtime import materialise
+from cutline.runtime import broadcast_if_small, materialise
 
 # Values closer than this share of the bandwidth are merged at their mean, which moves a density by under 0.4%.
 CELLS_PER_BANDWIDTH = 64
@@ -90,12 +90,12 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, points: int =
     The ``points`` run evenly from ``margin`` bandwidths below the least value to as many above the greatest.
     Nearby values are merged first, and each merged value visits only the points within its kernel's reach.
     """
-    counts = materialise(_value_counts(df, keys, value))
+    counts = with_group_summary(_value_counts(df, keys, value), keys, _weighted_mean().alias("mean"))
     grids = materialise(_density_grids(counts, keys, points, margin))
     bandwidth, origin, step = F.col("bandwidth"), F.col("origin"), F.col("step")
     cell = F.floor((F.col("value") - origin) / bandwidth * CELLS_PER_BANDWIDTH)
     merged = (
-        attach(counts, grids, keys)
+        attach(counts, broadcast_if_small(grids), keys)
         .where(bandwidth.isNotNull())
         .groupBy(*grids.columns, cell.alias("cell"))
         .agg(_weighted_mean().alias("value"), F.sum("n").alias("n"))
@@ -122,8 +122,7 @@ def _density_grids(counts: DataFrame, keys: Sequence[str], points: int, margin:
     bandwidth = F.when(low < high, F.sqrt(variance) * F.pow(total, -0.2))
     origin = low - margin * bandwidth
     return (
-        attach(counts, counts.groupBy(*keys).agg(_weighted_mean().alias("mean")), keys)
-        .groupBy(*keys)
+        counts.groupBy(*keys)
         .agg(
             total.alias("total"),
             bandwidth.alias("bandwidth"),

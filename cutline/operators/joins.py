@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.runtime import materialise
+from cutline.runtime import broadcast_if_small, materialise
 
 
 def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,7 +24,8 @@ def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_group_summary(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never brings a group together in one task."""
     rows = materialise(df)
-    return attach(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    summary = rows.groupBy(*keys).agg(*aggregates)
+    return attach(rows, broadcast_if_small(summary) if keys else summary, keys)
 
 
 def with_previous_period(df: DataFrame, figures: DataFrame, keys: Sequence[str], period: str) -> DataFrame:

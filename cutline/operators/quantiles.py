@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import clip, or_zero
-from cutline.operators.joins import attach
+from cutline.operators.joins import attach, with_group_summary
 from cutline.operators.ordering import running_totals, top_k
 from cutline.operators.reshape import stack
 from cutline.runtime import materialise
@@ -84,12 +84,12 @@ def box_stats(
     ranked = rank_values(df, keys, value, weight).where(F.isnotnull("value"))
     reach = FENCE_WIDTH * (F.col("q3") - F.col("q1"))
     fences = {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-    boxes = ranked.groupBy(*keys).agg(*_quartiles()).withColumns(fences)
     beyond = F.greatest(F.col("lower_fence") - F.col("value"), F.col("value") - F.col("upper_fence"))
     inside = F.when(beyond <= FENCE_TOLERANCE, F.col("value"))
     return (
-        attach(ranked, boxes, keys)
-        .groupBy(*boxes.columns)
+        with_group_summary(ranked, keys, *_quartiles())
+        .withColumns(fences)
+        .groupBy(*keys, "q1", "median", "q3", *fences)
         .agg(
             F.sum("n").alias("n"),
             F.least(F.min(inside), "q1").alias("whisker_low"),

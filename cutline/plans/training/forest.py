@@ -15,7 +15,8 @@ from cutline.operators.skew import salted_join
 from cutline.plans.data.first_choice import current_first_choices
 from cutline.plans.data.preferences import is_selected, load_preferences
 from cutline.plans.data.profiles import current_profiles
-from cutline.runtime import local_table, map_concurrently, materialise
+from cutline.runtime import local_table, materialise, results_by_name
+from cutline.sources.store import METADATA_FILE
 from cutline.sources.workspace import Workspace
 
 FIRST_CHOICE_FOREST = "first_choice_forest"
@@ -47,17 +48,22 @@ def first_choice_forest(spark: SparkSession, input_dir: str, output_dir: str | N
     rows = settle(stratified_split(table, ACCESS, ["id_aux", *ALL_FEATURES], SEED), FOREST_ROWS_PER_TASK)
     training, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
 
-    def train(features: TreeFeatures) -> tuple[RandomForestClassificationModel, DataFrame]:
-        forest = RandomForestClassifier(labelCol=ACCESS, **FOREST).fit(features.assemble(training))
-        return forest, materialise(with_probability(forest, features.assemble(test), "p").select(ACCESS, "p"))
+    def train(variant: str) -> RandomForestClassificationModel:
+        return RandomForestClassifier(labelCol=ACCESS, **FOREST).fit(VARIANTS[variant].assemble(training))
 
-    forests, scored = (dict(zip(VARIANTS, part)) for part in zip(*map_concurrently(spark, train, VARIANTS.values())))
-    with workspace.store.new_version(FIRST_CHOICE_FOREST) as folder:
-        forests["with_score"].save(f"{folder}/model")
+    def predict(variant: str) -> DataFrame:
+        scored = with_probability(forests[variant], VARIANTS[variant].assemble(test), "p")
+        return materialise(scored.select(ACCESS, "p"))
 
-    predictions = union_tagged("variant", scored)
+    forests = results_by_name(spark, train, VARIANTS)
+    predictions = union_tagged("variant", results_by_name(spark, predict, VARIANTS))
     classes = class_report(predictions, ["variant"], F.col("p") >= DECISION_THRESHOLD, ACCESS)
     accuracies = {row.variant: row.accuracy for row in workspace.report(FIRST_CHOICE_FOREST, classes)}
+    with workspace.store.new_version(FIRST_CHOICE_FOREST) as folder:
+        forests["with_score"].save(f"{folder}/model")
+        metadata = {"features": ALL_FEATURES, "accuracy": accuracies.get("with_score")}
+        workspace.store.files.write_json(f"{folder}/{METADATA_FILE}", metadata)
+
     sizes = training.count(), test.count()
     importances = [
         (variant, feature, *sizes, importance, accuracies.get(variant))

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -106,6 +106,11 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
         return [future.result() for future in pending]
 
 
+def results_by_name(spark: SparkSession, work: Callable[[str], Result], names: Collection[str]) -> dict[str, Result]:
+    """Like ``map_concurrently``, with each result under the name that gave it."""
+    return dict(zip(names, map_concurrently(spark, work, names), strict=True))
+
+
 def run_concurrently(spark: SparkSession, *tasks: Callable[[], object]) -> list:
     """Call independent functions that submit Spark jobs side by side, and return their results in order."""
     return map_concurrently(spark, lambda task: task(), tasks)

@@ -1,5 +1,7 @@
 """Folder listings and small text files on whatever file system Spark is configured for."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,12 @@ class Files:
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> dict | list:
+        return json.loads(self.read_text(path))
+
+    def write_json(self, path: str, content: dict | list) -> None:
+        self.write_text(path, json.dumps(content, ensure_ascii=False, indent=1))
+
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")

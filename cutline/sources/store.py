@@ -4,7 +4,6 @@ Each write goes to a new ``<name>/version=<n>`` folder that is marked when it is
 newest marked one. A job that stops half way therefore leaves the previous result in force and can simply be rerun.
 """
 
-import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +15,8 @@ from cutline.sources.files import Files
 VERSION = "version="
 FINISHED = "_FINISHED"
 TABLE_LAYOUT = "_layout.json"
+# Beside a stored model: its features, and how good it was found to be.
+METADATA_FILE = "metadata.json"
 
 
 class Store:
@@ -70,12 +71,12 @@ class Store:
             entries = self.files.names_in(folder) if partition_by else []
             written = {entry: folder.rpartition("/")[2] for entry in entries if entry.startswith(f"{partition_by}=")}
             layout = {"schema": df.schema.jsonValue(), "partitions": carried | written}
-            self.files.write_text(f"{folder}/{TABLE_LAYOUT}", json.dumps(layout))
+            self.files.write_json(f"{folder}/{TABLE_LAYOUT}", layout)
         return self.read_table(name)
 
     def _layout(self, name: str) -> dict:
         """A table's schema, and for each of its partitions the version that holds it."""
-        return json.loads(self.read_document(name, TABLE_LAYOUT))
+        return self.files.read_json(f"{self.path(name)}/{TABLE_LAYOUT}")
 
     def _versions(self, name: str) -> list[int]:
         entries = self.files.names_in(f"{self.root}/{name}")

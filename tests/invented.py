@@ -1,7 +1,7 @@
 """A small admission system, made up for the tests, in which it is known what drives scores and selection.
 
 Ability raises grades and tests alike, a private school adds ``PRIVATE_BONUS`` points to every test, and a
-programme selects whoever reaches its bar of the year. Odd rows of every kind are mixed in.
+programme selects all but a few of those who reach its bar of the year. Odd rows of every kind are mixed in.
 """
 
 from datetime import datetime, timedelta
@@ -91,7 +91,7 @@ def _applications(random: Random) -> tuple[list[dict], list[dict]]:
                     **identity,
                     "orden_pref": place,
                     "cod_carrera_pref": code,
-                    "estado_pref": 24 if score >= bars[code] else 25,
+                    "estado_pref": 24 if score >= bars[code] and number % 23 else 25,
                     "tipo_pref": "REGULAR" if number % 20 else "PACE",
                     "ptje_pref": _as_text(score),
                 }

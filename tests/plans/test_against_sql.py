@@ -1,5 +1,6 @@
 """Every job with an exact result against its restatement in SQL, on sample feeds with awkward rows added."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet
@@ -11,7 +12,7 @@ from cutline.plans.analysis import sql as analysis_sql
 from cutline.plans.data import sql as data_sql
 from cutline.plans.training import sql as training_sql
 from cutline.sources import feeds
-from tests.support import assert_matches_sql, write_feed
+from tests.support import assert_matches_sql, physical_plan, write_feed
 
 JOBS = find_jobs()
 STATEMENTS = {
@@ -54,4 +55,6 @@ def awkward_feeds(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> P
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, awkward_feeds, name):
-    assert_matches_sql(JOBS[name](spark, str(awkward_feeds)), STATEMENTS[name], awkward_feeds)
+    result = JOBS[name](spark, str(awkward_feeds))
+    assert_matches_sql(result, STATEMENTS[name], awkward_feeds)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))

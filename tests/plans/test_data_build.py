@@ -16,6 +16,7 @@ from tests.invented import SCHOOL_TYPES
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    physical_plan,
     sql_rows,
     stored_folder,
     stored_json,
@@ -29,6 +30,12 @@ def test_later_jobs_read_the_stored_cohort_without_the_feeds(spark, invented, bu
     assert [year["cohorte"] for year in stored_report(built, ACCESS_COHORT)] == [2025, 2026]
 
 
+def test_the_cohort_reads_only_the_rows_and_columns_that_are_asked_for(spark, invented):
+    plan = physical_plan(load_cohort(Workspace(spark, invented)).select("margen_corte", "ptje_nem"))
+    assert "EqualTo(orden_pref,1)" in plan and "EqualTo(tipo_pref,REGULAR)" in plan
+    assert "ReadSchema: struct<id_aux:string,anio:int,ptje_nem:string>" in plan
+
+
 def test_lookups_are_published_as_keyed_json(invented, built):
     cutoffs = sql_rows(f"FROM ({sql.PROGRAMME_CUTOFFS}) WHERE cod_carrera = 101 ORDER BY anio", invented)
     assert stored_json(built, CUTOFFS.name)["101"] == {"corte": cutoffs[1][2], "cupos": cutoffs[1][3]}

@@ -1,7 +1,9 @@
+import pytest
+
 from cutline.cli import find_jobs, main
 from cutline.plans.data import sql
 from cutline.sources.store import Store
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, stored_report
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -18,6 +20,14 @@ def test_a_result_is_shown_and_saved(spark, invented, tmp_path, capsys):
     assert_matches_sql(saved, sql.PROGRAMME_CUTOFFS, invented)
 
 
+def test_a_parameter_reaches_the_job_that_takes_it(spark, invented, tmp_path):
+    folders = ["--input", invented, "--output", str(tmp_path), "--set", "years=[2025]"]
+    assert main(["run", "preference_master_build", "catalogue_build", *folders]) == 0
+    assert [year["anio"] for year in stored_report(tmp_path, "preference_master")] == [2025]
+    with pytest.raises(SystemExit):
+        main(["run", "catalogue_build", *folders])
+
+
 def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
     assert main(["run", "catalogue_build", "--input", str(tmp_path / "absent"), "--output", str(tmp_path)]) == 1
     assert "programme_offer is missing" in capsys.readouterr().err
