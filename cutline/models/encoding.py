@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cutline.operators.aggregates import count_rows
 from cutline.operators.ordering import number_rows, top_k
 from cutline.operators.reshape import stack
-from cutline.runtime import collect_summary, local_table
+from cutline.runtime import broadcast_if_small, collect_summary, local_table
 
 MISSING = "__NA__"
 OTHER = "__OTRAS__"
@@ -72,6 +72,6 @@ def with_ordinal_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by the value's place, from 0, among its sorted distinct values; null becomes -1."""
     places = number_rows(stack(df, columns, "name").dropna().distinct(), ["name"], ["value"], "_place")
     for name in columns:
-        own = places.where(F.col("name") == name).select(F.col("value").alias(name), "_place")
+        own = broadcast_if_small(places.where(F.col("name") == name).select(F.col("value").alias(name), "_place"))
         df = df.join(own, name, "left").withColumn(name, F.coalesce(F.col("_place") - 1, F.lit(-1))).drop("_place")
     return df

@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert draws.collect() == draws.select("*").collect()
 
 
+def test_a_cluster_without_a_shared_folder_is_refused_a_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="Set spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark):
     rows, lookup = spark.range(1000), spark.range(100)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
