@@ -28,14 +28,17 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file, and fail if there is one already."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def read_json(self, path: str) -> dict | list:
         return json.loads(self.read_text(path))
 
