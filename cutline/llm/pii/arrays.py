@@ -1,0 +1,36 @@
+"""Array expressions that stay fast on texts with very many matches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SCAN_BLOCK = 64
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Spark would compute it anew wherever a lambda refers to it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def combined_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of some non-negative numbers, all before it combined, starting from 0.
+
+    Appending to an array copies it, so the scan runs within blocks and then over the blocks' totals.
+    """
+    zero = F.lit(0).cast("long")
+
+    def scan(items: Column, first: Column) -> Column:
+        return F.aggregate(items, F.array(first), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+
+    def in_blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(SCAN_BLOCK))
+        return F.transform(starts, lambda start: F.slice(items, start, SCAN_BLOCK))
+
+    def scan_blocks(blocks: Column) -> Column:
+        def from_carried(carried: Column) -> Column:
+            return F.flatten(F.transform(blocks, lambda block, n: F.slice(scan(block, carried[n]), 1, F.size(block))))
+
+        return let(scan(F.transform(blocks, lambda block: F.aggregate(block, zero, combine)), zero), from_carried)
+
+    return let(let(values, in_blocks), scan_blocks)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from cutline.llm.additive_model import AdditiveModel
 from cutline.llm.batches import whole_text
+from cutline.llm.jaccard_join import jaccard_classes
 from cutline.llm.language_id import identify_language, train_language_model
+from cutline.llm.neighbours import nearest_neighbours
 from cutline.llm.packing import pack_documents
+from cutline.llm.pii.candidates import CERTAIN_PATTERNS
+from cutline.llm.pii.detection import find_personal_data, train_span_classifier
 from cutline.llm.quality_classifier import KEEP_FROM_SCORE, score_quality, train_quality_classifier
 from cutline.llm.quality_rules import GROUP, adaptive_thresholds, apply_thresholds, sketch_signals
 from cutline.llm.sentence_pieces import decode_pieces, encode_pieces
 from cutline.llm.tables import checkpointed
 from cutline.llm.text_signals import add_signals
+from cutline.llm.vector_index import build_index
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,5 +75,36 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), nearest, "score", "rejected")
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents share at least 80% of its five-word shingles."""
+    return jaccard_classes(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts and digest of certain personal data, and all of its spans as ``kind:start:end``."""
+    docs = read_table(spark, folder, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
+
+    return find_personal_data(docs, train_span_classifier(docs)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN_PATTERNS],
+        F.sha2(listed(of_kinds(*CERTAIN_PATTERNS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest among all embeddings of each one whose id is divisible by 100, and the recall measured."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
+    return found.rows.withColumn("measured_recall", F.lit(found.recall))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
