@@ -6,10 +6,10 @@ out as those two pieces (Berglund and van der Merwe, "Formalizing BPE Tokenizati
 if that holds and is forbidden otherwise, so the same search gives the ids that the model was trained with.
 """
 
-import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cutline.llm.batches import Columns, add_columns, list_array, whole_text
-from cutline.llm.viterbi import FORBIDDEN, best_pieces
-from cutline.llm.vocabulary import ID, Memo, tokenizer_file
+from cutline.llm.batches import Columns, add_columns, whole_text
+from cutline.llm.text_arrays import code_points
+from cutline.llm.viterbi import NO_PIECE, PairMemo, PieceMatcher, StepScores, best_pieces
+from cutline.llm.vocabulary import ID, tokenizer_file
 
 MODEL_FILE = "piece_bpe_32k.model"
+PAIR_BITS = 22
 
 # Constants of the model format: the sign for a space, how an unknown id reads, and what an unknown character costs.
 SPACE = "▁"
@@ -66,69 +68,87 @@ class PieceModel:
 
     def __init__(self, serialised: bytes):
         self._library = library = SentencePieceProcessor(model_proto=serialised)
-        self._ids, self._scores, self._byte_ids, spellings = {}, {}, {}, []
+        self._unknown = library.unk_id()
+        self._pieces, self._priorities = [""] * library.get_piece_size(), {}
+        self._byte_ids, spellings = np.full(256, self._unknown, ID), []
         for number in range(library.get_piece_size()):
             piece = library.id_to_piece(number)
             if library.is_byte(number):
-                self._byte_ids[int(piece[1:-1], 16)] = number
                 spellings.append(bytes.fromhex(piece[3:-1]))
-            elif library.is_control(number) or library.is_unknown(number):
-                spellings.append(UNKNOWN_TEXT.encode() if library.is_unknown(number) else b"")
+                self._byte_ids[spellings[-1][0]] = number
+            elif library.is_control(number) or number == self._unknown:
+                spellings.append(UNKNOWN_TEXT.encode() if number == self._unknown else b"")
             else:
-                self._ids[piece], self._scores[piece] = number, library.get_score(number)
+                self._pieces[number], self._priorities[piece] = piece, library.get_score(number)
                 spellings.append(piece.replace(SPACE, " ").encode())
         self._spellings = pa.array(spellings, pa.binary())
         self._added_prefix = " " if library.normalize("a").startswith(SPACE) else ""
-        self._unknown_score = min(self._scores.values()) - UNKNOWN_PENALTY
-        self._beginnings = {piece[:length] for piece in self._ids for length in range(1, len(piece))}
-        self._step_score = self._merge_step if _model_type(serialised) == BPE else self._unigram_step
-        self._first_cut = Memo(self._cut_after_merging)
-        self._packed_ids = Memo(self._encode_segment)
-        # Where no piece runs from one word into the next, all paths meet between words and each can be remembered.
-        joins_words = any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
-        self._segments = re.compile(".+" if joins_words else f"{SPACE}*+[^{SPACE}]++|{SPACE}+", re.DOTALL)
+        self._matcher = PieceMatcher(self._pieces, self._unknown)
+        self._step_scores = self._merge_scores() if _model_type(serialised) == BPE else self._unigram_scores()
+        self._is_piece, self._within_a_piece = np.zeros(sys.maxunicode + 1, bool), np.zeros(1 << PAIR_BITS, bool)
+        self._is_piece[[ord(piece) for piece in self._pieces if len(piece) == 1]] = True
+        self._within_a_piece[_pair_hashes(code_points("\0".join(self._pieces)))] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        segmented = (self._segments.findall(self._library.normalize(text)) for text in texts.to_pylist())
-        packed = (b"".join(map(self._packed_ids.__getitem__, segments)) for segments in segmented)
-        return list_array([np.frombuffer(ids, ID) for ids in packed])
+        """Between two characters that no piece holds together all paths meet, so each stretch is its own stream."""
+        normalised = [self._library.normalize(text) for text in texts.to_pylist()]
+        points, text_bounds = code_points("".join(normalised)), np.cumsum([0, *map(len, normalised)])
+        is_cut = np.zeros(len(points) + 1, bool)
+        known = self._is_piece.take(points)
+        is_cut[1:-1] = ~self._within_a_piece.take(_pair_hashes(points)) & (known[:-1] | known[1:])
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts * points.itemsize), pa.py_buffer(points)]
+        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        ids = self._encode_stretches(stretches.dictionary).take(stretches.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, text_bounds)), ids.values)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        known = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._library.unk_id())
+        known = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._unknown)
         bounds = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
         spelt = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), self._spellings.take(known))
         joined = pc.binary_join(spelt, b"").to_pylist()
         return [text.decode(errors="replace").removeprefix(self._added_prefix) for text in joined]
 
-    def _encode_segment(self, segment: str) -> bytes:
-        return np.fromiter(self._stream_ids(segment), ID).tobytes()
-
-    def _stream_ids(self, segment: str) -> Iterator[int]:
-        for known, run in groupby(best_pieces(segment, self._step_score, self._beginnings), self._ids.__contains__):
-            if known:
-                yield from map(self._ids.__getitem__, run)
-            elif self._byte_ids:
-                yield from (self._byte_ids[byte] for piece in run for byte in piece.encode())
-            else:
-                yield self._library.unk_id()
-
-    def _unigram_step(self, previous: str, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score if len(piece) == 1 else FORBIDDEN)
-
-    def _merge_step(self, previous: str, piece: str) -> float:
-        exists = len(piece) == 1 or piece in self._ids
-        return 0.0 if exists and self._first_cut[previous + piece] == len(previous) else FORBIDDEN
-
-    def _cut_after_merging(self, text: str) -> int | None:
-        """Where merging leaves the text of two pieces cut: 0 if it becomes one piece, None if more than two."""
-        parts = list(text)
-        while priorities := [self._scores.get(left + right, FORBIDDEN) for left, right in pairwise(parts)]:
-            if max(priorities) == FORBIDDEN:
-                return len(parts[0]) if len(parts) == 2 else None
-            place = priorities.index(max(priorities))
+    def _encode_stretches(self, stretches: pa.LargeBinaryArray) -> pa.ListArray:
+        text = b"".join(stretches.to_numpy(zero_copy_only=False)).decode("utf-32-le")
+        points = code_points(text)
+        bounds = np.append(0, pc.binary_length(stretches).to_numpy().cumsum() // points.itemsize)
+        pieces = best_pieces(points, bounds, self._matcher, self._step_scores)
+
+        utf8 = np.frombuffer(text.encode(), np.uint8)
+        starts_character = utf8 & 0xC0 != 0x80
+        character = starts_character.cumsum() - 1
+        unknown = pieces[character] == self._unknown
+        ids = np.where(unknown, self._byte_ids[utf8], np.where(starts_character, pieces[character], NO_PIECE))
+        # Without byte pieces to fall back on, a whole run of unknown characters is one unknown id.
+        continues = np.append(False, (ids[1:] == self._unknown) & (ids[:-1] == self._unknown))
+        continues[np.flatnonzero(starts_character)[bounds[:-1]]] = False
+        given = (ids != NO_PIECE) & ~continues
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(character[given], bounds), pa.int32()), ids[given])
+
+    def _unigram_scores(self) -> StepScores:
+        for_unknown = min(self._priorities.values()) - UNKNOWN_PENALTY
+        scores = np.array([self._priorities.get(piece, for_unknown) for piece in self._pieces])
+        return lambda _, pieces: scores[pieces]
+
+    def _merge_scores(self) -> StepScores:
+        may_follow = PairMemo(self._stay_apart)
+        return lambda previous, pieces: np.where(may_follow(previous, pieces), 0.0, -np.inf)
+
+    def _stay_apart(self, previous: int, piece: int) -> bool:
+        """Whether merging the characters of two pieces, best pair first and leftmost of equals, gives just those."""
+        texts = [text for text in (self._pieces[previous], self._pieces[piece]) if text]
+        parts = list("".join(texts))
+        while merges := [
+            (-self._priorities[left + right], place)
+            for place, (left, right) in enumerate(pairwise(parts))
+            if left + right in self._priorities
+        ]:
+            place = min(merges)[1]
             parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return 0
+        return parts == texts
 
 
 @lru_cache(maxsize=1)
@@ -138,6 +158,11 @@ def load_model(path: str) -> PieceModel:
         return PieceModel(file.read())
 
 
+def _pair_hashes(points: np.ndarray) -> np.ndarray:
+    """A number for every two neighbouring characters. A collision only leaves a stretch longer than it need be."""
+    return (points[:-1] * np.uint32(40_503) + points[1:]) & np.uint32((1 << PAIR_BITS) - 1)
+
+
 def _model_type(serialised: bytes) -> int:
     """Whether a model is unigram or BPE, which the library does not tell. Models that need more are refused."""
     types = {PIECES: [], TRAINER: [UNIGRAM]}

@@ -1,62 +1,168 @@
-"""Viterbi segmentation of a stream of characters, which gives out pieces as soon as they are certain."""
+"""Streaming Viterbi segmentation. Many streams advance side by side, one character per step.
 
-import math
-from collections import deque
-from collections.abc import Callable, Container, Iterable, Iterator
-from dataclasses import dataclass, field
+A stream keeps scores only for a window as long as the longest piece, and backpointers only since its paths last
+converged. Whatever all surviving paths agree on is committed and forgotten.
+"""
 
-FORBIDDEN = -math.inf
+from collections.abc import Callable, Sequence
 
+import numpy as np
 
-@dataclass(slots=True, eq=False)
-class _Boundary:
-    """The end of the best path to one position. It is open while a piece that starts here may still be completed."""
+NO_PIECE = -1
+# The surviving paths of a stream are kept as the bits of one number.
+MAX_PIECE_CHARS = 62
+CODE_POINT_BITS = 21
+MEMO_BITS = 21
+STREAMS_AT_ONCE = 1 << 15
+# The odd 64-bit number nearest to 2^64 divided by the golden ratio, as used in multiplicative hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-    piece: str
-    score: float
-    back: "_Boundary | None"
-    onward: list["_Boundary"] = field(default_factory=list)
-    is_open: bool = True
+StepScores = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-    def close(self) -> None:
-        """Let go of this boundary, and of the part of its path that no other path runs through."""
-        self.is_open = False
-        dead = self
-        while not dead.is_open and not dead.onward:
-            dead.back.onward.remove(dead)
-            dead = dead.back
 
+class PairMemo:
+    """Remembers a function of two numbers in a hash table of fixed size, and looks up whole arrays at a time."""
 
-def best_pieces(
-    characters: Iterable[str], step_score: Callable[[str, str], float], beginnings: Container[str]
-) -> Iterator[str]:
-    """The segmentation with the highest sum of ``step_score(previous piece, piece)``; the longer last piece wins ties.
+    def __init__(self, compute: Callable[[int, int], int]):
+        self._compute = compute
+        self._keys, self._values = np.full(1 << MEMO_BITS, -1), np.zeros(1 << MEMO_BITS, np.int32)
+        self._filled = 0
 
-    ``beginnings`` holds every proper prefix of a piece, so the window of open boundaries is never longer than the
-    longest piece. Their backpointers form a tree. Whenever its root is closed and has one branch left, all surviving
-    paths pass through that branch, and its piece is committed.
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        keys = left.astype(np.int64) << CODE_POINT_BITS | right
+        step = len(self._keys) // 4
+        if len(keys) <= step:
+            return self._look_up(keys)
+        return np.concatenate([self._look_up(keys[start : start + step]) for start in range(0, len(keys), step)])
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        if self._filled > len(self._keys) // 2:
+            self._keys[:], self._filled = -1, 0
+        slots = (keys.view(np.uint64) * _MULTIPLIER >> np.uint64(64 - MEMO_BITS)).view(np.int64)
+        (searching,) = (self._keys[slots] != keys).nonzero()
+        while len(searching):
+            new = searching[self._keys[slots[searching]] < 0]
+            self._keys[slots[new]] = keys[new]
+            taken = np.unique(slots[new])
+            pairs = (divmod(key, 1 << CODE_POINT_BITS) for key in self._keys[taken].tolist())
+            self._values[taken] = [self._compute(*pair) for pair in pairs]
+            self._filled += len(taken)
+            searching = searching[self._keys[slots[searching]] != keys[searching]]
+            slots[searching] = (slots[searching] + 1) % len(self._keys)
+        return self._values[slots]
+
+
+class PieceMatcher:
+    """Tells which pieces end where a stream stands. A state is the longest suffix read that begins some piece.
+
+    ``pieces`` are texts by id, empty for ids that match nothing. A character that is no piece matches ``unknown``.
+    """
+
+    def __init__(self, pieces: Sequence[str], unknown: int):
+        self.unknown = unknown
+        self.lengths = np.array([max(len(piece), 1) for piece in pieces])
+        if self.lengths.max() > MAX_PIECE_CHARS:
+            raise ValueError(f"Pieces may have at most {MAX_PIECE_CHARS} characters.")
+        ids = {piece: number for number, piece in enumerate(pieces) if piece}
+        self._suffixes = sorted({piece[:length] for piece in ids for length in range(len(piece) + 1)})
+        self._states = {suffix: state for state, suffix in enumerate(self._suffixes)}
+
+        def endings(suffix: str) -> list[int]:
+            longer = (suffix[start:] for start in range(len(suffix) - 1))
+            return [*(ids[text] for text in longer if text in ids), ids.get(suffix[-1:], unknown)]
+
+        matches = [endings(suffix) for suffix in self._suffixes]
+        self._n_matches = np.array([len(found) for found in matches])
+        self._first_match = self._n_matches.cumsum() - self._n_matches
+        self._matches = np.array([piece for found in matches for piece in found])
+        self.open_chars = np.array([len(suffix) for suffix in self._suffixes])
+        self.advance = PairMemo(self._next_state)
+
+    def matches(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every matching piece, longest first, with its stream; and where each stream's pieces begin among them."""
+        counts = self._n_matches[states]
+        firsts, streams = counts.cumsum() - counts, np.arange(len(states)).repeat(counts)
+        return self._matches[(self._first_match[states] - firsts)[streams] + np.arange(len(streams))], streams, firsts
+
+    def _next_state(self, state: int, point: int) -> int:
+        suffix = self._suffixes[state] + chr(point)
+        while suffix not in self._states:
+            suffix = suffix[1:]
+        return self._states[suffix]
+
+
+def best_pieces(points: np.ndarray, bounds: np.ndarray, matcher: PieceMatcher, step_scores: StepScores) -> np.ndarray:
+    """For each code point of the streams between ``bounds``, the piece that ends with it, or ``NO_PIECE``.
+
+    A stream's pieces have the highest sum of ``step_scores(previous pieces, pieces)``, the unknown piece standing
+    before the first. The longer last piece wins a tie.
     """
-    root = _Boundary("", 0.0, None)
-    survivors, window = deque([root]), ""
-    for character in characters:
-        window += character
-        best = _Boundary(character, FORBIDDEN, survivors[-1])
-        for start, survivor in enumerate(survivors):
-            score = survivor.score + step_score(survivor.piece, window[start:])
-            if score > best.score:
-                best.piece, best.score, best.back = window[start:], score, survivor
-        best.back.onward.append(best)
-        survivors.append(best)
-        while window and window not in beginnings:
-            survivors.popleft().close()
-            window = window[1:]
-        while not root.is_open and len(root.onward) == 1:
-            root = root.onward[0]
-            root.back = None
-            yield root.piece
-
-    while len(survivors) > 1:
-        survivors.popleft().close()
-    while root.onward:
-        root = root.onward[0]
-        yield root.piece
+    chosen = np.full(len(points), NO_PIECE, np.int32)
+    longest_first = np.argsort(-np.diff(bounds))
+    for first in range(0, len(longest_first), STREAMS_AT_ONCE):
+        streams = longest_first[first : first + STREAMS_AT_ONCE]
+        _Search(points, bounds[streams], bounds[streams + 1], matcher, step_scores, chosen).run()
+    return chosen
+
+
+class _Search:
+    """The streams come longest first, so those that are still running are always the first so many."""
+
+    def __init__(
+        self,
+        points: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        matcher: PieceMatcher,
+        step_scores: StepScores,
+        chosen: np.ndarray,
+    ):
+        self._points, self._starts, self._chosen = points, starts, chosen
+        self._matcher, self._step_scores = matcher, step_scores
+        self._running_after = len(starts) - np.bincount(ends - starts).cumsum()
+        self._window = int(matcher.lengths.max())
+        self._states = np.zeros(len(starts), np.int64)
+        # For each position in the window and each stream: the best path's score, and its last piece.
+        self._scores = np.zeros((self._window, len(starts)))
+        self._last = np.full((self._window, len(starts)), matcher.unknown, np.int32)
+        self._backpointers: list[np.ndarray] = []
+
+    def run(self) -> None:
+        due = self._window
+        for position, running in enumerate(self._running_after[1:]):
+            self._step(position)
+            if len(self._backpointers) >= due or not running:
+                self._commit(position)
+                # Where paths stay apart for long, looking ever more rarely keeps the work linear.
+                due = 2 * len(self._backpointers) + self._window
+
+    def _step(self, position: int) -> None:
+        running, matcher = self._running_after[position], self._matcher
+        self._states = matcher.advance(self._states[:running], self._points[self._starts[:running] + position])
+        pieces, streams, firsts = matcher.matches(self._states)
+        origins = (position + 1 - matcher.lengths[pieces]) % self._window * len(self._starts) + streams
+        scores = self._scores.take(origins) + self._step_scores(self._last.take(origins), pieces)
+        highest = np.maximum.reduceat(scores, firsts)
+        (winners,) = (scores == highest[streams]).nonzero()
+        best = pieces[winners if len(winners) == running else winners[np.searchsorted(winners, firsts)]]
+        row = (position + 1) % self._window
+        self._scores[row, :running], self._last[row, :running] = highest, best
+        self._backpointers.append(best)
+
+    def _commit(self, position: int) -> None:
+        """Follow all surviving paths back at once. Bit ``n`` says that one has a boundary ``n`` characters earlier.
+
+        A path survives if a piece that starts at its end may still be completed; a finished stream has just one.
+        """
+        running = self._running_after[position + 1]
+        paths = np.ones(len(self._backpointers[0]), np.int64)
+        paths[:running] = (2 << self._matcher.open_chars[self._states[:running]]) - 1
+        undecided = 0
+        for back, pieces in enumerate(reversed(self._backpointers)):
+            here = paths[: len(pieces)]
+            (converged,) = (here == 1).nonzero()
+            self._chosen[self._starts[converged] + (position - back)] = pieces[converged]
+            if undecided == back and (here & (here - 1)).any():
+                undecided += 1
+            here[:] = (here | (here & 1) << self._matcher.lengths[pieces]) >> 1
+        del self._backpointers[: len(self._backpointers) - undecided]
