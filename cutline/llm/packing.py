@@ -90,7 +90,7 @@ def _tokenise(texts: DataFrame, path: str, end_id: int) -> DataFrame:
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = 0
         for batch in batches:
-            ids = [load_byte_bpe(path).encode(text) + ending for text in batch[1].to_pylist()]
+            ids = [load_byte_bpe(path).encode(text).tobytes() + ending for text in batch[1].to_pylist()]
             counts = np.array([len(packed) // ID.itemsize for packed in ids])
             yield {
                 "doc_id": batch[0],

@@ -32,7 +32,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, text: str =
 
     def build(texts: pa.Array) -> Columns:
         tokenizer = load_byte_bpe(path)
-        return _tree_columns([CountTree.over(list(_leaves(content, tokenizer))) for content in texts.to_pylist()])
+        return _tree_columns([CountedText.of(content, tokenizer).tree for content in texts.to_pylist()])
 
     return add_columns(docs, build, [whole_text(text)], TREE_COLUMNS)
 
@@ -53,7 +53,7 @@ def apply_edits(
     def edit(*columns: pa.Array) -> Columns:
         documents = []
         for content, char_sums, token_sums, changes in zip(*(column.to_pylist() for column in columns), strict=True):
-            document = _Document(content, CountTree(char_sums, token_sums), load_byte_bpe(path))
+            document = CountedText(content, CountTree(char_sums, token_sums), load_byte_bpe(path))
             for change in changes or ():
                 if change and change["start"] is not None:
                     document.replace(change["start"], change["end"] or 0, change["replacement"] or "")
@@ -120,12 +120,18 @@ class CountTree:
 
 
 @dataclass(slots=True)
-class _Document:
+class CountedText:
+    """A text with its tree, and how many characters its edits have caused to be encoded again."""
+
     text: str
     tree: CountTree
     tokenizer: ByteBpe
     reencoded_chars: int = 0
 
+    @classmethod
+    def of(cls, text: str, tokenizer: ByteBpe) -> "CountedText":
+        return cls(text, CountTree.over(list(_leaves(text, tokenizer))), tokenizer)
+
     def replace(self, start: int, end: int, replacement: str) -> None:
         start = min(max(start, 0), len(self.text))
         end = min(max(end, start), len(self.text))
@@ -143,7 +149,7 @@ def _leaves(text: str, tokenizer: ByteBpe) -> Iterator[tuple[int, int]]:
     while start < len(text):
         boundary = tokenizer.BOUNDARY.search(text, start + LEAF_CHARS, len(text) - LEAF_CHARS)
         end = boundary.start() if boundary else len(text)
-        yield end - start, tokenizer.count(text[start:end])
+        yield end - start, len(tokenizer.encode(text[start:end]))
         start = end
 
 

@@ -1,18 +1,22 @@
-"""Tokenizer files, and byte-level BPE that encodes each distinct word only once per worker."""
+"""Tokenizer files, and encoding with a byte-level BPE vocabulary."""
 
+import json
 import os
 import re
-from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<i4")
 
-MEMO_BYTES = 64 << 20
-ENTRY_BYTES = 160
+# The pattern by which byte-level tokenizers split a text into pre-tokens, and the bytes that they write as themselves.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+LONG_RUN_CHARS = 1024
 
 
 def tokenizer_file(path: str | None, default_name: str) -> str:
@@ -24,56 +28,45 @@ def tokenizer_file(path: str | None, default_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], default_name)
 
 
-class Memo[Value](dict[str, Value]):
-    """Remembers a function of short strings, and starts afresh when it holds about ``MEMO_BYTES``."""
-
-    def __init__(self, compute: Callable[[str], Value]):
-        super().__init__()
-        self._compute = compute
-        self._bytes = 0
-
-    def __missing__(self, key: str) -> Value:
-        if self._bytes > MEMO_BYTES:
-            self.clear()
-            self._bytes = 0
-        self._bytes += ENTRY_BYTES + ID.itemsize * len(key)
-        self[key] = value = self._compute(key)
-        return value
-
-
 class ByteBpe:
-    """A byte-level BPE tokenizer. The strings of its special tokens are ordinary text.
+    """The byte-level BPE tokenizer of a ``tokenizers`` file. The strings of its special tokens are ordinary text.
 
     A space that is followed by anything but white space always begins a pre-token, and merges never cross
     pre-tokens. A text may therefore be cut at any such ``BOUNDARY`` and encoded in parts with the same result.
     """
 
     BOUNDARY = re.compile(r" \S")
-    _BETWEEN_BOUNDARIES = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        splitter = self._tokenizer.pre_tokenizer
+        self._general = Tokenizer.from_file(path)
+        self._general.encode_special_tokens = True
+        self._general.no_truncation()
+        self._general.no_padding()
+        splitter = self._general.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        if not plain or self._tokenizer.normalizer:
+        if not plain or self._general.normalizer:
             raise ValueError(f"{path} is not a byte-level tokenizer without normaliser or prefix space.")
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._packed_ids = Memo(self._encode_word)
+        ranks = _merge_ranks(json.loads(self._general.to_str())["model"])
+        self._quick = tiktoken.Encoding(path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        return b"".join(map(self._packed_ids.__getitem__, self._BETWEEN_BOUNDARIES.findall(text)))
-
-    def count(self, text: str) -> int:
-        return len(self.encode(text)) // ID.itemsize
-
-    def _encode_word(self, word: str) -> bytes:
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, ID).tobytes()
+    def encode(self, text: str) -> np.ndarray:
+        """tiktoken gives the same ids three times as fast, but cannot cope with a very long pre-token."""
+        starts = range(0, len(text) - LONG_RUN_CHARS, LONG_RUN_CHARS)
+        if all(self.BOUNDARY.search(text, start, start + LONG_RUN_CHARS) for start in starts):
+            return self._quick.encode_to_numpy(text, disallowed_special=()).astype(ID)
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, ID)
 
 
 @lru_cache(maxsize=1)
 def load_byte_bpe(path: str) -> ByteBpe:
     """The tokenizer at ``path``, which a worker keeps from task to task."""
     return ByteBpe(path)
+
+
+def _merge_ranks(model: dict) -> dict[bytes, int]:
+    hidden = (byte for byte in range(256) if byte not in VISIBLE_BYTES)
+    byte_of = {chr(byte): byte for byte in VISIBLE_BYTES} | {chr(code): byte for code, byte in enumerate(hidden, 256)}
+    ids, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        raise ValueError("The tokenizer's ids must rise in the order of its merges.")
+    return {bytes(map(byte_of.__getitem__, token)): ids[token] for token in (*byte_of, *merged)}
