@@ -90,9 +90,10 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         small.append(entries.join(large, "bucket", "left_anti"))
         if large.isEmpty():
             break
-        places = entries.join(large, "bucket").groupBy("id").agg(F.collect_list(F.struct("bucket", "first")).alias("at"))
+        own_buckets = F.collect_list(F.struct("bucket", "first")).alias("buckets")
+        places = entries.join(large, "bucket").groupBy("id").agg(own_buckets)
         still_crowded = checkpointed(still_crowded.select("id", "sketch").join(places, "id"))
-        crowded = settled = still_crowded.select("id", "sketch", F.inline("at"))
+        crowded = settled = still_crowded.select("id", "sketch", F.inline("buckets"))
         if depth < search.max_depth:
             cohesion = crowded.groupBy("bucket").agg(_mean_similarity().alias("similarity"))
             loose = broadcast_if_small(cohesion.where(F.col("similarity") < (1 - COHESION_SLACK) * search.threshold))
@@ -103,12 +104,14 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
 
 
 def _children(members: DataFrame, branches: int) -> DataFrame:
-    def token(step: int) -> Column:
-        place = F.pmod(F.xxhash64("bucket", "branch", F.lit(step)), F.lit(SKETCH_SIZE))
-        return F.substring("sketch", place * SKETCH_TOKEN.itemsize + 1, SKETCH_TOKEN.itemsize)
-
+    draws = (F.xxhash64("bucket", "branch", F.lit(step)) for step in range(TOKENS_PER_LEVEL))
+    tokens = [_token(F.pmod(draw, F.lit(SKETCH_SIZE))) for draw in draws]
     branched = members.withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(branches))))
-    return branched.select(F.xxhash64("bucket", "branch", *map(token, range(TOKENS_PER_LEVEL))).alias("bucket"), "id")
+    return branched.select(F.xxhash64("bucket", "branch", *tokens).alias("bucket"), "id")
+
+
+def _token(place: Column | int) -> Column:
+    return F.substring("sketch", place * SKETCH_TOKEN.itemsize + 1, SKETCH_TOKEN.itemsize)
 
 
 def _mean_similarity() -> Column:
@@ -116,8 +119,7 @@ def _mean_similarity() -> Column:
 
     Give every token a random sign. The square of the mean sign at a place estimates how many pairs agree there.
     """
-    tokens = (F.substring("sketch", n * SKETCH_TOKEN.itemsize + 1, SKETCH_TOKEN.itemsize) for n in range(COHESION_TOKENS))
-    signs = (F.when(F.hash(token) < 0, -1).otherwise(1) for token in tokens)
+    signs = (F.when(F.hash(_token(place)) < 0, -1).otherwise(1) for place in range(COHESION_TOKENS))
     squares = F.array(*[(F.sum(sign) / F.count("*")) ** 2 for sign in signs])
     return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square) / COHESION_TOKENS
 

@@ -88,11 +88,12 @@ def _tiles(placed: DataFrame) -> DataFrame:
     draw, close, far_blocks = F.xxhash64("id"), F.col("close"), F.col("far_blocks")
     block = F.when(close, far_blocks + F.pmod(draw, "close_blocks")).otherwise(F.pmod(draw, far_blocks))
     partners = F.when(close, far_blocks).otherwise(far_blocks + F.col("close_blocks"))
-    dealt = placed.where(far_blocks > 0).select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    dealt = placed.where(far_blocks > 0).select("*", block.alias("block"), partner.alias("partner"))
     tiled = dealt.select(
         "component",
-        F.least("block", "col").alias("low"),
-        F.greatest("block", "col").alias("high"),
+        F.least("block", "partner").alias("low"),
+        F.greatest("block", "partner").alias("high"),
         F.struct("id", "block", "size", "copies", "delta").alias("member"),
     )
     keys = "component", "low", "high"

@@ -120,7 +120,8 @@ def _scan(index: VectorIndex, probes: DataFrame, k: int, margin: float) -> DataF
     loads = broadcast_if_small(probes.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("batches")))
     batched = probes.join(loads, "cell").withColumn("batch", F.pmod(F.xxhash64("query_id"), "batches"))
     copied = index.blocks.join(loads, "cell").withColumn("batch", F.explode(F.sequence(F.lit(0), F.col("batches") - 1)))
-    cells, batches = (spread(side.drop("batches"), "cell", "batch").groupBy("cell", "batch") for side in (copied, batched))
+    task = "cell", "batch"
+    cells, batches = (spread(side.drop("batches"), *task).groupBy(*task) for side in (copied, batched))
     return cells.cogroup(batches).applyInArrow(scan, FOUND_SCHEMA)
 
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 TEXT = "#text"
 ROOT = "#page"
@@ -19,7 +20,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 MUTE_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
-# The open elements that a start tag closes without saying so.
+# The open elements, besides a paragraph, that a start tag closes without saying so.
 CLOSES = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -64,28 +65,38 @@ def parse_page(html: str) -> Dom:
     return builder.dom
 
 
+class _Open(NamedTuple):
+    """An open element, with the tag of the innermost block at or around it and the node that its text goes under."""
+
+    tag: str
+    block: str
+    node: int
+    mute: bool = False
+    in_link: bool = False
+
+
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.dom = Dom()
-        # For each open element: its tag, the block node that it lies in, and whether it is mute and within a link.
-        self._open = [(ROOT, self.dom.add(-1, ROOT), False, False)]
+        self._open = [_Open(ROOT, ROOT, self.dom.add(-1, ROOT))]
         self._open_tags = Counter()
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCK_TAGS:
-            self._close_implied(tag)
-        _, node, mute, in_link = self._open[-1]
+        while tag in BLOCK_TAGS and self._open[-1].block in ("p", *CLOSES.get(tag, ())):
+            self.handle_endtag(self._open[-1].block)
+        _, block, node, mute, in_link = self._open[-1]
         if not mute and (tag in BLOCK_TAGS or tag in BREAK_TAGS):
             self.end_block()
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         given = dict(attrs)
         mute = mute or tag in MUTE_TAGS or "hidden" in given or bool(HIDING_STYLE.search(given.get("style") or ""))
-        if tag in BLOCK_TAGS and not mute:
-            node = self.dom.add(node, tag, " ".join(value or "" for key, value in attrs if key in NAMING_ATTRIBUTES))
-        self._open.append((tag, node, mute, in_link or tag == "a" and "href" in given))
+        if tag in BLOCK_TAGS:
+            name = " ".join(value or "" for key, value in attrs if key in NAMING_ATTRIBUTES)
+            block, node = tag, node if mute else self.dom.add(node, tag, name)
+        self._open.append(_Open(tag, block, node, mute, in_link or tag == "a" and "href" in given))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -94,27 +105,20 @@ class _Builder(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        _, _, mute, in_link = self._open[-1]
-        if not mute:
+        if not self._open[-1].mute:
             self._pieces.append(data)
-            self._link_chars += in_link * len(data)
+            self._link_chars += self._open[-1].in_link * len(data)
 
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.dom.add(self._open[-1][1], TEXT, text=text, link_chars=min(self._link_chars, len(text)))
+                self.dom.add(self._open[-1].node, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
             self._pieces, self._link_chars = [], 0
 
-    def _close_implied(self, tag: str) -> None:
-        while (block := self.dom.tags[self._open[-1][1]]) == "p" or block in CLOSES.get(tag, ()):
-            if self._open[-1][2]:
-                return
-            self.handle_endtag(block)
-
     def _pop(self) -> str:
-        tag, _, mute, _ = self._open[-1]
-        if tag in BLOCK_TAGS and not mute:
+        element = self._open[-1]
+        if element.tag in BLOCK_TAGS and not element.mute:
             self.end_block()
         self._open.pop()
-        self._open_tags[tag] -= 1
-        return tag
+        self._open_tags[element.tag] -= 1
+        return element.tag

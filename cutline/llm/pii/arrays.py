@@ -20,8 +20,11 @@ def combined_before(values: Column, combine: Callable[[Column, Column], Column])
     """
     zero = F.lit(0).cast("long")
 
+    def extended(done: Column, item: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), item))
+
     def scan(items: Column, first: Column) -> Column:
-        return F.aggregate(items, F.array(first), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.aggregate(items, F.array(first), extended)
 
     def in_blocks(items: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(items) + 1, F.lit(SCAN_BLOCK))

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cutline.llm.pii.arrays import combined_before, let
 
 CONTEXT_CHARS = 40
+# Forms of address in English, German, Spanish and French. They stand before a name and are no part of it.
+TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+NAME_PART = rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?<!{'|'.join(TITLES.split())})"
 
 # Possessive repeats and look-behinds do not change what these match. They keep the search linear, and off the stack,
 # on very long runs of digits or letters.
@@ -19,7 +22,7 @@ POSSIBLE_PATTERNS = {
     "number": r"[(0-9](?<![\w(.+-].)[0-9](?:[0-9]|\)? ?[.-]?(?=[0-9])(?<![0-9])){5,24}+(?!\w)",
     "iban": r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "secret": r"[\w-](?<![\w-].)[\w-]{19,}+",
-    "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++){1,3}+",
+    "name": rf"{NAME_PART}(?: {NAME_PART}){{1,3}}+",
     "address": r"[0-9](?<!\w.)[0-9]{0,4}+(?: \p{Lu}\p{Ll}++){2,4}+",
 }
 PATTERNS = CERTAIN_PATTERNS | POSSIBLE_PATTERNS

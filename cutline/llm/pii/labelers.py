@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cutline.llm.pii.candidates import passes_check
+from cutline.llm.pii.candidates import TITLES, passes_check
 
 Labeler = Callable[[Column], Column]
 
@@ -30,7 +30,6 @@ PHONE_CUES = "call cell fax handy mobile móvil phone portable tel telefon telé
 CARD_CUES = "amex card carte karte kreditkarte mastercard tarjeta visa"
 ACCOUNT_CUES = "account compte cuenta dni iban konto passport ssn"
 SECRET_CUES = "apikey bearer contraseña key passwd password passwort secret token"
-TITLES = "Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
 TECHNICAL_CUES = "build checksum commit doi hash invoice isbn md5 order release section serial sha1 sha256 sku version"
 
 
@@ -64,7 +63,7 @@ LABELERS: Mapping[str, Labeler] = {
         "card": r"^[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}$",
         "phone": r"^\+[0-9]{1,3}[ -]\(?[0-9]{1,4}\)?[ -]",
         "number": r"^(?:[0-9]{3}-[0-9]{2}-|\([0-9]{3}\) ?[0-9]{3}-|[0-9]{3}([.-])[0-9]{3}\1)[0-9]{4}$",
-        "secret": r"^(?=.*[0-9].*)(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]{32,64}$",
+        "secret": r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9]{32,64}$",
     }),
     "regex_lookalike": by_pattern("value", -1, {
         "ip": r"^[0-9](?:\.[0-9]){3}$",

@@ -42,12 +42,12 @@ def look_up(df: DataFrame, key: Column, table: DataFrame, name: str, max_bytes:
     The table is measured and broadcast if it fits. Otherwise it is copied, and each key's rows are dealt over the
     copies so that a hot key does not end up in one task.
     """
-    match, salt = unused_name(), unused_name()
+    match, salt, copy = unused_name(), unused_name(), unused_name()
     table = checkpointed(table)
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("key", "value"))))).first()[0] or 0
     entries = table.select(F.col("key").alias(match), F.col("value").alias(name))
     if size <= max_bytes:
         return df.join(F.broadcast(entries), key == F.col(match), "left").drop(match)
-    copies = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
-    dealt = F.pmod(F.xxhash64(F.to_json(F.struct(df["*"]))), F.lit(LOOKUP_COPIES))
-    return df.join(copies, (key == F.col(match)) & (dealt == F.col(salt)), "left").drop(match, salt)
+    copies = entries.withColumn(copy, F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_COPIES - 1))))
+    dealt = df.withColumn(salt, F.pmod(F.hash(F.to_json(F.struct("*"))), F.lit(LOOKUP_COPIES)))
+    return dealt.join(copies, (key == F.col(match)) & (F.col(salt) == F.col(copy)), "left").drop(match, salt, copy)
