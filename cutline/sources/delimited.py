@@ -1,57 +1,59 @@
 """Find, read and write delimited files."""
 
+import csv
 import logging
 import re
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cutline.functions.parsing import to_integer, to_integer_or_fail
 from cutline.operators.reshape import union_all
-from cutline.runtime import collect_summary
+from cutline.runtime import collect_summary, map_concurrently
 from cutline.sources.feeds import LINE_NUMBER, YEAR, Feed
+from cutline.sources.records import RecordShape, join_records, numbered_lines
 
 log = logging.getLogger(__name__)
 
 BROKEN_RECORD = "broken_record"
 SOURCE_FILE = "source_file"
-# A file up to this size is one task's work anyway.
-SPLIT_ABOVE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files under ``root`` that share a header: all of a feed's, or one year's of a yearly feed."""
+    """Files under ``root`` that share a header: those of a feed whose names give this ``year``, or none."""
 
     root: str
     feed: Feed
     year: int | None
     n_files: int
-    largest_bytes: int
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=self.feed.file_pattern(self.year))
+
+def feed_files(spark: SparkSession, root: str, feed: Feed, source: str = "binaryFile") -> DataFrame:
+    """Open the files that are named like the feed's, or lie in a folder that is, in ``root`` and its subfolders."""
+    files = spark.read.load(root, source, recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+    return files.where(F.col("_metadata.file_path").rlike(feed.path_pattern))
 
 
 def find_deliveries(spark: SparkSession, root: str, feed: Feed, years: Sequence[int] | None = None) -> list[Delivery]:
-    """Search ``root`` and its subfolders by file name. A missing year is skipped with a warning; none at all fails."""
-    listing = spark.read.format("binaryFile").load(root, recursiveFileLookup=True, pathGlobFilter=feed.file_pattern())
-    year_in_name = F.regexp_extract("path", rf"/(?:{'|'.join(feed.file_stems)})([0-9]{{4}})[^/]*\z", 1)
-    year = (year_in_name if feed.yearly else F.lit(None)).cast("int")
-    found = listing.groupBy(year.alias(YEAR)).agg(F.count("*"), F.max("length"))
+    """Search by file name. A missing year, or one that the feed cannot hold, draws a warning; no file at all fails."""
+    found = feed_files(spark, root, feed).groupBy(_year_in_name(feed)).count()
     deliveries = [Delivery(root, feed, *row) for row in collect_summary(found)]
     if feed.yearly and years:
         deliveries = [delivery for delivery in deliveries if delivery.year in years]
         for missing in sorted(set(years) - {delivery.year for delivery in deliveries}):
             log.warning("No %s file of %d under %s; the year is skipped.", feed.name, missing, root)
+    if feed.only_year:
+        others = {delivery.year for delivery in deliveries} - {None, feed.only_year}
+        deliveries = [delivery for delivery in deliveries if delivery.year not in others]
+        for other in sorted(others):
+            log.warning("The %s file of %d is skipped; only that of %d is used.", feed.name, other, feed.only_year)
     if not deliveries:
-        raise FileNotFoundError(
-            f"Input {feed.name} is missing: {root} holds neither {feed.name}.parquet nor {feed.file_pattern()}."
-        )
+        names = " or ".join(f"{stem}*.csv" for stem in feed.file_stems)
+        raise FileNotFoundError(f"Input {feed.name} is missing: {root} holds neither {feed.name}.parquet nor {names}.")
     return deliveries
 
 
@@ -60,11 +62,12 @@ def read_delimited(
 ) -> DataFrame:
     """A feed's declared columns from its delimited files. Columns are found by header, so their order is free.
 
-    Bytes that are invalid in the feed's encoding become U+FFFD. With ``tolerant``, a record with the wrong number
-    of fields is no error: its raw text is put in ``broken_record``, and every row names its ``source_file``.
+    Bytes that are invalid in the feed's encoding become U+FFFD. A record with the wrong number of fields or a quote
+    that never closes is an error. With ``tolerant`` its raw text is put in ``broken_record`` instead, and every row
+    names its ``source_file``.
     """
     deliveries = find_deliveries(spark, root, feed, years)
-    return union_all(_declared_columns(_read_text(spark, each, tolerant), each, tolerant) for each in deliveries)
+    return union_all(map_concurrently(spark, lambda delivery: _read_delivery(spark, delivery, tolerant), deliveries))
 
 
 def write_delimited(df: DataFrame, folder: str, separator: str = ",", encoding: str = "UTF-8") -> None:
@@ -86,49 +89,55 @@ def column_name(header: str) -> str:
     return "_".join(re.findall("[a-z0-9]+", plain.lower()))
 
 
-def _read_text(spark: SparkSession, delivery: Delivery, tolerant: bool) -> DataFrame:
-    reader = delivery.reader(spark).options(
-        sep=delivery.feed.separator,
-        encoding=delivery.feed.encoding,
-        header=True,
-        escape='"',
-        multiLine=not _should_split(spark, delivery),
-        mode="PERMISSIVE" if tolerant else "FAILFAST",
-        columnNameOfCorruptRecord=BROKEN_RECORD,
-    )
-    headers = reader.csv(delivery.root).columns + ([BROKEN_RECORD] if tolerant else [])
-    schema = StructType([StructField(header, StringType()) for header in headers])
-    # Without enforceSchema, Spark compares each file's header with the schema and fails on a difference.
-    return reader.csv(delivery.root, schema=schema, enforceSchema=delivery.n_files == 1)
-
-
-def _should_split(spark: SparkSession, delivery: Delivery) -> bool:
-    """Large files are shared out among tasks at line ends, unless a line ends inside a quoted value."""
-    if delivery.largest_bytes <= SPLIT_ABOVE_BYTES:
-        return False
-    quoting = delivery.reader(spark).text(delivery.root).where(F.col("value").contains('"'))
-    return quoting.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _year_in_name(feed: Feed) -> Column:
+    year = F.regexp_extract("_metadata.file_path", feed.path_pattern, 1)
+    return (year if feed.yearly or feed.only_year else F.lit(None)).try_cast("int")
 
 
-def _declared_columns(text: DataFrame, delivery: Delivery, tolerant: bool) -> DataFrame:
+def _read_delivery(spark: SparkSession, delivery: Delivery, tolerant: bool) -> DataFrame:
+    feed = delivery.feed
+    raw = feed_files(spark, delivery.root, feed, "text").where(_year_in_name(feed).eqNullSafe(delivery.year))
+    lines = numbered_lines(raw, feed.encoding)
+    names = _column_names(lines, delivery)
+    declared = _declared_columns(names, delivery)
+
+    shape = RecordShape(feed.separator, len(names))
+    records, intact = join_records(lines.where("line > 0"), shape), F.col("text").rlike(shape.whole)
+    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
+    fields = F.from_csv("text", schema, {"sep": feed.separator, "escape": '"'})
+    if not tolerant:
+        complaint = F.format_string("MALFORMED_RECORD on line %d of %s: %s", F.col("line") + 1, "file", "text")
+        fields = F.when(intact, fields).otherwise(F.raise_error(complaint))
+    named = {name: F.col("fields")[f"field_{place}"] for place, name in enumerate(names) if name in feed.columns}
+    origin = [F.when(~intact, F.col("text")).alias(BROKEN_RECORD), F.col("file").alias(SOURCE_FILE)]
+    # Behind a generator the record is checked and parsed exactly once, whichever fields are used or filtered on.
+    parsed = records.select(F.col("line").alias("_line"), *origin, F.explode(F.array(fields)).alias("fields"))
+    return parsed.withColumns(named).select(*declared, *([BROKEN_RECORD, SOURCE_FILE] if tolerant else []))
+
+
+def _column_names(lines: DataFrame, delivery: Delivery) -> tuple[str, ...]:
     feed = delivery.feed
-    if tolerant:
-        text = text.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-    names = [feed.headers.get(name, name) for name in map(column_name, text.columns)]
+    first_lines = [row.text for row in collect_summary(lines.where("line = 0").select("text").distinct())]
+    headers = {tuple(map(column_name, cells)) for cells in csv.reader(first_lines, delimiter=feed.separator)}
+    if len(headers) != 1:
+        raise ValueError(f"The {feed.name} files under {delivery.root} must share one header, not {len(headers)}.")
+    names = tuple(feed.headers.get(name, name) for name in headers.pop())
     if repeated := [name for name in feed.columns if names.count(name) > 1]:
         raise ValueError(f"Several headers of {feed.name} stand for the same column: {repeated}.")
+    return names
+
 
+def _declared_columns(names: Sequence[str], delivery: Delivery) -> list[Column]:
+    feed = delivery.feed
     values = {name: F.lit(None) for name in feed.optional}
     if delivery.n_files == 1:
-        values[LINE_NUMBER] = F.monotonically_increasing_id() + 1
+        values[LINE_NUMBER] = F.col("_line")
     values |= {name: _parsed(name, feed) for name in names if name in feed.columns}
     if feed.yearly:
         values[YEAR] = F.lit(delivery.year)
     if absent := [name for name in feed.columns if name not in values]:
         raise ValueError(f"The {feed.name} files under {delivery.root} lack the columns {absent}.")
-
-    declared = [values[name].cast(data_type).alias(name) for name, data_type in feed.columns.items()]
-    return text.toDF(*names).select(*declared, *([BROKEN_RECORD, SOURCE_FILE] if tolerant else []))
+    return [values[name].cast(data_type).alias(name) for name, data_type in feed.columns.items()]
 
 
 def _parsed(name: str, feed: Feed) -> Column:

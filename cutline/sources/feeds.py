@@ -7,6 +7,7 @@ from cutline.domain import (
     AGE_BRACKETS,
     GRADES,
     ORIGIN,
+    PREVIOUS_YEAR,
     SEMESTER_VACANCIES,
     SITTING_SCORES,
     SPECIAL_VACANCIES,
@@ -27,6 +28,7 @@ class Feed:
         columns: Column names with their Spark types.
         published_as: How the publisher's file names start. Files that start with ``name`` are accepted too.
         yearly: The files hold no year column; the year follows the start of the file name.
+        only_year: The table is of this one year, so a file whose name gives another does not belong to it.
         headers: Column names for published headers that differ from them by more than spelling.
         optional: Columns that a file may lack.
         strict: Integer columns in which junk stops the load instead of becoming null.
@@ -38,6 +40,7 @@ class Feed:
     encoding: str = "UTF-8"
     published_as: tuple[str, ...] = ()
     yearly: bool = False
+    only_year: int | None = None
     headers: Mapping[str, str] = field(default_factory=dict)
     optional: tuple[str, ...] = ()
     strict: tuple[str, ...] = ()
@@ -50,10 +53,12 @@ class Feed:
     def file_stems(self) -> tuple[str, ...]:
         return (f"{self.name}_" if self.yearly else self.name, *self.published_as)
 
-    def file_pattern(self, year: int | None = None) -> str:
-        """A glob for the names of the feed's delimited files, or of one year's."""
-        digits = str(year or "[0-9]" * 4) if self.yearly else ""
-        return f"{{{','.join(self.file_stems)}}}{digits}*.csv"
+    @property
+    def path_pattern(self) -> str:
+        """A pattern for the paths of the feed's delimited files or their parts, which captures a year in the name."""
+        stems = "|".join(stem.replace("*", "[^/]*") for stem in self.file_stems)
+        year = "([0-9]{4})" if self.yearly else "(?:_?(20[0-9]{2})(?![0-9]))?"
+        return rf"/(?:{stems}){year}[^/]*\.csv(?:/[^/]+\.csv)?$"
 
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:
@@ -108,6 +113,7 @@ HISTORY = Feed(
         **_PREFERENCE,
     },
     separator=",",
+    published_as=("dataAdmision",),
     optional=tuple(f"ptje_pref{slot:02d}" for slot in range(1, HISTORY_SLOTS + 1)),
 )
 
@@ -115,6 +121,7 @@ ENROLMENTS = Feed(
     "enrolments",
     {"id_aux": "string", "codigo": "bigint", "preferencia": "int", "ptje_pond": "string", "via": "int"},
     published_as=("ArchivoMatr_Adm",),
+    only_year=PREVIOUS_YEAR,
     strict=("codigo", "preferencia"),
 )
 
@@ -147,6 +154,7 @@ INSTITUTION_ENROLMENT = Feed(
     "institution_enrolment",
     _typed("string", "ano", "codigo_carrera", *INSTITUTION_DESCRIPTIONS, *INSTITUTION_FIGURES, "pct_cobertura_tes"),
     separator=",",
+    published_as=("dataMatricula",),
     headers={
         "clasificacion_institucion_nivel_1": "clasificacion_institucion",
         "region": "nombre_region",
@@ -225,3 +233,7 @@ CODEBOOK = Feed("codebook_lines", {LINE_NUMBER: "bigint", **_typed("string", *CO
 COMMUNE_SHAPES = Feed("commune_shapes", {LINE_NUMBER: "bigint", "codregion": "int", "feature": "string"})
 
 AREA_RULES = Feed("area_rules", {"palabra": "string", "prioridad": "int", "area": "string"})
+
+RECORD_FEEDS = (PREFERENCES, PROFILES, HISTORY, ENROLMENTS, INSTITUTION_ENROLMENT, GRADUATES, REQUESTS)
+LOOKUP_FEEDS = (OFFER, TERRITORY_CODES, CODEBOOK, COMMUNE_SHAPES, AREA_RULES)
+FEEDS = {feed.name: feed for feed in (*RECORD_FEEDS, *LOOKUP_FEEDS)}

@@ -1,6 +1,7 @@
 """Folder listings and small text files on whatever file system Spark is configured for."""
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,15 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
+    def stamps(self, path: str, skip_folders: tuple[str, ...] = ()) -> Iterator[tuple[str, int, int]]:
+        """The path, size and time of change of a file, or of all in a folder but its subfolders with those endings."""
+        for entry in self._system.listStatus(self._path(path)) if self.exists(path) else ():
+            found = entry.getPath().toString()
+            if entry.isFile():
+                yield found, entry.getLen(), entry.getModificationTime()
+            elif not found.endswith(skip_folders):
+                yield from self.stamps(found, skip_folders)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -48,3 +58,6 @@ class Files:
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}.")
+
+    def remove(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)

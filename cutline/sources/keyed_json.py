@@ -9,37 +9,33 @@ from pyspark.sql import functions as F
 from cutline.sources.files import Files
 
 ENTRIES_PER_DOCUMENT = 200_000
+MANIFEST = "_manifest.json"
 
 
 def write_keyed_json(
-    entries: DataFrame, keys: Sequence[str], folder: str, entries_per_document: int = ENTRIES_PER_DOCUMENT
+    entries: DataFrame,
+    keys: Sequence[str],
+    folder: str,
+    entries_per_document: int = ENTRIES_PER_DOCUMENT,
+    kept_whole: Sequence[str] | None = None,
 ) -> None:
     """Write the column ``value`` nested under ``keys``. An entry whose last keys are null sits that much higher.
 
-    A lookup of ordinary size gives one document. A larger one is shared out among several of the same shape,
-    so that no task has to hold all of it. ``entries`` is read twice and should be cheap to compute.
+    A lookup of any size is a manifest and the parts that it lists, so that no task has to hold all of it. What lies
+    under the same leading keys ``kept_whole``, by default a single entry, is in one part. ``entries`` is read twice
+    and should be cheap to compute.
     """
-    files = Files(entries.sparkSession, folder)
-    n_documents = math.ceil(entries.count() / entries_per_document)
-    if not n_documents:
-        files.write_text(f"{folder}/part-00000.json", "{}")
-        return
-
-    level = entries.select(
-        F.pmod(F.xxhash64(*keys), F.lit(n_documents)).cast("int").alias("document"),
-        *[F.col(key).cast("string") for key in keys],
-        _as_json("value").alias("value"),
-    ).repartitionById(n_documents, "document")
-    for depth, key in reversed(list(enumerate(keys))):
-        members = F.sort_array(F.collect_list(F.concat_ws(":", _as_json(key), "value")))
-        nested = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-        ends_here = F.max(F.when(F.isnull(key), F.col("value")))
-        level = level.groupBy("document", *keys[:depth]).agg(F.coalesce(ends_here, nested).alias("value"))
-    level.select("value").write.text(folder)
-
-    parts = [name for name in files.names_in(folder) if name.startswith("part-")]
-    for number, name in enumerate(parts):
-        files.rename(f"{folder}/{name}", f"{folder}/part-{number:05d}.json")
+    files, kept_whole, n_entries = Files(entries.sparkSession, folder), list(kept_whole or keys), entries.count()
+    if n_entries:
+        _documents(entries, keys, kept_whole, math.ceil(n_entries / entries_per_document)).write.text(folder)
+    else:
+        files.write_text(f"{folder}/part-empty", "{}")
+    written = [name for name in files.names_in(folder) if name.startswith("part-")]
+    parts = [f"part-{number:05d}.json" for number in range(len(written))]
+    for name, part in zip(written, parts):
+        files.rename(f"{folder}/{name}", f"{folder}/{part}")
+    manifest = {"keys": list(keys), "kept_whole": kept_whole, "n_entries": n_entries, "parts": parts}
+    files.write_json(f"{folder}/{MANIFEST}", manifest)
 
 
 def read_keyed_json(spark: SparkSession, path: str, keys: Sequence[str], value_type: str) -> DataFrame:
@@ -52,6 +48,20 @@ def read_keyed_json(spark: SparkSession, path: str, keys: Sequence[str], value_t
     return level
 
 
+def _documents(entries: DataFrame, keys: Sequence[str], kept_whole: Sequence[str], n_documents: int) -> DataFrame:
+    level = entries.select(
+        F.pmod(F.xxhash64(*kept_whole), F.lit(n_documents)).cast("int").alias("document"),
+        *[F.col(key).cast("string") for key in keys],
+        _as_json("value").alias("value"),
+    ).repartitionById(n_documents, "document")
+    for depth, key in reversed(list(enumerate(keys))):
+        members = F.sort_array(F.collect_list(F.concat_ws(":", _as_json(key), "value")))
+        nested = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+        ends_here = F.max(F.when(F.isnull(key), F.col("value")))
+        level = level.groupBy("document", *keys[:depth]).agg(F.coalesce(ends_here, nested).alias("value"))
+    return level.select("value")
+
+
 def _as_json(name: str) -> Column:
     """The JSON text of any value. ``to_json`` takes only containers, so it is wrapped in a list and unwrapped."""
     wrapped = F.to_json(F.array(name), {"ignoreNullFields": "false"})

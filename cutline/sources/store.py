@@ -1,11 +1,15 @@
-"""The output folder, in which nothing is ever overwritten or removed.
+"""The output folder, in which nothing is ever overwritten.
 
 Each write goes to a new ``<name>/version=<n>`` folder that is marked when it is complete, and readers take the
 newest marked one. A job that stops half way therefore leaves the previous result in force and can simply be rerun.
+The mark records what the version was made from, so that a result can be recognised as outdated.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,28 +23,60 @@ TABLE_LAYOUT = "_layout.json"
 METADATA_FILE = "metadata.json"
 
 
+@dataclass
+class Lineage:
+    """What a job has read: each stored result with its version, 0 if it had none, and each feed with its stamp."""
+
+    stored: set[tuple[str, int]] = field(default_factory=set)
+    feeds: set[tuple[str, str]] = field(default_factory=set)
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self.read_so_far = Lineage()
+        self._own_versions = defaultdict(list)
 
     def has(self, name: str) -> bool:
-        return self._newest(name) is not None
+        return self.version(name) > 0
+
+    def version(self, name: str) -> int:
+        """The number of the newest complete version, or 0."""
+        numbers = reversed(self._versions(name))
+        return next((number for number in numbers if self.files.exists(f"{self._folder(name, number)}/{FINISHED}")), 0)
+
+    def lineage(self, name: str) -> Lineage:
+        """All that the newest version was made from, directly or not."""
+        recorded = json.loads(self.read_document(name, FINISHED) or "{}")
+        return Lineage(**{kind: set(map(tuple, entries)) for kind, entries in recorded.items()})
+
+    def replaced_inputs(self, name: str) -> list[str]:
+        """The stored results that have a newer version than the one that ``name`` was made from."""
+        return sorted(source for source, version in self.lineage(name).stored if self.version(source) != version)
 
     def path(self, name: str) -> str:
         """The folder of the newest complete version."""
-        folder = self._newest(name)
-        if folder is None:
+        number = self.version(name)
+        if not number:
             raise FileNotFoundError(f"Nothing is stored as {name} under {self.root}; run the job that builds it.")
-        return folder
+        return self._folder(name, number)
 
     @contextmanager
     def new_version(self, name: str) -> Iterator[str]:
         """Yield an unused folder, which becomes the current version if the block ends without an error."""
-        folder = f"{self.root}/{name}/{VERSION}{max(self._versions(name), default=0) + 1}"
+        folder = self._folder(name, max(self._versions(name), default=0) + 1)
         yield folder
-        self.files.write_text(f"{folder}/{FINISHED}", "")
+        stored = [entry for entry in sorted(self.read_so_far.stored) if entry[0] != name]
+        self.files.write_json(f"{folder}/{FINISHED}.draft", {"stored": stored, "feeds": sorted(self.read_so_far.feeds)})
+        self.files.rename(f"{folder}/{FINISHED}.draft", f"{folder}/{FINISHED}")
+        self._own_versions[name].append(folder)
+
+    def retire_own_versions(self, name: str, keep: int) -> None:
+        """Remove all but the newest ``keep`` of the versions that this very object wrote."""
+        while len(self._own_versions[name]) > keep:
+            self.files.remove(self._own_versions[name].pop(0))
 
     def write_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``df`` as Parquet in place of any earlier table, and return the stored rows."""
@@ -48,7 +84,10 @@ class Store:
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
         """Store the partitions that ``df`` has rows for. The table's others stay in force without being rewritten."""
-        return self._write_table(name, df, partition_by, self._layout(name)["partitions"] if self.has(name) else {})
+        if not self.has(name):
+            return self.write_table(name, df, partition_by)
+        self.read_so_far.feeds |= self.lineage(name).feeds
+        return self._write_table(name, df, partition_by, self._layout(name)["partitions"])
 
     def read_table(self, name: str) -> DataFrame:
         layout = self._layout(name)
@@ -82,6 +121,5 @@ class Store:
         entries = self.files.names_in(f"{self.root}/{name}")
         return sorted(int(entry.removeprefix(VERSION)) for entry in entries if entry.startswith(VERSION))
 
-    def _newest(self, name: str) -> str | None:
-        folders = (f"{self.root}/{name}/{VERSION}{number}" for number in reversed(self._versions(name)))
-        return next((folder for folder in folders if self.files.exists(f"{folder}/{FINISHED}")), None)
+    def _folder(self, name: str, number: int) -> str:
+        return f"{self.root}/{name}/{VERSION}{number}"

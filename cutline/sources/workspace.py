@@ -1,19 +1,19 @@
 """What a job sees of the outside: the raw feeds in one folder and the stored results in another."""
 
+import hashlib
 import json
 import logging
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import ColumnOrName, as_column, finite
 from cutline.runtime import collect_summary, scratch_folder
-from cutline.session import tune
-from cutline.sources.delimited import read_delimited, write_delimited
-from cutline.sources.feeds import COMMUNE_SHAPES, YEAR, Feed
+from cutline.sources.delimited import find_deliveries, read_delimited, write_delimited
+from cutline.sources.feeds import COMMUNE_SHAPES, FEEDS, YEAR, Feed
 from cutline.sources.files import Files
 from cutline.sources.geojson import read_feature_collections
 from cutline.sources.keyed_json import read_keyed_json, write_keyed_json
@@ -35,37 +35,66 @@ class Artefact:
 
 
 class Workspace:
-    """Without an ``output_dir``, results go to a new folder under ``spark.checkpoint.dir``."""
+    """One job's view. It notes what the job reads, and the store records that with whatever the job writes.
 
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark = tune(spark)
+    Without an ``output_dir``, results go to a new folder under ``spark.checkpoint.dir``. An ``encoding`` overrides
+    those that the feeds declare for their delimited files.
+    """
+
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None, encoding: str | None = None):
+        self.spark = spark
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or scratch_folder(spark))
+        self.store = Store(spark, self.output_dir)
+        self._inputs = Files(spark, self.input_dir)
+        self._encoding = encoding
 
-    @cached_property
-    def store(self) -> Store:
-        return Store(self.spark, self.output_dir)
+    def for_another_job(self) -> "Workspace":
+        return Workspace(self.spark, self.input_dir, self.output_dir, self._encoding)
 
-    @cached_property
-    def _inputs(self) -> Files:
-        return Files(self.spark, self.input_dir)
+    def require(self, feed: Feed, years: Sequence[int] | None = None) -> None:
+        """Fail, without reading anything, if a feed is not in the input folder."""
+        if not self._is_table(feed) and feed is not COMMUNE_SHAPES:
+            find_deliveries(self.spark, self.input_dir, feed, years)
 
     def feed(self, feed: Feed, years: Sequence[int] | None = None) -> DataFrame:
         """A raw feed under its declared schema, from Parquet if there is such a table and else from its files."""
-        table = f"{self.input_dir}/{feed.name}.parquet"
-        if self._inputs.exists(table):
-            rows = self.spark.read.schema(feed.schema).parquet(table)
-        elif not self._inputs.exists(self.input_dir):
-            raise FileNotFoundError(f"Input {feed.name} is missing: there is no folder {self.input_dir}.")
+        if self._is_table(feed):
+            rows = self.spark.read.schema(feed.schema).parquet(self._table(feed))
         elif feed is COMMUNE_SHAPES:
             rows = read_feature_collections(self.spark, self.input_dir)
         else:
-            rows = read_delimited(self.spark, self.input_dir, feed, years)
+            as_delivered = replace(feed, encoding=self._encoding or feed.encoding)
+            rows = read_delimited(self.spark, self.input_dir, as_delivered, years)
+        self.store.read_so_far.feeds.add((feed.name, self._stamp(feed)))
         return without_nan(rows.where(F.col(YEAR).isin(*years)) if years else rows, feed)
 
+    def use_stored(self, name: str) -> bool:
+        """Whether to read the stored ``name``: it is there, and nothing stored that it was made from is newer.
+
+        A new delivery counts once a job has loaded it. Until then it draws a warning and changes nothing.
+        """
+        store = self.store
+        store.read_so_far.stored.add((name, store.version(name)))
+        if not store.has(name):
+            return False
+        if replaced := store.replaced_inputs(name):
+            log.warning("The stored %s is older than %s and is passed over.", name, ", ".join(replaced))
+            return False
+        if changed := self._changed_feeds(name):
+            log.warning("The stored %s was not made from the present %s; build it again.", name, ", ".join(changed))
+        lineage = store.lineage(name)
+        store.read_so_far.stored |= lineage.stored
+        store.read_so_far.feeds |= lineage.feeds
+        return True
+
+    def is_up_to_date(self, name: str) -> bool:
+        """Whether ``name`` is stored, and building it again from the present inputs would change nothing."""
+        return self.store.has(name) and not self.store.replaced_inputs(name) and not self._changed_feeds(name)
+
     def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        """The table that an earlier job stored under ``name``, or else the plan that derives it."""
-        return self.store.read_table(name) if self.store.has(name) else derive()
+        """The table that an earlier job stored under ``name`` if it still holds, or else the plan that derives it."""
+        return self.store.read_table(name) if self.use_stored(name) else derive()
 
     def write_artefact(self, artefact: Artefact, df: DataFrame, value: ColumnOrName) -> None:
         with self.store.new_version(artefact.name) as folder:
@@ -94,6 +123,27 @@ class Workspace:
     def read_report(self, name: str) -> list[dict]:
         return json.loads(self.store.read_document(f"reports/{name}", REPORT_FILE))
 
+    def _table(self, feed: Feed) -> str:
+        return f"{self.input_dir}/{feed.name}.parquet"
+
+    def _is_table(self, feed: Feed) -> bool:
+        if not self._inputs.exists(self.input_dir):
+            raise FileNotFoundError(f"Input {feed.name} is missing: there is no folder {self.input_dir}.")
+        return self._inputs.exists(self._table(feed))
+
+    def _stamp(self, feed: Feed) -> str:
+        """A digest of the names, sizes and times of a feed's files; empty if it has none."""
+        pattern = r"\.geojson$" if feed is COMMUNE_SHAPES else feed.path_pattern
+        loose = (file for file in self._inputs.stamps(self.input_dir, (".parquet",)) if re.search(pattern, file[0]))
+        files = sorted(self._inputs.stamps(self._table(feed))) or sorted(loose)
+        return hashlib.sha256(repr(files).encode()).hexdigest() if files else ""
+
+    def _changed_feeds(self, name: str) -> list[str]:
+        """The feeds of ``name`` of which the input folder holds another delivery than those it was made from."""
+        recorded = self.store.lineage(name).feeds
+        present = {(feed, self._stamp(FEEDS[feed])) for feed, _ in recorded}
+        return sorted(feed for feed, stamp in present - recorded if stamp)
+
 
 def without_nan(rows: DataFrame, feed: Feed) -> DataFrame:
     """In the feeds NaN and infinity mean "no value"; from here on only null does."""

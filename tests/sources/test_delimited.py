@@ -4,9 +4,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 
-from cutline.sources import delimited
 from cutline.sources.delimited import BROKEN_RECORD, column_name, read_delimited, write_delimited
 from cutline.sources.feeds import LATIN_1, Feed
 from tests.support import assert_same_rows
@@ -21,6 +20,10 @@ def write(path: Path, text: str, encoding: str = "utf-8") -> None:
     path.write_bytes(text.encode(encoding))
 
 
+def quoted(value: str) -> str:
+    return '"' + value.replace('"', '""') + '"'
+
+
 def test_yearly_files_are_found_in_nested_folders_and_may_differ_in_layout(spark, tmp_path, caplog):
     write(tmp_path / "2099" / "a" / "notes_2024.csv", "CODE;NOTE;EXTRA\n1;año;x\nNA;;y\n", LATIN_1)
     write(tmp_path / "b" / "notes_2026_part1.csv", " Code \n2\n")
@@ -50,20 +53,29 @@ def test_written_files_read_back_unchanged(spark, table, tmp_path):
     assert_same_rows(read_delimited(spark, str(tmp_path), exported), AWKWARD_NOTES)
 
 
-@pytest.mark.parametrize(("note", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, monkeypatch, note, is_split):
-    monkeypatch.setattr(delimited, "SPLIT_ABOVE_BYTES", 100)
+def test_a_file_is_shared_among_tasks_even_where_values_span_lines(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
-    write(tmp_path / "notes.csv", "code;note\n" + "".join(f'{code};"{note}"\n' for code in range(50)))
+    notes = list(enumerate(["two\nlines", "a\n7;like a record\n\nb", "plain", ";\n", ";\n", 'say "x"\r\ny'] * 8))
+    write(tmp_path / "notes.csv", "code;note\n" + "".join(f"{code};{quoted(note)}\n" for code, note in notes))
     rows = read_delimited(session, str(tmp_path), NOTES)
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
-    assert_same_rows(rows, [(code, note) for code in range(50)])
+    assert rows.where("note = 'plain'").selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_same_rows(rows, notes)
+
+
+@pytest.mark.parametrize("damaged", ['p10;1;"H1', 'p10;1";"H1'])
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, damaged):
+    lines = [damaged if number == 10 else f"p{number};1;H1" for number in range(999)] + ['p999;1;"H\n1"']
+    write(tmp_path / "people.csv", "\n".join(["id;school;branch", *lines]))
+    people = Feed("people", dict.fromkeys(["id", "school", "branch"], "string"))
+    records = read_delimited(spark, str(tmp_path), people, tolerant=True).collect()
+    assert len(records) == 1000
+    assert [row[BROKEN_RECORD] for row in records if row[BROKEN_RECORD]] == [damaged]
 
 
 def test_a_broken_record_stops_the_read_unless_it_is_tolerant(spark, tmp_path):
     (tmp_path / "notes.csv").write_bytes(b"code;note\n1;caf\xff\n2;too;many\n3\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(SparkRuntimeException, match="MALFORMED_RECORD"):
         read_delimited(spark, str(tmp_path), NOTES).collect()
     repaired, *broken = read_delimited(spark, str(tmp_path), NOTES, tolerant=True).collect()
     assert (repaired.note, repaired[BROKEN_RECORD]) == ("caf\N{REPLACEMENT CHARACTER}", None)

@@ -1,8 +1,9 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from cutline.sources.keyed_json import read_keyed_json, write_keyed_json
+from cutline.sources.keyed_json import MANIFEST, read_keyed_json, write_keyed_json
 from tests.support import assert_same_rows
 
 KEYS = ["level", "code"]
@@ -12,7 +13,7 @@ SCHEMA = "level string, code string, value double"
 def test_keys_and_numbers_survive_a_round_trip(spark, table, tmp_path):
     entries = [("a", "05", 0.1 + 0.2), ("a", " 5", None), ("b", 'say "ñ"\n', 1e-300), ("b", "", -0.5)]
     write_keyed_json(table(entries, SCHEMA), KEYS, str(tmp_path / "out"))
-    (document,) = (tmp_path / "out").glob("*.json")
+    (document,) = (tmp_path / "out").glob("part-*.json")
     nested = json.loads(document.read_text())
     assert nested == {"a": {"05": 0.1 + 0.2, " 5": None}, "b": {'say "ñ"\n': 1e-300, "": -0.5}}
     assert set(read_keyed_json(spark, str(document), KEYS, "double").collect()) == set(entries)
@@ -21,10 +22,20 @@ def test_keys_and_numbers_survive_a_round_trip(spark, table, tmp_path):
 def test_a_large_lookup_is_shared_out_among_documents(spark, tmp_path):
     entries = spark.range(90).select(F.lit("hot"), F.col("id").cast("string"), F.col("id") / 7).toDF(*KEYS, "value")
     write_keyed_json(entries, KEYS, str(tmp_path / "out"), entries_per_document=30)
-    assert len(list((tmp_path / "out").glob("*.json"))) == 3
+    assert len(list((tmp_path / "out").glob("part-*.json"))) == 3
     assert_same_rows(read_keyed_json(spark, str(tmp_path / "out"), KEYS, "double"), entries)
 
 
+@pytest.mark.parametrize("entries_per_document", [20, 1000])
+def test_a_manifest_lists_parts_that_keep_each_group_whole(spark, tmp_path, entries_per_document):
+    entries = spark.range(90).selectExpr("string(id % 9)", "string(id)", "id / 7").toDF(*KEYS, "value")
+    folder = tmp_path / "out"
+    write_keyed_json(entries, KEYS, str(folder), entries_per_document, kept_whole=["level"])
+    manifest = json.loads((folder / MANIFEST).read_text())
+    groups = [group for part in manifest["parts"] for group in json.loads((folder / part).read_text()).values()]
+    assert (manifest["n_entries"], [len(group) for group in groups]) == (90, [10] * 9)
+
+
 def test_an_entry_without_its_last_key_sits_one_level_higher(table, tmp_path):
     write_keyed_json(table([("flat", None, 1.0), ("deep", "x", 2.0)], SCHEMA), KEYS, str(tmp_path / "out"))
     assert json.loads((tmp_path / "out" / "part-00000.json").read_text()) == {"flat": 1, "deep": {"x": 2}}

@@ -53,3 +53,11 @@ def test_reading_what_was_never_stored_says_so(store):
     assert not store.has("people")
     with pytest.raises(FileNotFoundError, match="Nothing is stored as people"):
         store.read_table("people")
+
+
+def test_a_store_retires_only_versions_that_it_wrote_itself(spark, store, tmp_path):
+    Store(spark, str(tmp_path)).write_document("page", "page.md", "of an earlier run")
+    for number in range(4):
+        store.write_document("page", "page.md", str(number))
+        store.retire_own_versions("page", keep=2)
+    assert sorted(folder.name for folder in (tmp_path / "page").iterdir()) == ["version=1", "version=4", "version=5"]
