@@ -1,4 +1,4 @@
-"""Closed-form statistics over columns that an aggregation has already produced."""
+"""Aggregates over rows that stand for several, and closed-form statistics over what an aggregation has produced."""
 
 from collections.abc import Mapping
 from itertools import accumulate
@@ -13,6 +13,17 @@ Z_95 = 1.959963984540054
 Z_95_QUOTED = 1.96
 
 
+def tally(weight: str | None, condition: Column | None = None) -> Column:
+    """Aggregate: how many rows there are, or meet a condition, if each stands for ``weight`` of them."""
+    counted = F.lit(True) if condition is None else condition
+    return or_zero(F.sum(F.when(counted, F.col(weight)))) if weight else F.count_if(counted)
+
+
+def weighted_mean(value: ColumnOrName, weight: str) -> Column:
+    """Aggregate: the mean of the values that are not null, if each stands for ``weight`` rows."""
+    return F.try_divide(F.sum(as_column(value) * F.col(weight)), tally(weight, F.isnotnull(value)))
+
+
 def mean_interval(
     mean: ColumnOrName, deviation: ColumnOrName, n: ColumnOrName, z: float = Z_95_QUOTED
 ) -> tuple[Column, Column]:

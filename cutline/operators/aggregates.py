@@ -1,18 +1,22 @@
-"""Grouped summaries. All combine partial results before the shuffle, so a hot group costs no more than another."""
+"""Grouped summaries. All combine partial results before the shuffle, so a hot group costs no more than another.
+
+Where a function takes a ``weight``, that names a column which says how many rows each row stands for.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import ColumnOrName, clip, or_zero, percent
+from cutline.functions.statistics import tally
 from cutline.operators.reshape import union_all
 from cutline.runtime import local_table
 
 
-def group_rate(df: DataFrame, keys: Sequence[ColumnOrName], outcome: str) -> DataFrame:
+def group_rate(df: DataFrame, keys: Sequence[ColumnOrName], outcome: str, weight: str | None = None) -> DataFrame:
     """Per group: its rows ``n``, those with outcome 1 as ``n_selected``, and their share as ``rate``."""
-    counts = df.groupBy(*keys).agg(F.count("*").alias("n"), F.count_if(F.col(outcome) == 1).alias("n_selected"))
+    counts = df.groupBy(*keys).agg(tally(weight).alias("n"), tally(weight, F.col(outcome) == 1).alias("n_selected"))
     return counts.withColumn("rate", F.try_divide("n_selected", "n"))
 
 
@@ -22,9 +26,9 @@ def count_rows(df: DataFrame, *keys: str, **conditions: Column) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n_rows"), *counts)
 
 
-def stage_funnel(df: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
+def stage_funnel(df: DataFrame, stages: Mapping[str, Column], weight: str | None = None) -> DataFrame:
     """One row per stage with the rows that meet its condition, and their percentage of the first stage's."""
-    counts = df.agg(F.array(*map(F.count_if, stages.values())).alias("counts"))
+    counts = df.agg(F.array(*[tally(weight, reached) for reached in stages.values()]).alias("counts"))
     return counts.select("counts", F.posexplode("counts").alias("index", "n")).select(
         (F.col("index") + 1).alias("position"),
         F.get(F.lit(list(stages)), "index").alias("stage"),
@@ -46,36 +50,42 @@ def memberships(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     return aligned.groupBy(*keys).agg(*[F.bool_or(name).alias(name) for name in flags])
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]], weight: str | None = None) -> DataFrame:
     """Pearson's ``r`` for each pair of columns over the ``n`` rows that have both; null if either is constant.
 
-    Rows are summed once per pattern of missing values, and each pair then adds up the patterns that have both.
+    Only centred moments are summed, so values far from zero lose no precision. Spark's take no weights, so they are
+    computed among rows of equal weight and then pooled.
     """
-    n = F.sum("n")
+    both = F.array(*[F.array(F.col(a).cast("double"), F.col(b).cast("double")) for a, b in pairs])
+    a, b = F.col("both")[0], F.col("both")[1]
+    parts = (
+        df.select((F.col(weight) if weight else F.lit(1)).alias("weight"), F.posexplode(both).alias("pair", "both"))
+        .where(a.isNotNull() & b.isNotNull())
+        .groupBy("pair", "weight")
+        .agg(
+            (F.count("*") * F.col("weight")).alias("n"),
+            F.covar_pop(a, b).alias("covariance"),
+            *[_moments(values).alias(name) for name, values in (("a", a), ("b", b))],
+        )
+    )
 
-    def centred(products: str, left: str, right: str) -> Column:
-        return F.sum(products) - F.sum(f"{left}.sum") * F.sum(f"{right}.sum") / n
+    def off_centre(side: str) -> Column:
+        pair = Window.partitionBy("pair")
+        return F.col(f"{side}.mean") - F.sum(F.col(f"{side}.mean") * F.col("n")).over(pair) / F.sum("n").over(pair)
+
+    def pooled(within: str, left: str, right: str) -> Column:
+        return F.sum(F.col("n") * (F.col(within) + F.col(f"{left}_off") * F.col(f"{right}_off")))
 
     varying = (F.min("a.min") < F.max("a.max")) & (F.min("b.min") < F.max("b.max"))
-    spreads = centred("a.squares", "a", "a") * centred("b.squares", "b", "b")
-    r = F.when(varying & (spreads > 0), clip(centred("products", "a", "b") / F.sqrt(spreads), -1.0, 1.0))
-    measured = _sums_by_pattern(df, pairs).groupBy("pair").agg(n.alias("n"), r.alias("r"))
+    spreads = F.sqrt(pooled("a.variance", "a", "a")) * F.sqrt(pooled("b.variance", "b", "b"))
+    r = F.when(varying, clip(F.try_divide(pooled("covariance", "a", "b"), spreads), -1.0, 1.0))
+    centred = parts.withColumns({f"{side}_off": off_centre(side) for side in "ab"})
+    measured = centred.groupBy("pair").agg(F.sum("n").alias("n"), r.alias("r"))
     numbered = [(number, *pair) for number, pair in enumerate(pairs)]
     declared = local_table(df.sparkSession, numbered, "pair int, variable_a string, variable_b string")
     return declared.join(measured, "pair", "left").select("variable_a", "variable_b", or_zero("n").alias("n"), "r")
 
 
-def _sums_by_pattern(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``pair`` and pattern that has both its columns: ``n``, their ``products``, and each one's own totals."""
-    values = {name: F.col(name) for pair in pairs for name in pair}
-    totals = {"sum": F.sum, "squares": lambda value: F.sum(value * value), "min": F.min, "max": F.max}
-    per_column = [F.array(*map(total, values.values())).alias(label) for label, total in totals.items()]
-    per_pair = F.array(*[F.sum(values[a] * values[b]) for a, b in pairs]).alias("per_pair")
-    patterns = (
-        df.withColumns({name: value.cast("double") for name, value in values.items()})
-        .groupBy(*map(F.isnull, values))
-        .agg(F.count("*").alias("n"), per_pair, *per_column)
-        .select("n", F.arrays_zip(*totals).alias("columns"), F.posexplode("per_pair").alias("pair", "products"))
-    )
-    a, b = (F.get("columns", F.get(F.lit([list(values).index(name) for name in side]), "pair")) for side in zip(*pairs))
-    return patterns.where(F.isnotnull("products")).select("pair", "n", "products", a.alias("a"), b.alias("b"))
+def _moments(values: Column) -> Column:
+    aggregates = {"mean": F.avg, "variance": F.var_pop, "min": F.min, "max": F.max}
+    return F.struct(*[aggregate(values).alias(name) for name, aggregate in aggregates.items()])

@@ -1,4 +1,7 @@
-"""The tables behind frequency charts, histograms and density plots. Each reads its input once."""
+"""The tables behind frequency charts, histograms and density plots. Each reads its input once.
+
+Where a function takes a ``weight``, that names a column which says how many rows each row stands for.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import or_zero, percent
-from cutline.functions.statistics import bin_index, bin_start
+from cutline.functions.statistics import bin_index, bin_start, tally, weighted_mean
 from cutline.operators.joins import attach, with_group_summary
 from cutline.operators.ordering import running_totals
 from cutline.runtime import broadcast_if_small, materialise
@@ -26,14 +29,16 @@ def frequencies(df: DataFrame, keys: Sequence[str], value: str = "value") -> Dat
     return ranked.select(*keys, position.alias("position"), value, "n", percent("n", "n_total").alias("pct"))
 
 
-def histogram(df: DataFrame, keys: Sequence[str], bins: int, value: str = "value") -> DataFrame:
+def histogram(
+    df: DataFrame, keys: Sequence[str], bins: int, value: str = "value", weight: str | None = None
+) -> DataFrame:
     """Per group, ``bins`` equal bins over its range, empty ones included, with ``bin_start``, ``n`` and ``density``."""
     low, high = F.min("value"), F.max("value")
     padding = F.when(low == high, 0.5).otherwise(0.0)
     ranges = [(low - padding).alias("low"), (high + padding).alias("high"), F.sum("n").alias("total")]
     groups = [*keys, "low", "high", "total"]
     filled = (
-        with_group_summary(_value_counts(df, keys, value), keys, *ranges)
+        with_group_summary(_value_counts(df, keys, value, weight), keys, *ranges)
         .groupBy(*groups, bin_index("value", "low", "high", bins).alias("bin"))
         .agg(F.sum("n").alias("n"))
         .groupBy(*groups)
@@ -51,24 +56,28 @@ def histogram(df: DataFrame, keys: Sequence[str], bins: int, value: str = "value
     )
 
 
-def fixed_bands(df: DataFrame, value: str, starts: range, counts: Mapping[str, Column]) -> DataFrame:
+def fixed_bands(
+    df: DataFrame, value: str, starts: range, counts: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
     """Count the rows that meet each condition in bands that exclude their start and include their end."""
     start = starts.start + (F.ceil((F.col(value) - starts.start) / starts.step) - 1) * starts.step
     found = (
         df.where((F.col(value) > starts.start) & (F.col(value) <= starts[-1] + starts.step))
         .groupBy(start.cast("int").alias("band_start"))
-        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .agg(*[tally(weight, condition).alias(name) for name, condition in counts.items()])
     )
     bands = df.sparkSession.range(starts.start, starts.stop, starts.step, numPartitions=1)
     return bands.select(F.col("id").cast("int").alias("band_start")).join(found, "band_start", "left").fillna(0)
 
 
-def density_grid(df: DataFrame, x: str, y: str, cells: int, counts: Mapping[str, Column]) -> DataFrame:
+def density_grid(
+    df: DataFrame, x: str, y: str, cells: int, counts: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
     """Count the rows that meet each condition in the occupied cells of a square grid over the ranges of x and y."""
     axes = {"x": x, "y": y}
     points = (
         df.groupBy(x, y)
-        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .agg(*[tally(weight, condition).alias(name) for name, condition in counts.items()])
         .dropna(subset=[x, y])
     )
     lows = [F.min(column).alias(f"{axis}_low") for axis, column in axes.items()]
@@ -84,13 +93,15 @@ def density_grid(df: DataFrame, x: str, y: str, cells: int, counts: Mapping[str,
     )
 
 
-def kernel_density(df: DataFrame, keys: Sequence[str], value: str, points: int = 200, margin: int = 3) -> DataFrame:
+def kernel_density(
+    df: DataFrame, keys: Sequence[str], value: str, points: int = 200, margin: int = 3, weight: str | None = None
+) -> DataFrame:
     """Per group with at least two distinct values, a Gaussian density estimate with Scott's bandwidth.
 
     The ``points`` run evenly from ``margin`` bandwidths below the least value to as many above the greatest.
     Nearby values are merged first, and each merged value visits only the points within its kernel's reach.
     """
-    counts = with_group_summary(_value_counts(df, keys, value), keys, _weighted_mean().alias("mean"))
+    counts = with_group_summary(_value_counts(df, keys, value, weight), keys, weighted_mean("value", "n").alias("mean"))
     grids = materialise(_density_grids(counts, keys, points, margin))
     bandwidth, origin, step = F.col("bandwidth"), F.col("origin"), F.col("step")
     cell = F.floor((F.col("value") - origin) / bandwidth * CELLS_PER_BANDWIDTH)
@@ -98,7 +109,7 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value: str, points: int =
         attach(counts, broadcast_if_small(grids), keys)
         .where(bandwidth.isNotNull())
         .groupBy(*grids.columns, cell.alias("cell"))
-        .agg(_weighted_mean().alias("value"), F.sum("n").alias("n"))
+        .agg(weighted_mean("value", "n").alias("value"), F.sum("n").alias("n"))
     )
 
     x = origin + F.col("point") * step
@@ -133,10 +144,7 @@ def _density_grids(counts: DataFrame, keys: Sequence[str], points: int, margin:
     )
 
 
-def _value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None) -> DataFrame:
     """Nulls are dropped by their count, because a filter on the value would be pushed down and compute it twice."""
-    return df.groupBy(*keys, F.col(value).alias("value")).agg(F.count(value).alias("n")).where(F.col("n") > 0)
-
-
-def _weighted_mean() -> Column:
-    return F.sum(F.col("value") * F.col("n")) / F.sum("n")
+    counts = df.groupBy(*keys, F.col(value).alias("value")).agg(tally(weight, F.isnotnull(value)).alias("n"))
+    return counts.where(F.col("n") > 0)

@@ -1,7 +1,7 @@
 """Exact quality measures of scores and predictions, for many groups at once.
 
 Outcomes are 0 or 1. Rows with equal scores are counted together before anything is ranked, so ties are handled
-exactly and cost nothing.
+exactly and cost nothing. A ``weight`` names a column which says how many rows each row stands for.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import or_zero
+from cutline.functions.statistics import tally
 from cutline.operators.ordering import running_totals, top_k
 from cutline.operators.quantiles import quantile_bins
 
@@ -17,14 +18,16 @@ from cutline.operators.quantiles import quantile_bins
 DECISION_THRESHOLD = 0.5
 
 
-def threshold_curve(df: DataFrame, keys: Sequence[str], score: str, outcome: str) -> DataFrame:
+def threshold_curve(
+    df: DataFrame, keys: Sequence[str], score: str, outcome: str, weight: str | None = None
+) -> DataFrame:
     """The full ROC and precision curve: one ``point`` per group and distinct score, from the highest down.
 
     ``positives`` and ``negatives`` count the rows at the ``threshold``; ``tp`` and ``fp`` those at or above it.
     """
     counts = df.groupBy(*keys, F.col(score).alias("threshold")).agg(
-        F.count_if(F.col(outcome) == 1).alias("positives"),
-        F.count_if(F.col(outcome) == 0).alias("negatives"),
+        tally(weight, F.col(outcome) == 1).alias("positives"),
+        tally(weight, F.col(outcome) == 0).alias("negatives"),
         F.lit(1).alias("points"),
     )
     running = running_totals(counts, keys, [F.desc("threshold")], ["positives", "negatives", "points"])
@@ -38,7 +41,9 @@ def threshold_curve(df: DataFrame, keys: Sequence[str], score: str, outcome: str
     )
 
 
-def ranking_quality(df: DataFrame, keys: Sequence[str], score: str, outcome: str) -> DataFrame:
+def ranking_quality(
+    df: DataFrame, keys: Sequence[str], score: str, outcome: str, weight: str | None = None
+) -> DataFrame:
     """Per group: ``n``, ``n_positive``, ``auc_roc`` and ``average_precision``; both null if a class is absent."""
     positives, negatives = F.sum("positives"), F.sum("negatives")
     # A negative is outranked by every positive above it, and by half of those level with it. Decimals keep the
@@ -48,7 +53,7 @@ def ranking_quality(df: DataFrame, keys: Sequence[str], score: str, outcome: str
     average_precision = F.sum(F.col("precision") * F.col("positives")) / positives
     both_classes = (positives > 0) & (negatives > 0)
     return (
-        threshold_curve(df, keys, score, outcome)
+        threshold_curve(df, keys, score, outcome, weight)
         .groupBy(*keys)
         .agg(
             or_zero(positives + negatives).alias("n"),
@@ -59,14 +64,16 @@ def ranking_quality(df: DataFrame, keys: Sequence[str], score: str, outcome: str
     )
 
 
-def class_report(df: DataFrame, keys: Sequence[str], predicted: Column, outcome: str) -> DataFrame:
+def class_report(
+    df: DataFrame, keys: Sequence[str], predicted: Column, outcome: str, weight: str | None = None
+) -> DataFrame:
     """Per group and ``label`` 0 and 1: confusion counts, support, precision, recall, F1 and the group's accuracy.
 
     ``predicted`` is true where outcome 1 is predicted. A ratio without a denominator is 0.
     """
 
     def cell(prediction: int, truth: int) -> Column:
-        return F.count_if((predicted == bool(prediction)) & (F.col(outcome) == truth))
+        return tally(weight, (predicted == bool(prediction)) & (F.col(outcome) == truth))
 
     views = [
         F.struct(

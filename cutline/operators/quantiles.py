@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cutline.functions.columns import clip, or_zero
+from cutline.functions.statistics import tally
 from cutline.operators.joins import attach, with_group_summary
 from cutline.operators.ordering import running_totals, top_k
 from cutline.operators.reshape import stack
@@ -131,9 +132,9 @@ def quantile_bins(counts: DataFrame, keys: Sequence[str], value: str, bins: int)
     return running_totals(counts, keys, [value], ["n"]).select(*counts.columns, edges.alias("bin"))
 
 
-def median_curve(df: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+def median_curve(df: DataFrame, keys: Sequence[str], bins: int, weight: str | None = None) -> DataFrame:
     """Trace ``y`` against ``x``: per quantile bin of x, the medians of both, numbered as ``point``, and ``n_rows``."""
-    pairs = materialise(df.groupBy(*keys, "x", "y").agg(F.count("*").alias("n")))
+    pairs = materialise(df.groupBy(*keys, "x", "y").agg(tally(weight).alias("n")))
     binned = quantile_bins(pairs.groupBy(*keys, "x").agg(F.sum("n").alias("n")), keys, "x", bins)
     axes = stack(attach(pairs, binned.drop("n"), [*keys, "x"]), ["x", "y"], "axis", keep=[*keys, "bin", "n"])
     medians = (

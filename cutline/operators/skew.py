@@ -1,49 +1,93 @@
-"""Join two large tables although a single key may hold much of either.
+"""Join two large tables although a single key may hold much of either, or of both.
 
 Spark's own skew handling goes by the compressed size of a shuffle partition. Copies of one row compress to almost
-nothing, so it overlooks millions of them. Hot keys are therefore found by counting rows, and salted.
+nothing, and a few thousand rows on each side already give millions of pairs. Hot keys are therefore found by the
+product of their row counts. Which keys count as hot affects only the balance of the tasks, never the result.
 """
 
-from collections.abc import Sequence
-from functools import partial
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutline.domain import SEED
-from cutline.runtime import map_concurrently, shuffle_width
+from cutline.operators.reshape import union_tagged
+from cutline.runtime import shuffle_width, spread
 
-# A key is hot from about this many rows. The sample that looks for such keys is expected to hit each this often.
+COPIES = "copies"
+
+# A key is hot from about this many joined rows.
 HOT_ROWS = 100_000
-HOT_HITS = 100
+# The sample that looks for hot keys expects this many hits on each side of one that is just hot and evenly split.
+HOT_HITS = 10
 MAX_HOT_KEYS = 1000
-# In a table of fewer partitions, not even the hottest key costs as much as the search for it.
-SEARCHED_PARTITIONS = 16
+# Tiles reach tasks by their hash, so it takes many small ones to load the tasks evenly.
+TILES_PER_TASK = 16
+LEAST_GROUP_ROWS = 128
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = HOT_ROWS) -> DataFrame:
     """The inner join on ``keys``, which must have the same types on both sides.
 
-    A hot key's rows are dealt over many tasks, and its partners on the other side are sent to each of them. Which
-    keys count as hot affects only the balance of the tasks, never the result. The keys of both tables are read an
-    extra time, so they should be scans or materialised tables.
+    A hot key's rows, copies included, are dealt into groups on each side, and every two groups meet in a tile of
+    their own. Both tables should be scans or materialised: their keys are read an extra time, and a row must have
+    the same number when a lost task is run again.
+    """
+    draw = F.xxhash64(F.monotonically_increasing_id())
+    return _join_in_tiles([left, right], keys, _hot_keys([left, right], keys, hot_rows), [draw, draw])
+
+
+def counted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Some ``columns`` of the inner join, each row with the number of ``COPIES`` that it stands for.
+
+    Rows that are equal in those columns are counted before the join, so their pairs are never formed.
     """
-    sides = [left, right]
-    hot_keys = map_concurrently(left.sparkSession, partial(_hot_key_hashes, keys, hot_rows), sides)
-    salts = []
-    for own, other in ((0, 1), (1, 0)):
-        if hot_keys[own]:
-            salt = f"_salt_{own}"
-            ways = F.when(F.xxhash64(*keys).isin(hot_keys[own]), shuffle_width(left.sparkSession)).otherwise(1)
-            # Unlike a random number, a row's partition is the same when a lost task is run again.
-            sides[own] = sides[own].withColumn(salt, F.spark_partition_id() % ways)
-            sides[other] = sides[other].withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
-            salts.append(salt)
-    return sides[0].join(sides[1], [*keys, *salts]).drop(*salts)
-
-
-def _hot_key_hashes(keys: Sequence[str], hot_rows: int, df: DataFrame) -> list[int]:
-    if df.select().rdd.getNumPartitions() < SEARCHED_PARTITIONS:
-        return []
-    hits = df.select(*keys).sample(HOT_HITS / hot_rows, SEED).groupBy(F.xxhash64(*keys).alias("key")).count()
-    return [row.key for row in hits.where(F.col("count") >= HOT_HITS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counted = [
+        side.groupBy(*keys, *[name for name in columns if name in side.columns and name not in keys])
+        .agg(F.count("*").alias(f"_rows_{number}"))
+        for number, side in enumerate((left, right))
+    ]
+    draws = [F.xxhash64(*side.columns) for side in counted]
+    joined = _join_in_tiles(counted, keys, _hot_keys([left, right], keys, HOT_ROWS), draws)
+    return joined.select(*columns, (F.col("_rows_0") * F.col("_rows_1")).alias(COPIES))
+
+
+def as_counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows that are already joined, in the form that ``counted_join`` gives."""
+    return rows.select(*columns, F.lit(1).cast("bigint").alias(COPIES))
+
+
+def _hot_keys(sides: Sequence[DataFrame], keys: Sequence[str], hot_rows: int) -> dict[int, list[int]]:
+    """For the hash of each hot key, into how many groups to deal its rows on either side."""
+    share = min(HOT_HITS / math.sqrt(hot_rows), 1.0)
+    samples = {number: side.select(*keys).sample(share, SEED).dropna() for number, side in enumerate(sides)}
+    sizes = F.array(*[F.greatest(F.count_if(F.col("_side") == number) / share, F.lit(1)) for number in samples])
+    pairs = F.col("sizes")[0] * F.col("sizes")[1]
+    estimates = union_tagged("_side", samples).groupBy(F.xxhash64(*keys)).agg(sizes.alias("sizes"))
+    hottest = estimates.where(pairs >= hot_rows).orderBy(pairs.desc()).take(MAX_HOT_KEYS)
+    most_tiles = TILES_PER_TASK * shuffle_width(sides[0].sparkSession)
+
+    def groups(rows: Sequence[float]) -> list[int]:
+        group_rows = max(LEAST_GROUP_ROWS, math.sqrt(math.prod(rows) / most_tiles), max(rows) / most_tiles)
+        return [math.ceil(n / group_rows) for n in rows]
+
+    return {key: groups(rows) for key, rows in hottest}
+
+
+def _join_in_tiles(
+    sides: list[DataFrame], keys: Sequence[str], hot: Mapping[int, Sequence[int]], draws: Sequence[Column]
+) -> DataFrame:
+    if not hot:
+        return sides[0].join(sides[1], list(keys))
+    key, salts = F.xxhash64(*keys), ["_salt_0", "_salt_1"]
+
+    def groups(side: int) -> Column:
+        by_key = F.map_from_arrays(F.lit(list(hot)), F.lit([counts[side] for counts in hot.values()]))
+        return F.when(key.isin(list(hot)), by_key[key]).otherwise(1)
+
+    def tiled(own: int, other: int) -> DataFrame:
+        dealt = sides[own].withColumn(salts[own], F.pmod(draws[own], groups(own)).cast("int"))
+        return spread(dealt.withColumn(salts[other], F.explode(F.sequence(F.lit(0), groups(other) - 1))), *keys, *salts)
+
+    return tiled(0, 1).join(tiled(1, 0), [*keys, *salts]).drop(*salts)

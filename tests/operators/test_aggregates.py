@@ -1,8 +1,10 @@
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pandas
 from pyspark.sql import functions as F
+from pytest import approx
 
 from cutline.operators.aggregates import correlations, group_rate, memberships, stage_funnel
 from cutline.operators.profiling import duplicate_counts, null_counts
@@ -45,3 +47,10 @@ def test_duplicates_treat_nulls_as_equal_to_each_other_only(table):
     assert duplicate_counts(rows).collect() == [(7, 2, 5, 3)]
     assert duplicate_counts(rows, ["key"]).collect() == [(7, 2, 6, 4)]
     assert_same_rows(null_counts(rows), [("key", 1, 7), ("note", 3, 7)])
+
+
+def test_correlation_survives_a_large_offset_and_honours_weights(table):
+    rows = [(float(number), float(number + number * 7 % 5), 1 + number % 3) for number in range(30)]
+    expected = np.corrcoef(np.repeat(rows, [weight for *_, weight in rows], axis=0)[:, :2].T)[0, 1]
+    shifted = table([(a + 1e9, b + 1e9, weight) for a, b, weight in rows], "a double, b double, copies long")
+    assert correlations(shifted, [("a", "b")], "copies").first()[2:] == (60, approx(expected))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cutline.operators.skew import salted_join
+from cutline.operators.skew import counted_join, salted_join
 from tests.support import assert_same_rows, physical_plan
 
 HOT_ROWS = 200
@@ -47,3 +47,15 @@ def test_a_key_that_is_hot_on_both_sides_still_gives_each_pair_once(spark):
 def test_without_hot_keys_the_join_is_a_plain_one(spark):
     joined = salted_join(keyed(spark, "a", 1, 0), keyed(spark, "b", 1, 0), ["key"], HOT_ROWS)
     assert "_salt" not in physical_plan(joined)
+
+
+def test_copies_within_one_partition_are_spread_with_the_usual_settings(spark):
+    left, right = (spark.range(1500, numPartitions=1).selectExpr("7 AS key", f"0 AS {name}") for name in "ab")
+    salted = salted_join(left, right, ["key"])
+    assert salted.count() == 1500**2 > 4 * largest_task(salted)
+
+
+def test_a_counted_join_gives_the_number_of_pairs_without_forming_them(spark):
+    left = spark.range(300_000).selectExpr("7 AS key", "id % 2 AS kind", "id AS unused")
+    right = spark.range(200_001).selectExpr("if(id = 0, NULL, 7) AS key")
+    assert_same_rows(counted_join(left, right, ["key"], ["kind"]), [(0, 3 * 10**10), (1, 3 * 10**10)])
