@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.operators.aggregates import count_rows
+from cutline.functions.statistics import tally
 from cutline.operators.ordering import number_rows, top_k
 from cutline.operators.reshape import stack
 from cutline.runtime import broadcast_if_small, collect_summary, local_table
@@ -28,10 +28,13 @@ class CategoryEncoder:
     counts: Mapping[str, Mapping[str, int]]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES) -> "CategoryEncoder":
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES, weight: str | None = None
+    ) -> "CategoryEncoder":
         """Learn the codes in one pass. Only each column's most frequent values ever leave the cluster."""
         values = {name: F.coalesce(name, F.lit(MISSING)) for name in columns} | {_EVERY_ROW: F.lit("")}
-        frequencies = count_rows(stack(df, values, "name"), "name", "value")
+        stacked = stack(df, values, "name", [weight] if weight else [])
+        frequencies = stacked.groupBy("name", "value").agg(tally(weight).alias("n_rows"))
         commonest = collect_summary(top_k(frequencies, ["name"], [F.desc("n_rows"), "value"], max_categories + 1))
         n_rows = sum(row.n_rows for row in commonest if row.name == _EVERY_ROW)
 
@@ -45,11 +48,10 @@ class CategoryEncoder:
 
         return cls({name: categories(name) for name in columns})
 
-    def code(self, name: str, least_rows: int = 0) -> Column:
-        """A column's codes. Values that were fitted on fewer than ``least_rows`` rows are treated as unseen."""
+    def code(self, name: str) -> Column:
         counts, codes = self.counts[name], self.codes()[name]
         # Spark searches a literal map from the front, so the commonest values go first.
-        values = sorted((value for value in counts if counts[value] >= least_rows), key=counts.get, reverse=True)
+        values = sorted(counts, key=counts.get, reverse=True)
         known = F.from_json(F.lit(json.dumps({value: codes[value] for value in values})), "map<string,int>")
         return F.coalesce(F.try_element_at(known, F.coalesce(name, F.lit(MISSING))), F.lit(codes[OTHER]))
 

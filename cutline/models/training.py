@@ -1,7 +1,8 @@
 """What all model families share: a repeatable layout of the training rows, tree features and early stopping."""
 
 import math
-from collections.abc import Mapping, Sequence
+import statistics
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -13,27 +14,25 @@ from pyspark.sql import functions as F
 from cutline.models.encoding import MAX_CATEGORIES, CategoryEncoder
 from cutline.operators.ordering import number_rows
 from cutline.operators.reshape import union_tagged
-from cutline.runtime import materialise
+from cutline.runtime import collect_summary, materialise
 
 FEATURES = "features"
 # Trees need a bin for every code of a categorical feature.
 TREE_BINS = MAX_CATEGORIES + 1
-# Trees order a category's values by their mean outcome, which is noise for a value with fewer rows than this.
-CATEGORY_SUPPORT = 100
 # Spark's trees take no nulls. Far below every real value, "missing" is one split away from all of them.
 MISSING_NUMBER = -1e9
 
-# A floor on each leaf's share of the rows bounds the size of a deep tree however large the table grows.
-BOUNDED_LEAVES = {"minInstancesPerNode": 20, "minWeightFractionPerNode": 1 / 2048}
+# A leaf's mean says little if it rests on fewer rows.
+LEAF_ROWS = 20
 
 # The rows that make a task worth starting. A forest takes each row through all its trees in one pass.
 BOOSTING_ROWS_PER_TASK = 100_000
 FOREST_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
 
-# Every tree costs a pass over the rows per level; by this gain the ranking of the rows has stopped improving.
-LEAST_GAIN = 0.004
 STOPPING_PARTS = 10
+# A loss that changes by less than this share has not fallen.
+ROUNDING_NOISE = 1e-9
 NO_ROWS = "There are no rows to train on."
 
 
@@ -62,26 +61,40 @@ def random_part(unit: str, parts: int, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), unit), F.lit(parts))
 
 
-def divide(rows: DataFrame, held_out: Column) -> tuple[DataFrame, DataFrame]:
-    """The rows to fit on and the rows held out. A table too small to fill both sides serves as both."""
-    if rows.where(held_out).isEmpty() or rows.where(~held_out).isEmpty():
-        return rows, rows
-    return rows.where(~held_out), rows.where(held_out)
+def folds(rows: DataFrame, unit: str, parts: int, purpose: str) -> list[tuple[DataFrame, DataFrame]]:
+    """For each random part that has rows, all other rows and its own. If only one part has any, there is no fold."""
+    part = random_part(unit, parts, purpose)
+    filled = sorted(number for (number,) in collect_summary(rows.select(part).distinct(), parts))
+    return [(rows.where(part != number), rows.where(part == number)) for number in filled if len(filled) > 1]
 
 
-def tree_input(vectors: DataFrame) -> DataFrame:
-    """Spark refuses a category with more values than there are rows; so few rows get the codes as plain numbers."""
-    n_rows = vectors.limit(TREE_BINS).count()
+def fit_trees(estimator: Estimator, fitted: DataFrame, watched: DataFrame | None = None) -> Model:
+    """Fit a tree model. A booster that is given ``watched`` rows stops when its loss on them no longer falls.
+
+    Spark refuses a category with more values than there are rows. Repeating every row, and asking as many times more
+    rows of each leaf, satisfies it without changing what is learnt.
+    """
+    n_rows = fitted.limit(TREE_BINS).count()
     if not n_rows:
         raise ValueError(NO_ROWS)
-    return vectors if n_rows == TREE_BINS else vectors.withMetadata(FEATURES, {})
+    repeats = math.ceil(TREE_BINS / n_rows)
+    rows = fitted.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).drop("_repeat")
+    estimator.setMinInstancesPerNode(repeats * estimator.getMinInstancesPerNode())
+    if watched is not None:
+        rows = union_tagged("_watched", {False: rows, True: watched})
+        estimator.setParams(validationIndicatorCol="_watched", validationTol=ROUNDING_NOISE)
+    return estimator.fit(rows)
+
+
+def useful_rounds(boosters: Sequence[Model]) -> int:
+    """The median number of trees at which validated boosters stopped. With none, no second tree is known to help."""
+    return statistics.median_high([len(booster.treeWeights) for booster in boosters] or [1])
 
 
-def fit_until_stale(booster: Estimator, rows: DataFrame, unit: str, least_gain: float = LEAST_GAIN) -> Model:
-    """Add trees until one lowers the loss by less than the share ``least_gain`` on a held-out tenth of the units."""
-    fitted, watched = divide(rows, random_part(unit, STOPPING_PARTS, "stopping") == 0)
-    marked = union_tagged("_watched", {False: tree_input(fitted), True: watched})
-    return booster.setParams(validationIndicatorCol="_watched", validationTol=least_gain).fit(marked)
+def fit_until_stale(booster: Callable[[], Estimator], rows: DataFrame, unit: str) -> Model:
+    """Find on a held-out tenth of the units how many trees lower the loss, then fit that many on all rows."""
+    trials = [fit_trees(booster(), *fold) for fold in folds(rows, unit, STOPPING_PARTS, "stopping")[:1]]
+    return fit_trees(booster().setMaxIter(useful_rounds(trials)), rows)
 
 
 def with_probability(classifier: Model, rows: DataFrame, name: str) -> DataFrame:
@@ -118,4 +131,4 @@ class TreeFeatures:
     def _category(self, name: str) -> Column:
         """Spark ML takes a column as unordered categories only if it is a double and its metadata says so."""
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(self.encoder.counts[name]), 2)}}
-        return self.encoder.code(name, CATEGORY_SUPPORT).cast("double").alias(f"_{name}", metadata=nominal)
+        return self.encoder.code(name).cast("double").alias(f"_{name}", metadata=nominal)

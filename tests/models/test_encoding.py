@@ -13,7 +13,6 @@ def test_beyond_the_cap_rare_values_are_pooled_and_ties_go_by_value(table, evalu
     encoder = CategoryEncoder.fit(table(zip([*VALUES, "d"]), "x string"), ["x"], max_categories=4)
     assert list(encoder.counts["x"].items()) == [(MISSING, 3), (OTHER, 3), ("a", 4), ("b", 2)]
     assert evaluate(encoder.code("x"), [None, "c", "unseen", "a", "b"]) == [0, 1, 1, 2, 3]
-    assert evaluate(encoder.code("x", least_rows=3), ["a", "b"]) == [2, 1]
 
 
 def test_null_counts_as_unseen_if_no_fitted_row_lacked_the_value(table, evaluate):

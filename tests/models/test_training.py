@@ -1,7 +1,9 @@
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
-from cutline.models.training import divide, settle
+from cutline.models.encoding import MISSING, CategoryEncoder
+from cutline.models.training import TREE_BINS, TreeFeatures, fit_trees, fit_until_stale, folds, settle
 
 ROWS = [(number % 37, "copy" if number % 3 else None) for number in range(120)] + [(0, "copy")] * 120
 
@@ -21,7 +23,25 @@ def test_training_on_nothing_says_so(table):
         layout(table([], "x int"))
 
 
-def test_a_table_too_small_to_divide_serves_as_both_sides(spark):
-    rows = spark.range(3)
-    assert [side.count() for side in divide(rows, F.col("id") == 0)] == [2, 1]
-    assert [side.count() for side in divide(rows, F.col("id") == 7)] == [3, 3]
+def test_empty_folds_are_skipped_and_no_row_is_on_both_sides(spark):
+    splits = folds(spark.range(3), "id", 50, "test")
+    assert [(seen.count(), held.count(), seen.intersect(held).count()) for seen, held in splits] == [(2, 1, 0)] * 3
+    assert folds(spark.range(1), "id", 50, "test") == []
+
+
+def test_trees_get_the_encoders_codes_as_categories_however_few_the_rows(table):
+    rows = table([("a", 0.0), ("b", 1.0), ("c", 0.0), (None, 1.0)], "kind string, label double")
+    features = TreeFeatures([], CategoryEncoder.fit(rows, ["kind"]))
+    vectors, codes = features.assemble(rows), features.encoder.codes()["kind"]
+    assert [row.features[0] for row in vectors.collect()] == [codes[value] for value in ("a", "b", "c", MISSING)]
+    # No single cut on the codes as numbers separates these labels.
+    stump = fit_trees(DecisionTreeRegressor(maxDepth=1, maxBins=TREE_BINS), vectors)
+    assert all(row.prediction == row.label for row in stump.transform(vectors).collect())
+
+
+def test_boosting_goes_on_while_it_helps_and_ends_with_a_fit_on_all_rows(spark):
+    rows = TreeFeatures(["x"]).assemble(spark.range(400).selectExpr("id", "id % 20 AS x", "double(id % 20) AS label"))
+    model = fit_until_stale(lambda: GBTRegressor(maxIter=6, maxDepth=1, stepSize=0.001), rows, "id")
+    assert len(model.trees) == 6
+    first_tree = model.trees[0].transform(rows).groupBy("prediction").agg(F.avg("label"))
+    assert all(prediction == pytest.approx(mean) for prediction, mean in first_tree.collect())
