@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cutline.operators.joins import lookup_with_fallback, with_label
 from cutline.operators.ordering import number_rows, running_totals
 from cutline.plans.advice.requests import distinct_requests
-from cutline.plans.data.labels import load_region_labels, parse_territories
-from cutline.plans.data.territory import LEVELS, load_territory_rates, vertex_centroids
+from cutline.plans.data.labels import load_region_labels, load_territories
+from cutline.plans.data.territory import LEVELS, load_centroids, load_territory_rates
 from cutline.runtime import broadcast_if_small, materialise
-from cutline.sources.feeds import COMMUNE_SHAPES, REQUESTS, TERRITORY_CODES
+from cutline.sources.feeds import REQUESTS
 from cutline.sources.workspace import Workspace
 
 # A commune's rate from fewer applicants than this is shown with a warning.
@@ -38,7 +38,7 @@ def region_access_ranking(spark: SparkSession, input_dir: str, output_dir: str |
 
 def region_commune_options(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The menu of communes for each region, in name order. A region without any is offered the whole country's."""
-    territories = materialise(parse_territories(Workspace(spark, input_dir, output_dir).feed(TERRITORY_CODES)))
+    territories = materialise(load_territories(Workspace(spark, input_dir, output_dir)))
     entries = territories.where(F.col("level") == "comuna").select(
         F.explode(F.array_compact(F.array("region_code", F.lit(WHOLE_COUNTRY)))).alias("menu"),
         F.col("code").alias("comuna_code"),
@@ -64,7 +64,7 @@ def request_territory_context(spark: SparkSession, input_dir: str, output_dir: s
     workspace = Workspace(spark, input_dir, output_dir)
     requests = distinct_requests(workspace.feed(REQUESTS))
     rated = lookup_with_fallback(requests, broadcast_if_small(load_territory_rates(workspace)), LEVELS)
-    centroids = vertex_centroids(workspace.feed(COMMUNE_SHAPES)).withColumnRenamed("cod_comuna", "codigo_comuna")
+    centroids = load_centroids(workspace).withColumnRenamed("cod_comuna", "codigo_comuna")
     return rated.join(centroids, "codigo_comuna", "left").select(
         "request_id",
         "level",

@@ -3,15 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutline.domain import CURRENT_YEAR, MARGIN_DECIMALS, WEIGHTS
+from cutline.domain import CURRENT_YEAR, GRADE_SCORES, MARGIN_DECIMALS, TESTS, WEIGHTS
 from cutline.functions.columns import percent
 from cutline.functions.parsing import to_number
 from cutline.functions.scoring import academic_weight, on_current_scale, weighted_score
+from cutline.functions.statistics import tally, weighted_mean
 from cutline.operators.distributions import frequencies, kernel_density
 from cutline.operators.joins import with_group_summary
 from cutline.operators.quantiles import describe
 from cutline.operators.reshape import stack, union_all
-from cutline.operators.skew import salted_join
+from cutline.operators.skew import COPIES, counted_join
 from cutline.plans.data.catalogue import load_programmes
 from cutline.plans.data.history import load_history_master
 from cutline.plans.data.preferences import load_preferences
@@ -114,19 +115,20 @@ def weighted_score_reconciliation(spark: SparkSession, input_dir: str, output_di
     applications = _by_programme(load_preferences(workspace)).where(F.col("ptje_pref") > 0)
     profiles = clean_profiles(workspace.feed(PROFILES)).withColumnRenamed("cohorte", "anio")
     weights = load_programmes(workspace).select(F.col("codigo_carrera").alias("cod_carrera"), *WEIGHTS)
+    compared = "anio", "cod_carrera", "ptje_pref", *GRADE_SCORES, *TESTS
     return (
-        salted_join(applications, profiles, ["id_aux", "anio"])
+        counted_join(applications, profiles, ["id_aux", "anio"], compared)
         .join(weights.where(academic_weight() != 0), "cod_carrera")
         .withColumn("rebuilt", weighted_score())
         .withColumn("gap", F.round(F.abs(F.col("ptje_pref") - F.col("rebuilt")), MARGIN_DECIMALS))
         .groupBy("anio", "cod_carrera")
         .agg(
-            F.count("*").alias("n"),
-            F.avg("ptje_pref").alias("mean_official"),
-            F.avg("rebuilt").alias("mean_rebuilt"),
-            F.avg("gap").alias("mean_gap"),
+            tally(COPIES).alias("n"),
+            weighted_mean("ptje_pref", COPIES).alias("mean_official"),
+            weighted_mean("rebuilt", COPIES).alias("mean_rebuilt"),
+            weighted_mean("gap", COPIES).alias("mean_gap"),
             F.max("gap").alias("max_gap"),
-            F.count_if(F.col("gap") > TOLERATED_GAP).alias("n_off"),
+            tally(COPIES, F.col("gap") > TOLERATED_GAP).alias("n_off"),
         )
     )
 

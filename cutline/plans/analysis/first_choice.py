@@ -10,7 +10,8 @@ from cutline.operators.distributions import density_grid, fixed_bands
 from cutline.operators.joins import with_label
 from cutline.operators.quantiles import BOX_PLOT, box_stats, describe
 from cutline.operators.reshape import stack
-from cutline.plans.data.first_choice import load_first_choices
+from cutline.operators.skew import COPIES
+from cutline.plans.data.first_choice import count_first_choices
 from cutline.plans.data.labels import load_region_labels, load_school_types
 from cutline.runtime import local_table
 from cutline.sources.workspace import Workspace
@@ -28,14 +29,15 @@ OTHER_SCHOOL_TYPE = "Otro"
 def admission_stage_funnel(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the first preferences that were listed, given a score and selected."""
     stages = {"listed": F.lit(True), "scored": F.isnotnull("ptje_pref"), "selected": F.col(ACCESS) == 1}
-    return stage_funnel(load_first_choices(Workspace(spark, input_dir, output_dir)), stages)
+    choices = count_first_choices(Workspace(spark, input_dir, output_dir), "ptje_pref", ACCESS)
+    return stage_funnel(choices, stages, COPIES)
 
 
 def access_correlations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank seven academic measures by their correlation with access, from the most negative up."""
-    choices = load_first_choices(Workspace(spark, input_dir, output_dir))
+    choices = count_first_choices(Workspace(spark, input_dir, output_dir), *CORRELATED_MEASURES, ACCESS)
     position = F.row_number().over(Window.orderBy(F.asc_nulls_last("r"), "variable_a"))
-    return correlations(choices, [(name, ACCESS) for name in CORRELATED_MEASURES]).select(
+    return correlations(choices, [(name, ACCESS) for name in CORRELATED_MEASURES], COPIES).select(
         F.col("variable_a").alias("variable"), "n", "r", position.alias("position")
     )
 
@@ -43,9 +45,10 @@ def access_correlations(spark: SparkSession, input_dir: str, output_dir: str | N
 def access_share_by_group(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break access down by school type, region and route, and set high achievers beside everybody."""
     workspace = Workspace(spark, input_dir, output_dir)
-    decided = load_first_choices(workspace).where(F.isnotnull(ACCESS))
+    dimensions = "grupo_dependencia", "codigo_region", "tipo_pref"
+    decided = count_first_choices(workspace, *dimensions, "ptje_nem", "clec", ACCESS).where(F.isnotnull(ACCESS))
     achieves = ((F.col("ptje_nem") > HIGH_SCORE) & (F.col("clec") > HIGH_SCORE)).alias("achieves")
-    cells = group_rate(decided, ["grupo_dependencia", "codigo_region", "tipo_pref", achieves], ACCESS)
+    cells = group_rate(decided, [*dimensions, achieves], ACCESS, COPIES)
     cells = with_label(cells, "grupo_dependencia", load_school_types(workspace), "school_type")
     cells = with_label(cells, "codigo_region", load_region_labels(workspace), "region")
 
@@ -71,8 +74,9 @@ def access_share_by_group(spark: SparkSession, input_dir: str, output_dir: str |
 
 def outcome_profile_comparison(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the mean and median scores of those who got their first preference with those who did not."""
-    decided = load_first_choices(Workspace(spark, input_dir, output_dir)).where(F.isnotnull(ACCESS))
-    described = describe(stack(decided, COMPARED_SCORES, "variable", [ACCESS]), ["variable", ACCESS])
+    choices = count_first_choices(Workspace(spark, input_dir, output_dir), *COMPARED_SCORES, ACCESS)
+    scores = stack(choices.where(F.isnotnull(ACCESS)), COMPARED_SCORES, "variable", [ACCESS, COPIES])
+    described = describe(scores, ["variable", ACCESS], weight=COPIES)
     figures = []
     for statistic in ("mean", "median"):
         selected, other = (F.max(F.when(F.col(ACCESS) == outcome, F.col(statistic))) for outcome in (1, 0))
@@ -86,24 +90,24 @@ def score_box_stats(spark: SparkSession, input_dir: str, output_dir: str | None
     """Box-plot figures of the grade score and both mandatory tests per school type, overall and by outcome."""
     workspace = Workspace(spark, input_dir, output_dir)
     keys = ["variable", "grupo_dependencia", "outcome"]
-    scores = stack(load_first_choices(workspace), BOXED_SCORES, "variable", ["grupo_dependencia", ACCESS])
-    counts = with_label(
-        scores.groupBy(scores.columns).count(), "grupo_dependencia", load_school_types(workspace), how="left_semi"
-    )
+    choices = count_first_choices(workspace, *BOXED_SCORES, "grupo_dependencia", ACCESS)
+    scores = stack(choices, BOXED_SCORES, "variable", ["grupo_dependencia", ACCESS, COPIES])
+    counts = scores.groupBy(scores.drop(COPIES).columns).agg(F.sum(COPIES).alias(COPIES))
+    counts = with_label(counts, "grupo_dependencia", load_school_types(workspace), how="left_semi")
     own_outcome = F.when(F.col(ACCESS) == 1, "selected").when(F.col(ACCESS) == 0, "not_selected")
     by_outcome = counts.withColumn("outcome", F.explode(F.array_compact(F.array(F.lit("all"), own_outcome))))
-    return box_stats(by_outcome, keys, weight="count").select(*keys, *BOX_PLOT)
+    return box_stats(by_outcome, keys, weight=COPIES).select(*keys, *BOX_PLOT)
 
 
 def score_pyramid(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count selected and unselected applicants in 25-point bands of the weighted score."""
     outcomes = {"n_selected": F.col(ACCESS) == 1, "n_not_selected": F.col(ACCESS) == 0}
-    choices = load_first_choices(Workspace(spark, input_dir, output_dir))
-    return fixed_bands(choices, "ptje_pref", PYRAMID_BANDS, outcomes)
+    choices = count_first_choices(Workspace(spark, input_dir, output_dir), "ptje_pref", ACCESS)
+    return fixed_bands(choices, "ptje_pref", PYRAMID_BANDS, outcomes, COPIES)
 
 
 def nem_score_density_grid(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count applicants, and the selected among them, on a grid of grade score against weighted score."""
     counts = {"n": F.lit(True), "n_selected": F.col(ACCESS) == 1}
-    choices = load_first_choices(Workspace(spark, input_dir, output_dir))
-    return density_grid(choices, "ptje_nem", "ptje_pref", GRID_CELLS, counts)
+    choices = count_first_choices(Workspace(spark, input_dir, output_dir), "ptje_nem", "ptje_pref", ACCESS)
+    return density_grid(choices, "ptje_nem", "ptje_pref", GRID_CELLS, counts, COPIES)

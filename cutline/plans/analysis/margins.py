@@ -4,47 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.domain import ACCESS, CURRENT_YEAR, MARGIN_DECIMALS, PREVIOUS_YEAR
+from cutline.functions.statistics import tally, weighted_mean
 from cutline.models.isotonic import isotonic_rates
 from cutline.operators.evaluation import class_report, ranking_quality, threshold_curve
-from cutline.plans.data.cohort import load_cohort, of_year
+from cutline.operators.skew import COPIES
+from cutline.plans.data.cohort import count_margins, of_year
 from cutline.sources.workspace import Workspace
 
 
 def programme_margin_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per cohort and programme: last year's cutoff, and how often those at or above it, and below it, got in."""
-    cohort = load_cohort(Workspace(spark, input_dir, output_dir)).where(F.isnotnull("cod_carrera_pref"))
+    cohort = count_margins(Workspace(spark, input_dir, output_dir)).where(F.isnotnull("cod_carrera_pref"))
     sides = {"above": F.col("margen_corte") >= 0, "below": F.col("margen_corte") < 0}
     return cohort.groupBy("cohorte", "cod_carrera_pref", "corte_anterior", "cupos_anterior").agg(
-        F.count("*").alias("n"),
-        *[F.count_if(on_side).alias(f"n_{side}") for side, on_side in sides.items()],
-        *[F.avg(F.when(on_side, F.col(ACCESS))).alias(f"rate_{side}") for side, on_side in sides.items()],
+        tally(COPIES).alias("n"),
+        *[tally(COPIES, on).alias(f"n_{side}") for side, on in sides.items()],
+        *[weighted_mean(F.when(on, F.col(ACCESS)), COPIES).alias(f"rate_{side}") for side, on in sides.items()],
     )
 
 
 def margin_ranking_quality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Exact ROC-AUC and average precision of the margin in each cohort."""
-    return ranking_quality(_margins(Workspace(spark, input_dir, output_dir)), ["cohorte"], "margen", ACCESS)
+    return ranking_quality(_margins(Workspace(spark, input_dir, output_dir)), ["cohorte"], "margen", ACCESS, COPIES)
 
 
 def margin_roc_curve(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every point of this year's ROC and precision curve of the margin."""
     margins = of_year(_margins(Workspace(spark, input_dir, output_dir)), CURRENT_YEAR)
-    curve = threshold_curve(margins, [], "margen", ACCESS)
+    curve = threshold_curve(margins, [], "margen", ACCESS, COPIES)
     return curve.select("point", "threshold", "tp", "fp", "tpr", "fpr", "precision")
 
 
 def margin_rule_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Confusion matrix and class report of the rule of thumb that reaching last year's cutoff means getting in."""
     margins = _margins(Workspace(spark, input_dir, output_dir))
-    return class_report(margins, ["cohorte"], F.col("margen_corte") >= 0, ACCESS)
+    return class_report(margins, ["cohorte"], F.col("margen_corte") >= 0, ACCESS, COPIES)
 
 
 def margin_isotonic_calibration(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The best non-decreasing probability of access for each margin seen last year."""
     margins = of_year(_margins(Workspace(spark, input_dir, output_dir)), PREVIOUS_YEAR)
-    return isotonic_rates(margins, "margen", ACCESS)
+    return isotonic_rates(margins, "margen", ACCESS, COPIES)
 
 
 def _margins(workspace: Workspace) -> DataFrame:
-    with_margin = load_cohort(workspace).where(F.isnotnull("margen_corte"))
+    with_margin = count_margins(workspace).where(F.isnotnull("margen_corte"))
     return with_margin.withColumn("margen", F.round("margen_corte", MARGIN_DECIMALS))

@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS
 from cutline.functions.columns import percent
 from cutline.functions.parsing import to_number
+from cutline.functions.scoring import on_current_scale
 from cutline.operators.distributions import histogram, kernel_density
 from cutline.operators.joins import with_label
 from cutline.operators.quantiles import BOX_PLOT, box_stats
 from cutline.operators.reshape import stack, union_tagged
+from cutline.operators.skew import COPIES
 from cutline.plans.analysis.applications import first_score
 from cutline.plans.analysis.quality import PROFILE_MEASURES
-from cutline.plans.data.first_choice import load_first_choices
-from cutline.plans.data.history import load_history_master
+from cutline.plans.data.first_choice import count_first_choices
+from cutline.plans.data.history import LONG_YEAR, load_history_master
 from cutline.plans.data.labels import load_school_types
+from cutline.plans.data.preferences import is_first_choice
 from cutline.plans.data.profiles import current_profiles
 from cutline.sources.feeds import HISTORY, INSTITUTION_ENROLMENT
 from cutline.sources.workspace import Workspace
@@ -41,20 +44,23 @@ def route_score_box_stats(spark: SparkSession, input_dir: str, output_dir: str |
 
 def outcome_score_histograms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Histograms of the weighted and the ranking score, for those who got their first preference and the others."""
-    decided = _decided(Workspace(spark, input_dir, output_dir))
-    return histogram(stack(decided, ["ptje_pref", "ptje_ranking"], "variable", [ACCESS]), ["variable", ACCESS], BINS)
+    scores = "ptje_pref", "ptje_ranking"
+    decided = _decided(Workspace(spark, input_dir, output_dir), *scores)
+    return histogram(stack(decided, scores, "variable", [ACCESS, COPIES]), ["variable", ACCESS], BINS, weight=COPIES)
 
 
 def outcome_score_density(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Smooth densities of the weighted score by outcome. Their overlap is what a score alone cannot decide."""
-    return kernel_density(_decided(Workspace(spark, input_dir, output_dir)), [ACCESS], "ptje_pref")
+    decided = _decided(Workspace(spark, input_dir, output_dir), "ptje_pref")
+    return kernel_density(decided, [ACCESS], "ptje_pref", weight=COPIES)
 
 
 def school_type_nem_density(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Smooth densities of the grade score of this year's first-choice applicants, per school type."""
     workspace = Workspace(spark, input_dir, output_dir)
-    known = with_label(load_first_choices(workspace), "grupo_dependencia", load_school_types(workspace), how="inner")
-    return kernel_density(known, ["grupo_dependencia", "label"], "ptje_nem")
+    choices = count_first_choices(workspace, "grupo_dependencia", "ptje_nem")
+    known = with_label(choices, "grupo_dependencia", load_school_types(workspace), how="inner")
+    return kernel_density(known, ["grupo_dependencia", "label"], "ptje_nem", weight=COPIES)
 
 
 def history_histograms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,13 +79,15 @@ def _profile_measures(workspace: Workspace) -> DataFrame:
     return values.where(F.col("value") > 0)
 
 
-def _decided(workspace: Workspace) -> DataFrame:
-    return load_first_choices(workspace).where(F.isnotnull(ACCESS))
+def _decided(workspace: Workspace, *scores: str) -> DataFrame:
+    return count_first_choices(workspace, *scores, ACCESS).where(F.isnotnull(ACCESS))
 
 
 def _historical_figures(workspace: Workspace) -> DataFrame:
+    """The long layout has a row per preference, of which only the first counts. All scores are put on one scale."""
+    firsts = workspace.feed(HISTORY).where((F.col("anio") != LONG_YEAR) | is_first_choice())
     figures = {
         "total_matricula": workspace.feed(INSTITUTION_ENROLMENT).select(to_number("total_matricula").alias("value")),
-        "first_score": workspace.feed(HISTORY).select(first_score().alias("value")),
+        "first_score": firsts.where(first_score() > 0).select(on_current_scale(first_score(), "anio").alias("value")),
     }
     return union_tagged("variable", figures).where(F.col("value") > 0)

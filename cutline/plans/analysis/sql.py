@@ -436,7 +436,9 @@ OUTCOME_SCORE_HISTOGRAMS = _histogram(
 
 _HISTORICAL_FIGURES = f"""
 SELECT 'total_matricula' AS variable, {number("total_matricula")} AS x FROM institution_enrolment WHERE x > 0
-UNION ALL SELECT 'first_score', {_FIRST_SCORE} AS x FROM applications_history WHERE x > 0
+UNION ALL SELECT 'first_score', if(anio < 2023, (score - 150) / 700 * 900 + 100, score) AS x
+FROM (SELECT anio, {_FIRST_SCORE} AS score FROM applications_history WHERE anio <> 2024 OR orden_pref = 1)
+WHERE score > 0 AND x > 0
 """
 
 HISTORY_HISTOGRAMS = _histogram(_HISTORICAL_FIGURES, "variable", 60)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, COHORT_YEARS, SELECTED, WAIT_LISTED
 from cutline.functions.columns import flag
 from cutline.operators.joins import with_previous_period
-from cutline.operators.skew import salted_join
+from cutline.operators.skew import COPIES, as_counted, counted_join, salted_join
 from cutline.plans.data.cutoffs import cutoffs_and_intakes
 from cutline.plans.data.preferences import is_first_choice, is_regular, is_selected, load_preferences
 from cutline.plans.data.profiles import clean_profiles
@@ -15,19 +15,17 @@ from cutline.sources.feeds import PROFILES
 from cutline.sources.workspace import Workspace
 
 ACCESS_COHORT = "access_cohort"
+PERSON = ("id_aux", "cohorte")
+APPLICATION = ("cohorte", "cod_carrera_pref", "ptje_pref", ACCESS)
 DIFFICULTY = ("corte_anterior", "cupos_anterior", "es_carrera_nueva")
 
 
-def pair_applicants(preferences: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pair ranked regular first preferences with the clean profiles of the same person and year.
-
-    Only selected and wait-listed applicants really competed for a place.
-    """
+def ranked_first_choices(preferences: DataFrame) -> DataFrame:
+    """The regular first preferences of both cohorts. Only selected and wait-listed applicants really competed."""
     competed = F.col("estado_pref").isin(SELECTED, WAIT_LISTED) & F.col("anio").isin(*COHORT_YEARS)
-    applications = preferences.where(is_first_choice() & is_regular() & competed).select(
+    return preferences.where(is_first_choice() & is_regular() & competed).select(
         "id_aux", F.col("anio").alias("cohorte"), "cod_carrera_pref", "ptje_pref", flag(is_selected()).alias(ACCESS)
     )
-    return salted_join(applications, profiles, ["id_aux", "cohorte"])
 
 
 def with_difficulty(applicants: DataFrame, preferences: DataFrame) -> DataFrame:
@@ -56,6 +54,32 @@ def load_applicants(workspace: Workspace) -> DataFrame:
     return workspace.stored_or(ACCESS_COHORT, lambda: _derive_applicants(workspace))
 
 
+def count_applicants(workspace: Workspace, *columns: str) -> DataFrame:
+    """Some columns of the cohort for a summary: each row comes with the number of ``COPIES`` that it stands for."""
+    if workspace.use_stored(ACCESS_COHORT):
+        return as_counted(workspace.store.read_table(ACCESS_COHORT), columns)
+    return counted_join(*_applications_and_profiles(workspace), PERSON, columns)
+
+
+def count_margins(workspace: Workspace) -> DataFrame:
+    """Likewise the cohort's applications, with the programme's difficulty and the margin to its cutoff."""
+    columns = (*APPLICATION, *DIFFICULTY, "margen_corte")
+    if workspace.use_stored(ACCESS_COHORT):
+        return as_counted(workspace.store.read_table(ACCESS_COHORT), columns)
+    counted = counted_join(*_applications_and_profiles(workspace), PERSON, APPLICATION)
+    return with_difficulty(counted, load_preferences(workspace)).select(*columns, COPIES)
+
+
+def load_cohort_members(workspace: Workspace) -> DataFrame:
+    """The applications that are in the cohort, for jobs to which it does not matter how often."""
+
+    def derive() -> DataFrame:
+        applications, profiles = _applications_and_profiles(workspace)
+        return applications.distinct().join(profiles.select(*PERSON).distinct(), list(PERSON), "left_semi")
+
+    return workspace.stored_or(ACCESS_COHORT, derive).select("id_aux", *APPLICATION)
+
+
 def of_year(cohort: DataFrame, year: int) -> DataFrame:
     return cohort.where(F.col("cohorte") == year)
 
@@ -73,8 +97,12 @@ def access_cohort_build(spark: SparkSession, input_dir: str, output_dir: str | N
     return cohort
 
 
+def _applications_and_profiles(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    return ranked_first_choices(load_preferences(workspace)), clean_profiles(workspace.feed(PROFILES, COHORT_YEARS))
+
+
 def _derive_applicants(workspace: Workspace) -> DataFrame:
-    return pair_applicants(load_preferences(workspace), clean_profiles(workspace.feed(PROFILES, COHORT_YEARS)))
+    return salted_join(*_applications_and_profiles(workspace), PERSON)
 
 
 def _derive_cohort(workspace: Workspace) -> DataFrame:

@@ -27,7 +27,7 @@ def cutoffs_and_intakes(preferences: DataFrame) -> DataFrame:
 
 def load_last_cutoffs(workspace: Workspace) -> DataFrame:
     """Each programme's ``corte`` and ``cupos`` of the previous year, which this year's applicants go by."""
-    if workspace.store.has(CUTOFFS.name):
+    if workspace.use_stored(CUTOFFS.name):
         return workspace.read_artefact(CUTOFFS).select(F.col("cod_carrera").cast("bigint"), "value.*")
     return _of_previous_year(cutoffs_and_intakes(load_preferences(workspace)))
 

@@ -7,7 +7,8 @@ from cutline.domain import GRADES
 from cutline.functions.columns import all_present
 from cutline.functions.curves import Curve
 from cutline.operators.quantiles import median_curve
-from cutline.plans.data.cohort import load_applicants
+from cutline.operators.skew import COPIES
+from cutline.plans.data.cohort import count_applicants
 from cutline.runtime import collect_summary, materialise
 from cutline.sources.workspace import Artefact, Workspace
 
@@ -19,14 +20,14 @@ CURVE_BINS = 40
 
 
 def curve_points(cohort: DataFrame) -> DataFrame:
-    """Up to ``CURVE_BINS`` points per curve, from the applicants who have all four grades."""
+    """Up to ``CURVE_BINS`` points per curve, from the counted applicants who have all four grades."""
     pairs = [
         F.struct(F.lit(curve).alias("curve"), F.col(x).alias("x"), F.col(y).alias("y"))
         for curve, (x, y) in EQUIVALENTS.items()
     ]
     # A filter would be pushed below the parsing of the grades, and repeat it.
-    complete = cohort.select(F.inline(F.when(all_present(GRADES), F.array(*pairs))))
-    return median_curve(complete, ["curve"], CURVE_BINS)
+    complete = cohort.select(COPIES, F.inline(F.when(all_present(GRADES), F.array(*pairs))))
+    return median_curve(complete, ["curve"], CURVE_BINS, COPIES)
 
 
 def stored_curve_points(workspace: Workspace) -> DataFrame:
@@ -34,8 +35,8 @@ def stored_curve_points(workspace: Workspace) -> DataFrame:
 
 
 def load_curves(workspace: Workspace) -> dict[str, Curve]:
-    stored = workspace.store.has(CURVES.name)
-    table = stored_curve_points(workspace) if stored else curve_points(load_applicants(workspace))
+    stored = workspace.use_stored(CURVES.name)
+    table = stored_curve_points(workspace) if stored else curve_points(count_applicants(workspace, *GRADES))
     points = collect_summary(table, len(EQUIVALENTS) * CURVE_BINS)
     return {name: Curve((point.x, point.y) for point in points if point.curve == name) for name in EQUIVALENTS}
 
@@ -43,7 +44,7 @@ def load_curves(workspace: Workspace) -> dict[str, Curve]:
 def equivalence_curves(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and publish the curves from school average to grade score and from class percentage to ranking score."""
     workspace = Workspace(spark, input_dir, output_dir)
-    points = materialise(curve_points(load_applicants(workspace)))
+    points = materialise(curve_points(count_applicants(workspace, *GRADES)))
     curves = points.groupBy("curve").agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("points"))
     workspace.write_artefact(CURVES, curves, F.struct(_axis("x"), _axis("y")))
     return points

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, CURRENT_YEAR, GRADES, TEST_FLAGS, TESTS
 from cutline.functions.columns import flag, percent
 from cutline.operators.aggregates import count_rows
-from cutline.operators.skew import salted_join
+from cutline.operators.skew import as_counted, counted_join, salted_join
 from cutline.plans.data.catalogue import load_programmes
 from cutline.plans.data.preferences import is_first_choice, is_selected, load_preferences
 from cutline.plans.data.profiles import MASTER_ORIGIN, load_profile_master
@@ -19,30 +19,17 @@ def current_first_choices(preferences: DataFrame) -> DataFrame:
     return preferences.where((F.col("anio") == CURRENT_YEAR) & is_first_choice())
 
 
-def build_first_choices(preferences: DataFrame, profile_master: DataFrame, programmes: DataFrame) -> DataFrame:
-    """Pair first preferences with the profile master, and add the programme's vacancies and least score."""
-    terms = programmes.select(F.col("codigo_carrera").alias("cod_carrera_pref"), "ponderado_minimo", "vacantes_1sem")
-    paired = salted_join(current_first_choices(preferences), profile_master, ["id_aux"])
-    return paired.join(terms, "cod_carrera_pref", "left").select(
-        "id_aux",
-        "cod_carrera_pref",
-        "tipo_pref",
-        *MASTER_ORIGIN,
-        *GRADES,
-        *TESTS,
-        *TEST_FLAGS,
-        flag(F.col("rindio_proceso_actual") == 0).alias("es_reintento"),
-        "ptje_pref",
-        (F.col("ptje_pref") - F.col("ponderado_minimo")).alias("margen_puntaje"),
-        "vacantes_1sem",
-        flag(is_selected()).alias(ACCESS),
-    )
-
-
 def load_first_choices(workspace: Workspace) -> DataFrame:
     return workspace.stored_or(FIRST_CHOICES, lambda: _derive_first_choices(workspace))
 
 
+def count_first_choices(workspace: Workspace, *columns: str) -> DataFrame:
+    """Columns of the preference and the profile for a summary, with the number of ``COPIES`` of each row."""
+    if workspace.use_stored(FIRST_CHOICES):
+        return as_counted(workspace.store.read_table(FIRST_CHOICES), columns)
+    return counted_join(_choices_with_outcome(workspace), load_profile_master(workspace), ["id_aux"], columns)
+
+
 def first_choice_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store this year's first preferences with profile and offer figures, and report the balance of outcomes."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -53,5 +40,26 @@ def first_choice_table(spark: SparkSession, input_dir: str, output_dir: str | No
     return table
 
 
+def _choices_with_outcome(workspace: Workspace) -> DataFrame:
+    return current_first_choices(load_preferences(workspace)).withColumn(ACCESS, flag(is_selected()))
+
+
 def _derive_first_choices(workspace: Workspace) -> DataFrame:
-    return build_first_choices(load_preferences(workspace), load_profile_master(workspace), load_programmes(workspace))
+    """Pair first preferences with the profile master, and add the programme's vacancies and least score."""
+    programmes = load_programmes(workspace).withColumnRenamed("codigo_carrera", "cod_carrera_pref")
+    terms = programmes.select("cod_carrera_pref", "ponderado_minimo", "vacantes_1sem")
+    paired = salted_join(_choices_with_outcome(workspace), load_profile_master(workspace), ["id_aux"])
+    return paired.join(terms, "cod_carrera_pref", "left").select(
+        "id_aux",
+        "cod_carrera_pref",
+        "tipo_pref",
+        *MASTER_ORIGIN,
+        *GRADES,
+        *TESTS,
+        *TEST_FLAGS,
+        flag(F.col("rindio_proceso_actual") == 0).alias("es_reintento"),
+        "ptje_pref",
+        (F.col("ptje_pref") - F.col("ponderado_minimo")).alias("margen_puntaje"),
+        "vacantes_1sem",
+        ACCESS,
+    )

@@ -51,6 +51,11 @@ def load_history_master(workspace: Workspace) -> DataFrame:
     )
 
 
+def store_history_master(workspace: Workspace, preferences: DataFrame, slots: int = DEFAULT_SLOTS) -> DataFrame:
+    rows = unite_history(workspace.feed(HISTORY), preferences, slots)
+    return workspace.store.write_table(HISTORY_MASTER, rows, partition_by="anio")
+
+
 def admissions_history_master(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, slots: int = DEFAULT_SLOTS
 ) -> DataFrame:
@@ -59,8 +64,7 @@ def admissions_history_master(
     ``slots`` is how many positions of the wide layout are read; the files have up to twenty.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    rows = unite_history(workspace.feed(HISTORY), load_preferences(workspace), slots)
-    master = workspace.store.write_table(HISTORY_MASTER, rows, partition_by="anio")
+    master = store_history_master(workspace, load_preferences(workspace), slots)
     workspace.report(HISTORY_MASTER, count_rows(master, "anio"))
     return master
 

@@ -8,7 +8,7 @@ from cutline.functions.parsing import to_number, to_percentage, to_year
 from cutline.functions.text import standardise
 from cutline.operators.aggregates import count_rows
 from cutline.operators.reshape import union_tagged
-from cutline.sources.feeds import GRADUATES, INSTITUTION_DESCRIPTIONS, INSTITUTION_ENROLMENT, INSTITUTION_FIGURES
+from cutline.sources.feeds import GRADUATES, INSTITUTION_DESCRIPTIONS, INSTITUTION_ENROLMENT, INSTITUTION_FIGURES, Feed
 from cutline.sources.workspace import Workspace
 
 CLEAN_EXPORT = "institution_enrolment_clean"
@@ -55,6 +55,10 @@ def load_clean_enrolment(workspace: Workspace) -> DataFrame:
     return clean_enrolment(typed_enrolment(workspace.feed(INSTITUTION_ENROLMENT)))
 
 
+def store_dated_master(workspace: Workspace, feed: Feed) -> DataFrame:
+    return workspace.store.write_table(f"{feed.name}_master", workspace.feed(feed).withColumn("anio", to_year("ano")))
+
+
 def institution_enrolment_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the institutional enrolment feed, export it as CSV, and report the rows that were dropped or capped."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -68,8 +72,6 @@ def institution_enrolment_clean(spark: SparkSession, input_dir: str, output_dir:
 def institution_masters_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the enrolment and graduate feeds unchanged but for a numeric year, and count the stored rows by year."""
     workspace = Workspace(spark, input_dir, output_dir)
-    years = {}
-    for feed in (INSTITUTION_ENROLMENT, GRADUATES):
-        dated = workspace.feed(feed).withColumn("anio", to_year("ano"))
-        years[feed.name] = workspace.store.write_table(f"{feed.name}_master", dated).select("anio")
-    return count_rows(union_tagged("source", years), "source", "anio")
+    masters = {feed.name: store_dated_master(workspace, feed) for feed in (INSTITUTION_ENROLMENT, GRADUATES)}
+    years = union_tagged("source", {name: master.select("anio") for name, master in masters.items()})
+    return count_rows(years, "source", "anio")

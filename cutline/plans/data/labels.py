@@ -60,13 +60,23 @@ def parse_territories(annex: DataFrame) -> DataFrame:
 
 def load_school_types(workspace: Workspace) -> DataFrame:
     """``code`` and ``label`` of every school type."""
-    return parse_codebook(workspace.feed(CODEBOOK)).where(F.col("section") == "dependencia").select("code", "label")
+    if workspace.use_stored(CODEBOOK_LABELS.name):
+        labels = workspace.read_artefact(CODEBOOK_LABELS).withColumnRenamed("value", "label")
+    else:
+        labels = parse_codebook(workspace.feed(CODEBOOK))
+    return labels.where(F.col("section") == "dependencia").select("code", "label")
+
+
+def load_territories(workspace: Workspace) -> DataFrame:
+    if workspace.use_stored(TERRITORY_LABELS.name):
+        return workspace.read_artefact(TERRITORY_LABELS).select("level", "code", "value.*")
+    return parse_territories(workspace.feed(TERRITORY_CODES))
 
 
 def load_region_labels(workspace: Workspace) -> DataFrame:
     """``code`` and ``label`` of every region that has a name."""
-    territories = parse_territories(workspace.feed(TERRITORY_CODES))
-    return territories.where((F.col("level") == "region") & F.isnotnull("label")).select("code", "label")
+    named = (F.col("level") == "region") & F.isnotnull("label")
+    return load_territories(workspace).where(named).select("code", "label")
 
 
 def codebook_labels(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

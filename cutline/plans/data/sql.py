@@ -349,3 +349,28 @@ _STORED = {
 ACCESS_DATASET_BUILD = united(
     f"SELECT '{artefact}' AS artefact, count(*) AS n_entries FROM ({rows})" for artefact, rows in _STORED.items()
 )
+
+_TRACED = "anio, cod_carrera_pref, nullif(id_aux, '') AS id, orden_pref, estado_pref, nullif(tipo_pref, '') AS route"
+
+MASTER_TRACE_AUDIT = f"""
+WITH delivered AS (SELECT {_TRACED}, {number("ptje_pref")} AS score FROM preferences),
+raw AS (SELECT unnest(['preference_master_build', 'admissions_history_master']) AS master, * FROM delivered),
+kept AS (
+    SELECT 'preference_master_build' AS master, * FROM delivered
+    UNION ALL SELECT 'admissions_history_master', {_TRACED}, ptje_pref FROM ({ADMISSIONS_HISTORY_MASTER})
+),
+sides AS (
+    SELECT 'raw' AS side, * FROM raw
+    UNION ALL SELECT 'master', * FROM kept
+    UNION ALL SELECT 'lost', * FROM (FROM raw EXCEPT ALL FROM kept)
+    UNION ALL SELECT 'added', * FROM (FROM kept EXCEPT ALL FROM raw)
+)
+SELECT master, anio, cod_carrera_pref,
+       {listed(f"count(*) FILTER (side = '{side}') AS n_{side}" for side in ("raw", "master", "lost", "added"))},
+       {listed(f"count(*) FILTER (admitted AND side = '{side}') AS cupos_{side}" for side in ("raw", "master"))},
+       {listed(f"min(score) FILTER (admitted AND side = '{side}') AS corte_{side}" for side in ("raw", "master"))},
+       cupos_raw = cupos_master AND corte_raw IS NOT DISTINCT FROM corte_master AS figures_agree
+FROM (SELECT *, estado_pref = 24 AND route = 'REGULAR' AND cod_carrera_pref IS NOT NULL AS admitted FROM sides)
+WHERE anio BETWEEN 2024 AND 2026
+GROUP BY master, anio, cod_carrera_pref
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cutline.domain import ACCESS, GRADE_SCORES, REGULAR_SITTING_SCORES, SEED
 from cutline.functions.columns import flag, or_zero
 from cutline.functions.parsing import to_number
-from cutline.models.training import BOUNDED_LEAVES, FOREST_ROWS_PER_TASK, TreeFeatures, settle, with_probability
+from cutline.models.training import FOREST_ROWS_PER_TASK, LEAF_ROWS, TreeFeatures, settle, with_probability
 from cutline.operators.evaluation import DECISION_THRESHOLD, class_report, ranking_quality
 from cutline.operators.reshape import union_tagged
 from cutline.operators.sampling import stratified_split
@@ -29,7 +29,7 @@ VARIANTS = {
     "without_score": TreeFeatures([name for name in ALL_FEATURES if name != "ptje_pref"]),
 }
 # The programme code stands in for the programme's cutoff, so it needs fine bins to tell programmes apart.
-FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "seed": SEED, "cacheNodeIds": True, **BOUNDED_LEAVES}
+FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "minInstancesPerNode": LEAF_ROWS, "seed": SEED}
 
 
 def forest_rows(preferences: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def first_choice_forest(spark: SparkSession, input_dir: str, output_dir: str | N
     training, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
 
     def train(variant: str) -> RandomForestClassificationModel:
-        return RandomForestClassifier(labelCol=ACCESS, **FOREST).fit(VARIANTS[variant].assemble(training))
+        forest = RandomForestClassifier(labelCol=ACCESS, cacheNodeIds=True, **FOREST)
+        return forest.fit(VARIANTS[variant].assemble(training))
 
     def predict(variant: str) -> DataFrame:
         scored = with_probability(forests[variant], VARIANTS[variant].assemble(test), "p")

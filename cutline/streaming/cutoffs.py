@@ -10,6 +10,8 @@ from cutline.sources.workspace import Workspace
 from cutline.streaming.deliveries import catch_up, read_deliveries
 
 LIVE_CUTOFFS = "live_cutoffs"
+# Somebody may still be reading the versions just before the newest.
+KEPT_VERSIONS = 3
 
 
 def stream_programme_cutoffs(
@@ -22,7 +24,8 @@ def stream_programme_cutoffs(
     """Fold new preference deliveries into the stored cutoffs and intakes, and return the stored table.
 
     The state is one row per year and programme, so it needs no watermark and no row is ever too late. A batch
-    upserts totals and not increments, which makes it harmless to repeat after a stop.
+    upserts totals and not increments, which makes it harmless to repeat after a stop. A batch that changes nothing
+    writes nothing, and a run leaves only the last ``KEPT_VERSIONS`` of the versions that it wrote.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     cutoffs = cutoffs_and_intakes(typed_preferences(read_deliveries(workspace, PREFERENCES, inbox, files_per_batch)))
@@ -32,8 +35,11 @@ def stream_programme_cutoffs(
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         changed = materialise(batch)
+        if changed.isEmpty():
+            return
         unchanged = stored().join(changed, ["anio", "cod_carrera"], "left_anti")
         workspace.store.write_table(LIVE_CUTOFFS, changed.unionByName(unchanged).hint("rebalance"))
+        workspace.store.retire_own_versions(LIVE_CUTOFFS, KEPT_VERSIONS)
 
     catch_up(workspace, LIVE_CUTOFFS, cutoffs.writeStream.outputMode("update").foreachBatch(upsert))
     return stored()

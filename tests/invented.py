@@ -4,6 +4,7 @@ Ability raises grades and tests alike, a private school adds ``PRIVATE_BONUS`` p
 programme selects all but a few of those who reach its bar of the year. Odd rows of every kind are mixed in.
 """
 
+import json
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -23,6 +24,8 @@ OFFERED = PROGRAMMES | {NEW_PROGRAMME: "Ingeniería Lunar", UNWEIGHTED_PROGRAMME
 WEIGHTS = {"pct_notas": 20.0, "pct_ranking": 20.0, "pct_leng": 30.0, "pct_mate1": 30.0}
 SCHOOL_TYPES = {"1": "Privado", "2": "Subvencionado", "3": "Municipal"}
 REGIONS = {"1": "Norte", "2": "Centro", "3": "Sur"}
+GRADUATE_ROW = {"area_carrera_generica": "Ingeniería Lunar", "total_titulaciones": "60"}
+OUTLINE = {"properties": {"cod_comuna": 101}, "geometry": {"coordinates": [[[-70, -30], [-71, -30], [-70, -31]]]}}
 
 
 def region_of(programme: int) -> int:
@@ -48,6 +51,8 @@ def write_invented_feeds(folder: Path) -> None:
         (feeds.CODEBOOK, _numbered([{"celda_1": line} for line in codebook])),
         (feeds.TERRITORY_CODES, _numbered([{"cod_reg": code, "region_nombre": REGIONS[code]} for code in REGIONS])),
         (feeds.AREA_RULES, [{"palabra": "INGENIER", "prioridad": 1, "area": "Tecnología"}]),
+        (feeds.GRADUATES, [GRADUATE_ROW | {"nombre_institucion": name} for name in ("U. Lunar", "U. Polar")]),
+        (feeds.COMMUNE_SHAPES, _numbered([{"codregion": 1, "feature": json.dumps(OUTLINE)}])),
     ]
     for feed, rows in tables:
         write_feed(folder, feed, rows)

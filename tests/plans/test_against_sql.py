@@ -21,16 +21,6 @@ STATEMENTS = {
     for name, statement in vars(module).items()
     if name.lower() in JOBS
 }
-LOOKUPS = (feeds.OFFER, feeds.TERRITORY_CODES, feeds.CODEBOOK, feeds.COMMUNE_SHAPES, feeds.AREA_RULES)
-RECORDS = (
-    feeds.PREFERENCES,
-    feeds.PROFILES,
-    feeds.HISTORY,
-    feeds.ENROLMENTS,
-    feeds.INSTITUTION_ENROLMENT,
-    feeds.GRADUATES,
-    feeds.REQUESTS,
-)
 NEVER_NULL = ("id_aux", "anio", "request_id", "sent_at", "cod_carrera")
 
 
@@ -47,9 +37,9 @@ def with_awkward_rows(rows: list[dict]) -> list[dict]:
 @pytest.fixture(scope="module")
 def awkward_feeds(data_dir: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
     folder = tmp_path_factory.mktemp("awkward")
-    for feed in (*LOOKUPS, *RECORDS):
+    for feed in feeds.FEEDS.values():
         rows = pyarrow.parquet.read_table(data_dir / "sf0.001" / f"{feed.name}.parquet").to_pylist()
-        write_feed(folder, feed, with_awkward_rows(rows) if feed in RECORDS else rows)
+        write_feed(folder, feed, with_awkward_rows(rows) if feed in feeds.RECORD_FEEDS else rows)
     return folder
 
 

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from cutline.domain import GRADES, ORIGIN
 from cutline.plans.data.catalogue import catalogue_build
+from cutline.plans.data.consolidation import published_feeds_consolidate
 from cutline.plans.data.enrolment import enrolment_master_build
 from cutline.plans.data.graduates import GRADUATE_STATISTICS, graduate_statistics
 from cutline.plans.data.history import HISTORY_EXPORT, admissions_history_master, applications_history_export
@@ -134,6 +135,39 @@ def test_an_enrolment_with_a_programme_that_is_no_integer_stops_the_build(spark,
         enrolment_master_build(spark, inbox, output)
 
 
+def test_an_enrolment_file_of_another_year_is_never_loaded_as_last_years(spark, inbox, output, caplog):
+    write_feed(inbox, feeds.PREFERENCES, [])
+    write_feed(inbox, feeds.PROFILES, [])
+    for year in (2025, 2026):
+        deliver(inbox / f"ArchivoMatr_Adm{year}.csv", feeds.ENROLMENTS, [{"id_aux": f"of {year}"}])
+    assert enrolment_master_build(spark, inbox, output).select("id_aux", "anio").collect() == [("of 2025", 2025)]
+    assert "file of 2026 is skipped" in caplog.text
+
+
+def test_published_files_are_consolidated_and_a_missing_one_is_named(spark, inbox, output):
+    career = {"ano": "MAT_2018", "nombre_carrera": 'arte, "nuevo"\ny otro', "total_matricula": "10,5"}
+    deliver(inbox / "dataAdmision.csv", feeds.HISTORY, [{"id_aux": "a", "anio": 2024, **FIRST_CHOICE}])
+    deliver(inbox / "dataMatricula.csv", feeds.INSTITUTION_ENROLMENT, [career, career, {}])
+    deliver(inbox / "ArchivoD_Adm2026REG.csv", feeds.PREFERENCES, [{"id_aux": "b", **FIRST_CHOICE}])
+    deliver(inbox / "ArchivoC_Adm2026REG.csv", feeds.PROFILES, [{"id_aux": "b"}] * 2)
+    deliver(inbox / "ArchivoMatr_Adm2025.csv", feeds.ENROLMENTS, [{"id_aux": "c", "ptje_pond": "junk"}])
+    with pytest.raises(FileNotFoundError, match="TITULADO_"):
+        published_feeds_consolidate(spark, inbox, output)
+    assert not output.exists()
+
+    deliver(inbox / "TITULADO_2024_web_1.csv", feeds.GRADUATES, [{"ano": "TIT_2024", "total_titulaciones": 4}])
+    expected = [
+        ("admissions", 2024, 1, 1, 655.5),
+        ("admissions", 2026, 1, 1, 655.5),
+        ("enrolments", 2025, 1, 0, 0.0),
+        ("enrolments", 2026, 2, 2, 1311.0),
+        ("institution_enrolment", 2018, 2, 2, 21.0),
+        ("institution_enrolment", None, 1, 0, 0.0),
+        ("graduates", 2024, 1, 1, 4.0),
+    ]
+    assert_same_rows(published_feeds_consolidate(spark, inbox, output), expected)
+
+
 def test_awkward_institution_names_survive_both_reading_and_export(spark, inbox, output):
     kept = {"nombre_carrera": ' arte, "nuevo"\ny más', "total_matricula": 10, "total_primer_ano": 12}
     deliver(inbox / "institution_enrolment.csv", feeds.INSTITUTION_ENROLMENT, [kept, {"total_matricula": 0}, {}])

@@ -8,7 +8,7 @@ from cutline.sources.feeds import PREFERENCES, REQUESTS
 from cutline.streaming.cutoffs import LIVE_CUTOFFS, stream_programme_cutoffs
 from cutline.streaming.requests import REQUEST_ANSWERS, stream_request_scores
 from tests.invented import CLOSED_PROGRAMME
-from tests.support import assert_same_rows, write_feed
+from tests.support import assert_same_rows, stored_folder, write_feed
 
 
 def forget_commit(output: Path, query: str, batch: int) -> None:
@@ -32,7 +32,11 @@ def test_cutoffs_take_in_late_rows_and_count_no_delivery_twice(spark, tmp_path):
     write_feed(inbox, PREFERENCES, second, "preferences_2.parquet")
     expected = [(2026, 1, 590.0, 3), (2026, 2, None, 1), (2024, 1, 0.0, 1)]
     assert_same_rows(stream_programme_cutoffs(spark, inbox, output), expected)
+
+    newest = stored_folder(output, LIVE_CUTOFFS)
+    write_feed(inbox, PREFERENCES, [first[2]], "preferences_3.parquet")
     assert_same_rows(stream_programme_cutoffs(spark, inbox, output), expected)
+    assert stored_folder(output, LIVE_CUTOFFS) == newest
 
 
 def test_each_request_is_answered_once_and_as_in_a_batch(spark, built, tmp_path):

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from cutline.plans.data.cutoffs import programme_cutoffs
 from cutline.runtime import broadcast_if_small, collect_summary, map_concurrently, materialise, shared_folder, spread
 from cutline.session import TUNING, tune
 from tests.support import physical_plan
@@ -58,3 +59,10 @@ def test_tuning_leaves_the_callers_settings_alone(spark):
     session.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
     tuned = {name: tune(session).conf.get(name) for name in TUNING}
     assert tuned == TUNING | {"spark.sql.codegen.hugeMethodLimit": "65535"}
+
+
+def test_a_job_leaves_the_callers_session_as_it_is(spark, invented):
+    session = spark.newSession()
+    before = session.conf.getAll
+    programme_cutoffs(session, invented).collect()
+    assert session.conf.getAll == before
