@@ -17,7 +17,7 @@ from cutline.llm.pii.candidates import CERTAIN_PATTERNS
 from cutline.llm.pii.detection import find_personal_data, train_span_classifier
 from cutline.llm.quality_classifier import KEEP_FROM_SCORE, score_quality, train_quality_classifier
 from cutline.llm.quality_rules import GROUP, adaptive_thresholds, apply_thresholds, sketch_signals
-from cutline.llm.sentence_pieces import decode_pieces, encode_pieces
+from cutline.llm.sentence_pieces import encode_pieces
 from cutline.llm.tables import checkpointed
 from cutline.llm.text_signals import add_signals
 from cutline.llm.vector_index import build_index
@@ -29,9 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives back its text."""
-    decoded = decode_pieces(encode_pieces(read_table(spark, folder, "documents")))
-    round_trip = F.col("decoded") == whole_text("text")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+    encoded = encode_pieces(read_table(spark, folder, "documents"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def quality_model(spark: SparkSession, folder: str) -> AdditiveModel:

@@ -37,16 +37,19 @@ USER_DEFINED, UNUSED = 4, 5
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
-    """Add ``ids``, the piece ids of each whole text, in place of any column of that name.
+    """Add ``ids``, the piece ids of each whole text, and ``round_trip``, whether they decode to exactly that text.
 
-    A null or empty text has no ids. Rows are independent, so repeated rows and empty tables stay as they are.
+    Columns of those names are replaced. A null text is the empty one, which has no ids. Rows are independent, so
+    repeated rows and empty tables stay as they are. A run of one character is a single stream however long it is,
+    and therefore much slower than other text.
     """
     path = tokenizer_file(model_path, MODEL_FILE)
 
     def encode(texts: pa.Array) -> Columns:
-        return {"ids": load_model(path).encode(texts)}
+        ids = load_model(path).encode(texts)
+        return {"ids": ids, "round_trip": pc.equal(texts, load_model(path).decode(ids))}
 
-    return add_columns(docs, encode, [whole_text(text)], "ids array<int>")
+    return add_columns(docs, encode, [whole_text(text)], "ids array<int>, round_trip boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None, ids: str = "ids") -> DataFrame:

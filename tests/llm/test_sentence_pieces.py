@@ -96,7 +96,7 @@ def test_odd_and_repeated_rows_are_encoded_whole_and_decode_to_themselves(table,
     rows = decode_pieces(encode_pieces(docs)).collect()
     assert len(rows) == len(ODD_TEXTS) + 1
     for row in rows:
-        assert (row.ids, row.decoded) == (library.encode(row.text or ""), row.text or "")
+        assert (row.ids, row.decoded, row.round_trip) == (library.encode(row.text or ""), row.text or "", True)
     assert decode_pieces(encode_pieces(docs.limit(0))).count() == 0
 
 
