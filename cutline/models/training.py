@@ -61,29 +61,28 @@ def random_part(unit: str, parts: int, purpose: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(purpose), unit), F.lit(parts))
 
 
-def folds(rows: DataFrame, unit: str, parts: int, purpose: str) -> list[tuple[DataFrame, DataFrame]]:
-    """For each random part that has rows, all other rows and its own. If only one part has any, there is no fold."""
+def folds(rows: DataFrame, unit: str, parts: int, purpose: str) -> list[Column]:
+    """For each random part that has rows, the condition that holds it out. If only one has any, there is no fold."""
     part = random_part(unit, parts, purpose)
     filled = sorted(number for (number,) in collect_summary(rows.select(part).distinct(), parts))
-    return [(rows.where(part != number), rows.where(part == number)) for number in filled if len(filled) > 1]
+    return [part == number for number in filled if len(filled) > 1]
 
 
-def fit_trees(estimator: Estimator, fitted: DataFrame, watched: DataFrame | None = None) -> Model:
-    """Fit a tree model. A booster that is given ``watched`` rows stops when its loss on them no longer falls.
+def fit_trees(estimator: Estimator, rows: DataFrame, held_out: Column | None = None) -> Model:
+    """Fit a tree model. A booster does not learn from ``held_out`` rows, and stops when their loss no longer falls.
 
     Spark refuses a category with more values than there are rows. Repeating every row, and asking as many times more
     rows of each leaf, satisfies it without changing what is learnt.
     """
-    n_rows = fitted.limit(TREE_BINS).count()
-    if not n_rows:
+    marked = rows.withColumn("_held_out", F.lit(False) if held_out is None else held_out)
+    n_fitted = marked.where("NOT _held_out").limit(TREE_BINS).count()
+    if not n_fitted:
         raise ValueError(NO_ROWS)
-    repeats = math.ceil(TREE_BINS / n_rows)
-    rows = fitted.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))).drop("_repeat")
+    repeats = math.ceil(TREE_BINS / n_fitted)
     estimator.setMinInstancesPerNode(repeats * estimator.getMinInstancesPerNode())
-    if watched is not None:
-        rows = union_tagged("_watched", {False: rows, True: watched})
-        estimator.setParams(validationIndicatorCol="_watched", validationTol=ROUNDING_NOISE)
-    return estimator.fit(rows)
+    if held_out is not None:
+        estimator.setParams(validationIndicatorCol="_held_out", validationTol=ROUNDING_NOISE)
+    return estimator.fit(marked.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats)))))
 
 
 def useful_rounds(boosters: Sequence[Model]) -> int:
@@ -93,7 +92,7 @@ def useful_rounds(boosters: Sequence[Model]) -> int:
 
 def fit_until_stale(booster: Callable[[], Estimator], rows: DataFrame, unit: str) -> Model:
     """Find on a held-out tenth of the units how many trees lower the loss, then fit that many on all rows."""
-    trials = [fit_trees(booster(), *fold) for fold in folds(rows, unit, STOPPING_PARTS, "stopping")[:1]]
+    trials = [fit_trees(booster(), rows, fold) for fold in folds(rows, unit, STOPPING_PARTS, "stopping")[:1]]
     return fit_trees(booster().setMaxIter(useful_rounds(trials)), rows)
 
 

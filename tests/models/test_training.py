@@ -23,9 +23,9 @@ def test_training_on_nothing_says_so(table):
         layout(table([], "x int"))
 
 
-def test_empty_folds_are_skipped_and_no_row_is_on_both_sides(spark):
-    splits = folds(spark.range(3), "id", 50, "test")
-    assert [(seen.count(), held.count(), seen.intersect(held).count()) for seen, held in splits] == [(2, 1, 0)] * 3
+def test_empty_folds_are_skipped_and_none_holds_out_every_row(spark):
+    rows = spark.range(3)
+    assert sorted(rows.where(fold).collect() for fold in folds(rows, "id", 50, "test")) == [[(0,)], [(1,)], [(2,)]]
     assert folds(spark.range(1), "id", 50, "test") == []
 
 
