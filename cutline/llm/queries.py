@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.llm.additive_model import AdditiveModel
-from cutline.llm.batches import whole_text
 from cutline.llm.jaccard_join import jaccard_classes
 from cutline.llm.language_id import identify_language, train_language_model
 from cutline.llm.neighbours import nearest_neighbours

@@ -40,8 +40,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "t
     """Add ``ids``, the piece ids of each whole text, and ``round_trip``, whether they decode to exactly that text.
 
     Columns of those names are replaced. A null text is the empty one, which has no ids. Rows are independent, so
-    repeated rows and empty tables stay as they are. A run of one character is a single stream however long it is,
-    and therefore much slower than other text.
+    repeated rows and empty tables stay as they are.
     """
     path = tokenizer_file(model_path, MODEL_FILE)
 

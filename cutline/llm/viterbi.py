@@ -4,7 +4,9 @@ A stream keeps scores only for a window as long as the longest piece, and backpo
 converged. Whatever all surviving paths agree on is committed and forgotten.
 """
 
-from collections.abc import Callable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -14,6 +16,8 @@ MAX_PIECE_CHARS = 62
 CODE_POINT_BITS = 21
 MEMO_BITS = 21
 STREAMS_AT_ONCE = 1 << 15
+# A longer stream would soon be the only one running, and arrays of one element are slower than plain numbers.
+LONE_STREAM_CHARS = 512
 # The odd 64-bit number nearest to 2^64 divided by the golden ratio, as used in multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,8 +102,12 @@ def best_pieces(points: np.ndarray, bounds: np.ndarray, matcher: PieceMatcher, s
     before the first. The longer last piece wins a tie.
     """
     chosen = np.full(len(points), NO_PIECE, np.int32)
-    longest_first = np.argsort(-np.diff(bounds))
-    for first in range(0, len(longest_first), STREAMS_AT_ONCE):
+    longest_first, n_lone = np.argsort(-np.diff(bounds)), np.count_nonzero(np.diff(bounds) > LONE_STREAM_CHARS)
+    for stream in longest_first[:n_lone]:
+        own = slice(bounds[stream], bounds[stream + 1])
+        for position, piece in _search_alone(points[own], matcher, step_scores):
+            chosen[own.start + position] = piece
+    for first in range(n_lone, len(longest_first), STREAMS_AT_ONCE):
         streams = longest_first[first : first + STREAMS_AT_ONCE]
         _Search(points, bounds[streams], bounds[streams + 1], matcher, step_scores, chosen).run()
     return chosen
@@ -166,3 +174,34 @@ class _Search:
                 undecided += 1
             here[:] = (here | (here & 1) << self._matcher.lengths[pieces]) >> 1
         del self._backpointers[: len(self._backpointers) - undecided]
+
+
+def _search_alone(points: np.ndarray, matcher: PieceMatcher, step_scores: StepScores) -> Iterator[tuple[int, int]]:
+    """The same search for one stream: each piece with the position of its last character, as it is committed."""
+
+    @lru_cache(maxsize=1 << 16)
+    def advance(state: int, point: int) -> tuple[int, list[tuple[int, int]]]:
+        states = matcher.advance(np.array([state]), np.array([point]))
+        pieces = matcher.matches(states)[0]
+        return states.item(), list(zip(matcher.lengths[pieces].tolist(), pieces.tolist(), strict=True))
+
+    @lru_cache(maxsize=1 << 16)
+    def step(previous: int, piece: int) -> float:
+        return step_scores(np.array([previous]), np.array([piece])).item()
+
+    window = deque([(0.0, 1, matcher.unknown)], maxlen=int(matcher.lengths.max()))
+    state, backpointers, due = 0, [], window.maxlen
+    for position, point in enumerate(map(int, points)):
+        state, matches = advance(state, point)
+        window.append(max((window[-n][0] + step(window[-n][2], piece), n, piece) for n, piece in matches))
+        backpointers.append(window[-1])
+        finished = position == len(points) - 1
+        if finished or len(backpointers) >= due:
+            paths, undecided = 1 if finished else (2 << int(matcher.open_chars[state])) - 1, 0
+            for back, (_, length, piece) in enumerate(reversed(backpointers)):
+                if paths == 1:
+                    yield position - back, piece
+                undecided += paths.bit_count() > 1
+                paths = (paths | (paths & 1) << length) >> 1
+            del backpointers[: len(backpointers) - undecided]
+            due = 2 * undecided + window.maxlen

@@ -1,5 +1,7 @@
 from functools import cache
+from itertools import islice
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +49,11 @@ def segment(streams: list[str]) -> list[np.ndarray]:
 
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.text("aab?", min_size=1, max_size=60), min_size=1, max_size=8))
-def test_the_streaming_search_finds_the_best_segmentation(streams):
-    for stream, pieces in zip(streams, segment(streams)):
+def test_the_search_finds_the_best_segmentation_side_by_side_and_alone(streams):
+    with patch.object(viterbi, "LONE_STREAM_CHARS", 0):
+        one_by_one = segment(streams)
+    for stream, pieces, alone in zip(streams, segment(streams), one_by_one):
+        assert list(pieces) == list(alone)
         assert "".join(list(PIECES)[piece] or "?" for piece in pieces) == stream
         assert SCORES[pieces].sum() == best_score(stream)
 
@@ -61,10 +66,17 @@ def test_backpointers_are_dropped_once_paths_converge(monkeypatch):
         commit(search, position)
 
     monkeypatch.setattr(viterbi._Search, "_commit", watched)
+    monkeypatch.setattr(viterbi, "LONE_STREAM_CHARS", 10_000)
     segment(["aabbab" * 300])
     assert max(retained) <= 5 * max(map(len, PIECES))
 
 
+def test_a_lone_stream_commits_pieces_long_before_its_end():
+    readable_start = [*code_points("aabbab" * 5), *[None] * 100]
+    committed = viterbi._search_alone(readable_start, PieceMatcher(list(PIECES), 0), lambda _, pieces: SCORES[pieces])
+    assert len(list(islice(committed, 5))) == 5
+
+
 def test_a_full_memo_starts_afresh_and_stays_right(monkeypatch):
     monkeypatch.setattr(viterbi, "MEMO_BITS", 6)
     numbers = np.arange(500) % 170
@@ -92,9 +104,10 @@ def test_a_model_with_user_defined_pieces_is_refused(path):
 
 
 def test_odd_and_repeated_rows_are_encoded_whole_and_decode_to_themselves(table, library):
-    docs = table([(text, "clash", 1) for text in [*ODD_TEXTS, "a"]], "text string, ids string, decoded int")
+    texts = [*ODD_TEXTS, "a", "GATTACA" * 20_000]
+    docs = table([(text, "clash", 1) for text in texts], "text string, ids string, decoded int")
     rows = decode_pieces(encode_pieces(docs)).collect()
-    assert len(rows) == len(ODD_TEXTS) + 1
+    assert len(rows) == len(texts)
     for row in rows:
         assert (row.ids, row.decoded, row.round_trip) == (library.encode(row.text or ""), row.text or "", True)
     assert decode_pieces(encode_pieces(docs.limit(0))).count() == 0
