@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 
@@ -36,6 +36,8 @@ BOILERPLATE_WORDS = frozenset("""
     login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     reply respond responses search share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar
     topbar widget""".split())
+# What follows one of these, as in "has-sidebar", names another part.
+RELATING_WORDS = frozenset({"has", "no", "with", "without"})
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SENTENCE_ENDS = tuple(".!?。！？")
 
@@ -68,9 +70,10 @@ def describe(pages: Sequence[Dom]) -> tuple[Forest, np.ndarray]:
     chars, plain, blocks = map(forest.sum_below, (own_chars, own_plain, role["text"]))
     sentences = forest.sum_below(np.array([text.endswith(SENTENCE_ENDS) for text in texts]))
 
-    # A name like "with-sidebar", or a form, on what wraps the whole article does not mark it as boilerplate.
+    # A form or a misleading name on what wraps the whole article does not mark it as boilerplate.
     has_title = holds(role["title"])
-    wraps_article = holds(role["main"] | role["article"] & has_title) | has_title & (share_of_page(plain) > 0.5)
+    dominates = (share_of_page(plain) > 0.5) & has_title | (share_of_page(chars) == 1)
+    wraps_article = dominates | holds(role["main"] | role["article"] & has_title)
     marked = (role["chrome"] | role["header"] | named_boilerplate) & ~wraps_article
     in_article = forest.max_above(role["article"] | role["main"] | named_content)
     marked &= ~(has_title & in_article)
@@ -117,6 +120,7 @@ def describe(pages: Sequence[Dom]) -> tuple[Forest, np.ndarray]:
 
 @lru_cache(maxsize=4096)
 def _hints(name: str) -> tuple[bool, bool]:
-    words = {word.lower() for word in NAME_WORD.findall(name)}
+    in_order = ["", *map(str.lower, NAME_WORD.findall(name))]
+    words = {word for before, word in pairwise(in_order) if before not in RELATING_WORDS}
     boilerplate = not words.isdisjoint(BOILERPLATE_WORDS)
     return not boilerplate and not words.isdisjoint(CONTENT_WORDS), boilerplate

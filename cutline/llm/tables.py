@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cutline.llm.batches import unused_name
 from cutline.runtime import BROADCAST_BYTES, scratch_folder, shared_folder
+from cutline.sources.files import Files
 
 LOOKUP_COPIES = 16
 
@@ -16,9 +17,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def written(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet: compressed, and later passes read only the columns that they need."""
+    """Like ``checkpointed``, but as Parquet: compressed, and later passes read only the columns that they need.
+
+    The table gets a new folder of its own, which goes when the application ends.
+    """
     folder = scratch_folder(df.sparkSession)
     df.write.parquet(folder)
+    Files(df.sparkSession, folder).remove_on_exit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
