@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.models.encoding import MAX_CATEGORIES, CategoryEncoder
-from cutline.operators.ordering import number_rows
-from cutline.operators.reshape import union_tagged
 from cutline.runtime import collect_summary, materialise
 
 FEATURES = "features"
+FEATURES_FILE = "features.json"
 # Trees need a bin for every code of a categorical feature.
 TREE_BINS = MAX_CATEGORIES + 1
 # Spark's trees take no nulls. Far below every real value, "missing" is one split away from all of them.
@@ -29,6 +28,7 @@ LEAF_ROWS = 20
 BOOSTING_ROWS_PER_TASK = 100_000
 FOREST_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
+LOTS_PER_TASK = 64
 
 STOPPING_PARTS = 10
 # A loss that changes by less than this share has not fallen.
@@ -43,17 +43,21 @@ def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
 
 
 def settle(rows: DataFrame, rows_per_task: int) -> DataFrame:
-    """Store training rows in an order and partitioning that depend on their content alone.
+    """Store training rows, which are read twice, in an order and partitioning that depend on their content alone.
 
-    Spark ML seeds its sampling per partition, so this is what makes the same rows give the same model. Rows are
-    dealt out by their number and not by their hash, so that a large set of equal rows spreads over all tasks.
+    Spark ML seeds its sampling per partition, so this is what makes the same rows give the same model. Equal rows
+    travel as a count, which is divided into lots so that a large set of them spreads over all tasks.
     """
-    numbered = number_rows(rows, [], rows.columns, "_place")
-    n_rows = numbered.count()
+    n_rows = rows.count()
     if not n_rows:
         raise ValueError(NO_ROWS)
     tasks = task_count(rows.sparkSession, n_rows, rows_per_task)
-    return materialise(numbered.repartition(tasks, "_place").sortWithinPartitions("_place").select(rows.columns))
+    copies, lot = F.col("_copies"), F.col("_lot")
+    n_lots = F.least(copies, F.lit(LOTS_PER_TASK * tasks))
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    lots = counted.withColumn("_lot", F.explode(F.sequence(F.lit(1), n_lots)))
+    dealt = lots.repartition(tasks, *rows.columns, lot).sortWithinPartitions(*rows.columns, lot)
+    return materialise(dealt.select(*rows.columns, F.explode(F.sequence(lot, copies, n_lots))).select(rows.columns))
 
 
 def random_part(unit: str, parts: int, purpose: str) -> Column:

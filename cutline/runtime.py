@@ -19,6 +19,7 @@ from cutline.session import SHUFFLE_WIDTH, is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 * 1024 * 1024
 SUMMARY_ROWS = 100_000
+CONCURRENCY_SETTING = "spark.cutline.concurrentJobs"
 CONCURRENT_JOBS = 12
 
 Item = TypeVar("Item")
@@ -101,7 +102,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply ``work``, which submits Spark jobs, to all items side by side. Results keep the order of the items."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENCY_SETTING, str(CONCURRENT_JOBS)))) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 

@@ -1,7 +1,6 @@
 """Folder listings and small text files on whatever file system Spark is configured for."""
 
 import json
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,14 +21,10 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def stamps(self, path: str, skip_folders: tuple[str, ...] = ()) -> Iterator[tuple[str, int, int]]:
-        """The path, size and time of change of a file, or of all in a folder but its subfolders with those endings."""
-        for entry in self._system.listStatus(self._path(path)) if self.exists(path) else ():
-            found = entry.getPath().toString()
-            if entry.isFile():
-                yield found, entry.getLen(), entry.getModificationTime()
-            elif not found.endswith(skip_folders):
-                yield from self.stamps(found, skip_folders)
+    def file_stamp(self, path: str) -> str | None:
+        """The name, size and time of change of a file; nothing if the path is a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}" if status.isFile() else None
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -61,3 +56,6 @@ class Files:
 
     def remove(self, folder: str) -> None:
         self._system.delete(self._path(folder), True)
+
+    def remove_on_exit(self, path: str) -> None:
+        self._system.deleteOnExit(self._path(path))

@@ -1,9 +1,7 @@
 """What a job sees of the outside: the raw feeds in one folder and the stored results in another."""
 
-import hashlib
 import json
 import logging
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cutline.functions.columns import ColumnOrName, as_column, finite
 from cutline.runtime import collect_summary, scratch_folder
-from cutline.sources.delimited import find_deliveries, read_delimited, write_delimited
+from cutline.sources.delimited import feed_files, find_deliveries, read_delimited, write_delimited
 from cutline.sources.feeds import COMMUNE_SHAPES, FEEDS, YEAR, Feed
 from cutline.sources.files import Files
-from cutline.sources.geojson import read_feature_collections
+from cutline.sources.geojson import FILE_PATTERN, read_feature_collections
 from cutline.sources.keyed_json import read_keyed_json, write_keyed_json
 from cutline.sources.store import Store
 
@@ -132,11 +130,15 @@ class Workspace:
         return self._inputs.exists(self._table(feed))
 
     def _stamp(self, feed: Feed) -> str:
-        """A digest of the names, sizes and times of a feed's files; empty if it has none."""
-        pattern = r"\.geojson$" if feed is COMMUNE_SHAPES else feed.path_pattern
-        loose = (file for file in self._inputs.stamps(self.input_dir, (".parquet",)) if re.search(pattern, file[0]))
-        files = sorted(self._inputs.stamps(self._table(feed))) or sorted(loose)
-        return hashlib.sha256(repr(files).encode()).hexdigest() if files else ""
+        """A text that changes with the names, sizes and times of a feed's files; empty if it has none."""
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        if self._inputs.exists(self._table(feed)):
+            return self._inputs.file_stamp(self._table(feed)) or _digest(listing.load(self._table(feed)))
+        if not self._inputs.exists(self.input_dir):
+            return ""
+        if feed is COMMUNE_SHAPES:
+            return _digest(listing.load(self.input_dir, pathGlobFilter=FILE_PATTERN))
+        return _digest(feed_files(self.spark, self.input_dir, feed))
 
     def _changed_feeds(self, name: str) -> list[str]:
         """The feeds of ``name`` of which the input folder holds another delivery than those it was made from."""
@@ -149,3 +151,7 @@ def without_nan(rows: DataFrame, feed: Feed) -> DataFrame:
     """In the feeds NaN and infinity mean "no value"; from here on only null does."""
     doubles = {name: finite(name) for name, data_type in feed.columns.items() if data_type == "double"}
     return rows.withColumns(doubles) if doubles else rows
+
+
+def _digest(listing: DataFrame) -> str:
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or ""
