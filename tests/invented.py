@@ -25,7 +25,10 @@ WEIGHTS = {"pct_notas": 20.0, "pct_ranking": 20.0, "pct_leng": 30.0, "pct_mate1"
 SCHOOL_TYPES = {"1": "Privado", "2": "Subvencionado", "3": "Municipal"}
 REGIONS = {"1": "Norte", "2": "Centro", "3": "Sur"}
 GRADUATE_ROW = {"area_carrera_generica": "Ingeniería Lunar", "total_titulaciones": "60"}
-OUTLINE = {"properties": {"cod_comuna": 101}, "geometry": {"coordinates": [[[-70, -30], [-71, -30], [-70, -31]]]}}
+OUTLINE = {
+    "properties": {"cod_comuna": 101},
+    "geometry": {"type": "Polygon", "coordinates": [[[-70, -30], [-71, -30], [-70, -31]]]},
+}
 
 
 def region_of(programme: int) -> int:
