@@ -9,15 +9,10 @@ from pytest import approx
 
 from cutline.llm.pii.detection import SpanClassifier, find_personal_data, mask_personal_data, train_span_classifier
 from cutline.llm.pii.label_model import PRIOR_RELIABILITY, estimate_reliabilities
+from tests.llm.brute_force import PLAIN_PATTERNS, certain_spans
 from tests.llm.corpus import ODD_TEXTS
 from tests.support import physical_plan
 
-PLAIN_PATTERNS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
-    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
-    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-}
 FRAGMENTS = [
     *"a@b.example x_y @ . - + ( ) 7 00 🙂 é 10.0.0.1 192.0.2.256 0255.1.2.3 4111111111111111 +1 555 0100".split(),
     *["+1 (202) 555-0143", "4111 1111 1111 1111", " ", " ", " ", "\n"],
@@ -36,22 +31,6 @@ CLEAN = [
 ]
 
 
-def luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
-
-
-def certain_spans(text: str) -> list[tuple[str, int, int]]:
-    def passes(kind: str, value: str) -> bool:
-        digits = re.sub("[^0-9]", "", value)
-        if kind == "ip":
-            return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15}[kind]
-
-    matches = ((kind, found) for kind, pattern in PLAIN_PATTERNS.items() for found in re.finditer(pattern, text))
-    spans = [(kind, *found.span()) for kind, found in matches if passes(kind, found[0])]
-    return sorted(spans, key=lambda span: span[1])
-
-
 @pytest.fixture(scope="module")
 def classifier(table) -> SpanClassifier:
     return train_span_classifier(table(zip([*MASKED, *CLEAN, None] * 5), "text string"))

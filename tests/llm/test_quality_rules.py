@@ -1,8 +1,5 @@
 """The junk in these tests is made up from prose."""
 
-import re
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from hypothesis import example, given, settings
@@ -13,25 +10,11 @@ from pytest import approx
 from cutline.llm.quality_rules import filter_by_rules
 from cutline.llm.quantile_sketch import RELATIVE_ERROR, quantiles, sketch
 from cutline.llm.text_signals import count_signals
+from tests.llm.brute_force import counted_plainly
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 
 
-def counted_plainly(text: str) -> dict[str, int]:
-    words = re.findall(r"[^\x20\x09-\x0D]+", text)
-    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_distinct_words": len(set(words)),
-        "n_symbols": len(re.findall("[#*$%&|<>]", text)),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}),
-    }
-
-
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.text("aab  \n\r\x0b#é ", max_size=50), min_size=1, max_size=5))
 @example(ODD_TEXTS[1:])

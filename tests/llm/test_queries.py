@@ -8,8 +8,7 @@ import pandas
 import pytest
 
 from cutline.llm import queries, sql
-from tests.llm.test_pii import PLAIN_PATTERNS, certain_spans
-from tests.llm.test_quality_rules import counted_plainly
+from tests.llm.brute_force import PLAIN_PATTERNS, certain_spans, counted_plainly
 from tests.support import assert_matches_sql, sql_frame
 
 
