@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cutline.llm.batches import Columns, map_slices
 from cutline.llm.components import first_reachable
+from cutline.llm.hot_keys import HotKeys
 from cutline.llm.shingles import SKETCH_SIZE, SKETCH_TOKEN
 from cutline.llm.tables import checkpointed
 from cutline.runtime import broadcast_if_small
@@ -86,18 +87,19 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
     for depth in range(1, search.max_depth + 1):
         entries = _children(to_split, search.branches)
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-        large = broadcast_if_small(sizes.where(F.col("size") > search.small_bucket).drop("size"))
-        small.append(entries.join(large, "bucket", "left_anti"))
+        large = broadcast_if_small(sizes.where(F.col("size") > search.small_bucket))
+        hot = HotKeys.among(large, "bucket", weight="size")
+        small.append(hot.join(entries, large, "bucket", "id", "left_anti"))
         if large.isEmpty():
             break
         own_buckets = F.collect_list(F.struct("bucket", "first")).alias("buckets")
-        places = entries.join(large, "bucket").groupBy("id").agg(own_buckets)
+        places = hot.join(entries, large, "bucket", "id").groupBy("id").agg(own_buckets)
         still_crowded = checkpointed(still_crowded.select("id", "sketch").join(places, "id"))
         crowded = settled = still_crowded.select("id", "sketch", F.inline("buckets"))
         if depth < search.max_depth:
             cohesion = crowded.groupBy("bucket").agg(_mean_similarity().alias("similarity"))
             loose = broadcast_if_small(cohesion.where(F.col("similarity") < (1 - COHESION_SLACK) * search.threshold))
-            to_split, settled = crowded.join(loose, "bucket", "left_semi"), crowded.join(loose, "bucket", "left_anti")
+            to_split, settled = (hot.join(crowded, loose, "bucket", "id", how) for how in ("left_semi", "left_anti"))
         kept_together.append(settled.select(F.col("id").alias("a"), F.col("first").alias("b")))
     compared = _brute_force(reduce(DataFrame.unionByName, small), sets, search.least_shared)
     return reduce(DataFrame.unionByName, kept_together, compared)

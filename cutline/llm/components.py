@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cutline.llm.hot_keys import HotKeys
 from cutline.llm.tables import checkpointed
 
 
@@ -23,13 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lower_end = F.when(ranks[0] <= ranks[1], F.col("a")).otherwise(F.col("b"))
         ends = edges.withColumn("id", F.explode(F.array("a", "b")))
         merges.append(checkpointed(ends.groupBy("id").agg(F.min_by(lower_end, F.least(*ranks)).alias("component"))))
-        for end in "ab":
-            edges = _renamed(edges, end, merges[-1])
+        hubs = HotKeys.among(ends, "id")
+        for end, other_end in ("ab", "ba"):
+            edges = _renamed(edges, end, merges[-1], hubs, other_end)
         edges = checkpointed(edges.where("a != b").distinct())
 
     labels = merges.pop()
     while merges:
-        labels = _renamed(merges.pop(), "component", labels)
+        earlier = merges.pop()
+        labels = _renamed(earlier, "component", labels, HotKeys.among(earlier, "component"), "id")
     return labels
 
 
@@ -50,6 +53,7 @@ def first_reachable(n_nodes: int, linked: Callable[[int, np.ndarray], np.ndarray
     return firsts
 
 
-def _renamed(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _renamed(df: DataFrame, column: str, labels: DataFrame, hot: HotKeys, deal_by: str) -> DataFrame:
     names = labels.select(F.col("id").alias(column), F.col("component").alias("new_name"))
-    return df.join(names, column, "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    named = hot.join(df, names, column, deal_by, "left")
+    return named.withColumn(column, F.coalesce("new_name", column)).drop("new_name")

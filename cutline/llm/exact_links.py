@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cutline.llm.batches import Columns, add_columns, list_array, map_slices
 from cutline.llm.components import first_reachable
+from cutline.llm.hot_keys import HotKeys
 from cutline.llm.shingles import shingle_sets
 from cutline.llm.tables import checkpointed
 from cutline.llm.text_arrays import dense_codes
@@ -47,7 +48,9 @@ def verify_groups(members: DataFrame, threshold: float, shingle_words: int) -> D
     of its group that are similar to it, and the edges from ``id`` to ``reaches`` connect what such links connect.
     """
     similar = JaccardTest(threshold)
-    deltas = _deltas(checkpointed(members), shingle_words)
+    members = checkpointed(members)
+    crowds = HotKeys.among(members, "component")
+    deltas = _deltas(members, crowds, shingle_words)
     deltas = checkpointed(deltas.withColumn("close", similar(F.size("delta").cast("long"), F.col("size"))))
 
     def blocks(among: Column) -> Column:
@@ -58,7 +61,7 @@ def verify_groups(members: DataFrame, threshold: float, shingle_words: int) -> D
         blocks(F.col("close")).alias("close_blocks"),
         blocks(~F.col("close")).alias("far_blocks"),
     )
-    placed = deltas.join(checkpointed(groups), "component")
+    placed = crowds.join(deltas, checkpointed(groups), "component", "id")
     among_close = placed.where("close").selectExpr("id", "close_copies - copies AS links", "component AS reaches")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -70,7 +73,7 @@ def verify_groups(members: DataFrame, threshold: float, shingle_words: int) -> D
     return among_close.unionByName(map_slices(_tiles(placed), compare, "id long, links long, reaches long"))
 
 
-def _deltas(members: DataFrame, shingle_words: int) -> DataFrame:
+def _deltas(members: DataFrame, crowds: HotKeys, shingle_words: int) -> DataFrame:
     def subtract(texts: pa.Array, pivots: pa.Array) -> Columns:
         distinct = pivots.dictionary_encode()
         bases = shingle_sets(distinct.dictionary, shingle_words)
@@ -79,7 +82,7 @@ def _deltas(members: DataFrame, shingle_words: int) -> DataFrame:
         return {"delta": list_array(deltas)}
 
     pivots = members.where("id = component").select("component", F.col("text").alias("pivot"))
-    paired = members.join(pivots, "component")
+    paired = crowds.join(members, pivots, "component", "id")
     return add_columns(paired, subtract, [F.col("text"), F.col("pivot")], "delta array<long>").drop("text", "pivot")
 
 

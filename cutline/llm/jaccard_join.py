@@ -14,6 +14,7 @@ from cutline.llm.batches import Columns, add_columns, unused_name, whole_text
 from cutline.llm.chosen_path import ChosenPaths, candidate_edges
 from cutline.llm.components import connected_components
 from cutline.llm.exact_links import verify_groups
+from cutline.llm.hot_keys import HotKeys
 from cutline.llm.shingles import min_hashes, shingle_sets
 from cutline.llm.tables import checkpointed, written
 from cutline.runtime import broadcast_if_small
@@ -83,12 +84,15 @@ def _classify(docs: DataFrame, search: ChosenPaths, shingle_words: int, key: str
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
     linked = checkpointed(classes.join(links, "id").join(sets.select("id", "row"), "id"))
     leaders = checkpointed(linked.groupBy("component").agg(F.min("row").alias("leader")))
-    outcomes = sets.join(linked.drop("row").join(leaders, "component"), "id", "left").select(
+    led = HotKeys.among(linked, "component").join(linked.drop("row"), leaders, "component", "id")
+    outcomes = sets.join(led, "id", "left").select(
         "fingerprint",
         F.coalesce("leader", "row").alias("leader"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return rows.join(outcomes, "fingerprint", "left").select(
+    # Only its place in the written table tells a row from an exact repeat of it.
+    floods, place = HotKeys.among(rows, "fingerprint"), F.monotonically_increasing_id()
+    return floods.join(rows, outcomes, "fingerprint", place, "left").select(
         "row", F.coalesce("leader", "row").alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 

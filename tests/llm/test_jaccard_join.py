@@ -3,9 +3,10 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pytest import approx
 
-from cutline.llm import exact_links
+from cutline.llm import exact_links, hot_keys
 from cutline.llm.chosen_path import ChosenPaths
 from cutline.llm.components import connected_components
 from cutline.llm.jaccard_join import drop_near_duplicates, jaccard_classes
@@ -59,7 +60,9 @@ def test_a_long_chain_is_one_component(table):
     assert len({labels[n] for n in range(41)}) == 1 and labels[100] == labels[101] != labels[0] and 200 not in labels
 
 
-def test_links_and_classes_equal_brute_force_when_buckets_are_split_and_groups_tiled(table, monkeypatch):
+@pytest.mark.parametrize("rows_per_salt", [hot_keys.ROWS_PER_SALT, 10], ids=["plain", "salted"])
+def test_links_and_classes_equal_brute_force_when_buckets_are_split_and_groups_tiled(table, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", rows_per_salt)
     monkeypatch.setattr(exact_links, "BLOCK_WEIGHT", 10 * exact_links.MEMBER_WEIGHT)
     original, passage = numbered("a", 0, 150), numbered("p", 0, 40)
     texts = [
