@@ -27,6 +27,7 @@ ROLES = {
     "cell": "td th",
 }
 ROLE_OF_TAG = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
+MINOR_HEADINGS = frozenset({"h3", "h4", "h5", "h6"})
 
 # Words by which authors name the parts of a page.
 CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
@@ -40,6 +41,9 @@ BOILERPLATE_WORDS = frozenset("""
 RELATING_WORDS = frozenset({"has", "no", "with", "without"})
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 SENTENCE_ENDS = tuple(".!?。！？")
+# A comment or a teaser is a short label or a link, followed by a few blocks.
+LABEL_CHARS = 30
+ENTRY_BLOCKS = 4
 
 
 def join_trees(parents: Sequence[Sequence[int]], depths: Sequence[Sequence[int]]) -> Forest:
@@ -91,6 +95,24 @@ def describe(pages: Sequence[Dom]) -> tuple[Forest, np.ndarray]:
     titles = role["title"] & ~in_marked
     titled = np.bincount(container, titles, len(nodes)) > 0
 
+    # Without telling names, comments and teasers show in their shape, and an article's heading in its place.
+    first_block = np.minimum.accumulate(np.where(role["text"], nodes, nodes[-1])[::-1])[::-1]
+    in_heading = forest.max_above(role["title"] | role["heading"])
+    is_label = ((own_chars <= LABEL_CHARS) | (own_plain == 0)) & ~in_heading & ~forest.max_above(role["paragraph"])
+    entry = ~wraps_text & (blocks > 1) & (blocks <= ENTRY_BLOCKS) & is_label[first_block] & holds(role["paragraph"])
+    lists_entries = forest.sum_below(own_chars * forest.max_above(entry)) > 0.7 * chars
+    minor_heading = forest.max_above(np.array([tag in MINOR_HEADINGS for page in pages for tag in page.tags]))
+    box = ~wraps_text & minor_heading[first_block]
+    next_block = first_block[np.minimum(first_block + 1, nodes[-1])]
+    heads_richest = in_heading & (root[next_block] == root) & forest.max_above(richest)[next_block]
+
+    declared = in_article & ~in_marked
+    beside_declared = holds(declared & role["text"])[root] & ~holds(declared)
+    before_title = holds(titles)[root] & ~holds(titles) & (titles.cumsum() == titles.cumsum()[root])
+    named = np.array([bool(name) for page in pages for name in page.names])
+    part = forest.max_above(np.where(named | role["root"] | role["cell"] | role["article"], nodes, 0))
+    link_share = (chars - plain) / np.maximum(chars, 1)
+
     columns = [
         *role.values(),
         named_content,
@@ -105,11 +127,27 @@ def describe(pages: Sequence[Dom]) -> tuple[Forest, np.ndarray]:
         holds(richest),
         forest.max_above(richest),
         holds(np.array(["©" in text for text in texts])),
+        forest.max_above(entry),
+        forest.max_above(lists_entries & ~wraps_text & (part == nodes) & ~role["root"]),
+        lists_entries[part],
+        box[part],
+        heads_richest,
+        declared,
+        beside_declared,
+        before_title,
+        named & ~named_content,
+        blocks[part] == 1,
+        holds(titles)[part],
+        holds(richest)[part],
+        (in_heading & ~minor_heading)[first_block[part]],
+        share_of_page(prose)[part],
         blocks == 0,
         np.log1p(chars) / 4,
         np.log1p(blocks) / 2,
         np.log1p(chars / np.maximum(blocks, 1)) / 4,
-        (chars - plain) / np.maximum(chars, 1),
+        link_share,
+        link_share * declared,
+        link_share[container],
         sentences / np.maximum(blocks, 1),
         share_of_page(plain),
         share_of_page(prose),

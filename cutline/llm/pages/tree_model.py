@@ -7,6 +7,7 @@ it together, one depth at a time.
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
@@ -64,7 +65,8 @@ class TreeModel:
             log_partition += log_sums
             if nodes is not forest.roots:
                 messages[nodes] = marginals[nodes] @ potentials.T
-                np.add.at(evidence, forest.parents[nodes], np.log(messages[nodes]))
+                for of_state, sent in zip(evidence.T, np.log(messages[nodes]).T, strict=True):
+                    np.add.at(of_state, forest.parents[nodes], sent)
 
         pair_counts = np.zeros_like(potentials)
         for nodes in forest.levels:
@@ -93,10 +95,13 @@ def fit_tree_model(forest: Forest, features: np.ndarray, states: np.ndarray, n_s
 
 
 def _normalised(log_weights: np.ndarray) -> tuple[np.ndarray, float]:
-    """Each row as probabilities, and the sum of the logarithms of what the rows were divided by."""
-    peaks = log_weights.max(axis=1, keepdims=True)
+    """Each row as probabilities, and the sum of the logarithms of what the rows were divided by.
+
+    NumPy reduces a few long columns much faster than many short rows.
+    """
+    peaks = reduce(np.maximum, log_weights.T)[:, None]
     weights = np.exp(log_weights - peaks)
-    sums = weights.sum(axis=1, keepdims=True)
+    sums = reduce(np.add, weights.T)[:, None]
     return weights / sums, float((peaks + np.log(sums)).sum())
 
 
