@@ -1,11 +1,24 @@
 """Jobs on a few made-up rows, against results worked out by hand."""
 
+import math
+from statistics import NormalDist, fmean
+
 import pytest
 
 from cutline.cli import find_jobs
 from cutline.plans.advice.programmes import graduate_gender_split, programme_weight_profile
 from cutline.plans.advice.requests import request_weighted_score
-from cutline.plans.analysis.shapes import history_histograms, history_outlier_report, route_score_box_stats
+from cutline.plans.analysis.determinants import school_type_level_box_stats
+from cutline.plans.analysis.shapes import (
+    history_histograms,
+    history_outlier_report,
+    outcome_score_density,
+    outcome_score_histograms,
+    profile_score_box_stats,
+    profile_score_histograms,
+    route_score_box_stats,
+    school_type_nem_density,
+)
 from cutline.plans.data.audit import master_trace_audit
 from cutline.plans.data.build import access_dataset_build
 from cutline.plans.data.catalogue import CATALOGUE
@@ -50,6 +63,18 @@ def flooded(tmp_path_factory) -> str:
     return lay_out(tmp_path_factory.mktemp("flooded"), **{name: own * COPIES for name, own in rows.items()})
 
 
+@pytest.fixture(scope="module")
+def three_people(tmp_path_factory) -> str:
+    """Two are selected from a municipal school, and one waits from a school of unknown type and has no grade score."""
+    people = [("a", 24, "3", "600", "600"), ("b", 24, "3", "720", "720"), ("c", 25, "9", "500", "0")]
+    choices, profiles = [], [PROFILE | {"id_aux": "last year", "anio": 2025}]
+    for person, status, school, score, grade_score in people:
+        choices.append(CHOICE | {"id_aux": person, "anio": 2026, "estado_pref": status, "ptje_pref": score})
+        scores = {"ptje_nem": grade_score, "clec_reg_actual": score}
+        profiles.append(PROFILE | scores | {"id_aux": person, "grupo_dependencia": school})
+    return lay_out(tmp_path_factory.mktemp("three_people"), preferences=choices, applicant_profiles=profiles)
+
+
 @pytest.mark.parametrize(
     ("job", "count", "expected"),
     [
@@ -88,6 +113,34 @@ def test_a_score_far_below_the_others_of_its_route_is_an_outlier(spark, tmp_path
     assert_same_rows(boxes, [("REGULAR", 5, 600.0, 600.0, 610.0, 620.0, 630.0, 1)])
 
 
+def test_the_shapes_of_profile_scores_leave_out_zeros_and_other_years(spark, three_people):
+    box = profile_score_box_stats(spark, three_people).where("variable = 'ptje_nem'")
+    assert_same_rows(box, [("ptje_nem", 2, 600.0, 630.0, 660.0, 690.0, 720.0, 0)])
+    filled = profile_score_histograms(spark, three_people).where("variable = 'ptje_nem' AND n > 0")
+    assert_same_rows(filled, [("ptje_nem", 0, 600.0, 1, 0.25), ("ptje_nem", 59, 718.0, 1, 0.25)])
+
+
+def test_each_outcome_has_bins_of_its_own_and_a_single_score_lies_in_the_middle(spark, three_people):
+    filled = outcome_score_histograms(spark, three_people).where("variable = 'ptje_pref' AND n > 0").drop("variable")
+    assert_same_rows(filled, [(1, 0, 600.0, 1, 0.25), (1, 59, 718.0, 1, 0.25), (0, 30, 500.0, 1, 60.0)])
+
+
+def test_only_known_school_types_get_a_box_of_their_mean_mandatory_scores(spark, three_people):
+    box = ("3", "Municipal", 2, 650.0, 665.0, 680.0, 695.0, 710.0, 0)
+    assert_same_rows(school_type_level_box_stats(spark, three_people), [box])
+
+
+@pytest.mark.parametrize(
+    ("job", "group"), [(outcome_score_density, [1]), (school_type_nem_density, ["3", "Municipal"])]
+)
+def test_two_scores_give_the_mean_of_two_bells_and_one_gives_no_density(spark, three_people, job, group):
+    bandwidth = 60 * math.sqrt(2) * 2**-0.2
+    bells = [NormalDist(score, bandwidth) for score in (600, 720)]
+    places = [600 - 3 * bandwidth + point * (120 + 6 * bandwidth) / 199 for point in range(200)]
+    expected = [(*group, point, x, bandwidth, fmean(bell.pdf(x) for bell in bells)) for point, x in enumerate(places)]
+    assert_same_rows(job(spark, three_people), expected)
+
+
 def test_weights_stand_beside_the_scores_of_those_selected(spark, tmp_path):
     profile = programme_weight_profile(spark, lay_out(tmp_path)).where("score IN ('ptje_nem', 'cien')")
     assert_same_rows(profile, [(7, "ptje_nem", 60.0, False, 1, 700.0), (7, "cien", 0.0, True, 0, None)])
