@@ -88,7 +88,7 @@ def candidate_edges(sets: DataFrame, search: ChosenPaths) -> DataFrame:
         entries = _children(to_split, search.branches)
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("first"))
         large = broadcast_if_small(sizes.where(F.col("size") > search.small_bucket))
-        hot = HotKeys.among(large, "bucket", weight="size")
+        hot = HotKeys.from_counts(large, "bucket", "size")
         small.append(hot.join(entries, large, "bucket", "id", "left_anti"))
         if large.isEmpty():
             break

@@ -18,21 +18,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so edges that already point at their component's least id are done at once.
     """
     edges = checkpointed(edges.where("a != b").distinct())
-    merges = []
-    while not merges or not edges.isEmpty():
-        ranks = [F.xxhash64(end, F.lit(len(merges))) if merges else F.col(end) for end in "ab"]
+    steps = []
+    while not steps or not edges.isEmpty():
+        ranks = [F.xxhash64(end, F.lit(len(steps))) if steps else F.col(end) for end in "ab"]
         lower_end = F.when(ranks[0] <= ranks[1], F.col("a")).otherwise(F.col("b"))
         ends = edges.withColumn("id", F.explode(F.array("a", "b")))
-        merges.append(checkpointed(ends.groupBy("id").agg(F.min_by(lower_end, F.least(*ranks)).alias("component"))))
-        hubs = HotKeys.among(ends, "id")
+        lowest = F.min_by(lower_end, F.least(*ranks))
+        merges = checkpointed(ends.groupBy("id").agg(lowest.alias("component"), F.count("*").alias("degree")))
+        hubs = HotKeys.from_counts(merges, "id", "degree")
+        steps.append((merges.drop("degree"), hubs))
         for end, other_end in ("ab", "ba"):
-            edges = _renamed(edges, end, merges[-1], hubs, other_end)
+            edges = _renamed(edges, end, merges, hubs, other_end)
         edges = checkpointed(edges.where("a != b").distinct())
 
-    labels = merges.pop()
-    while merges:
-        earlier = merges.pop()
-        labels = _renamed(earlier, "component", labels, HotKeys.among(earlier, "component"), "id")
+    labels, _ = steps.pop()
+    for merges, hubs in reversed(steps):
+        labels = _renamed(merges, "component", labels, hubs, "id")
     return labels
 
 

@@ -1,7 +1,7 @@
 """Joins in which a single key, such as a group of copies, may hold a large share of the rows.
 
-Spark's own skew handling goes by compressed bytes, of which copies have almost none, and it is off where the join
-feeds an aggregation. Hot keys are therefore found by counting. They affect the balance of tasks, never a result.
+Spark's own skew handling goes by compressed bytes, of which copies have almost none. Hot keys are therefore found by
+counting. Which keys count as hot affects the balance of tasks, never a result.
 """
 
 import math
@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutline.functions.statistics import tally
 from cutline.llm.batches import unused_name
 from cutline.runtime import shuffle_width
 
@@ -28,11 +27,15 @@ class HotKeys:
     salts: Mapping[int, int]
 
     @classmethod
-    def among(cls, rows: DataFrame, key: str, weight: str | None = None) -> "HotKeys":
-        """Count the rows of each key, every row ``weight`` times if that is given."""
-        counts = rows.groupBy(F.xxhash64(key)).agg(tally(weight).alias("n"))
-        hottest = counts.where(F.col("n") > ROWS_PER_SALT).orderBy(F.desc("n")).take(MAX_HOT_KEYS)
-        most = SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    def among(cls, rows: DataFrame, key: str) -> "HotKeys":
+        return cls.from_counts(rows.groupBy(key).count(), key, "count")
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, n_rows: str) -> "HotKeys":
+        """Read them, without a shuffle, off a table that has one row per key."""
+        hot = counts.select(F.xxhash64(key), n_rows).where(F.col(n_rows) > ROWS_PER_SALT)
+        hottest = hot.orderBy(F.desc(n_rows)).take(MAX_HOT_KEYS)
+        most = SALTS_PER_TASK * shuffle_width(counts.sparkSession)
         return cls({hashed: min(math.ceil(n / ROWS_PER_SALT), most) for hashed, n in hottest})
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, deal_by: Column | str, how: str = "inner") -> DataFrame:

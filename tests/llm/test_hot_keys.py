@@ -21,7 +21,6 @@ def names(table):
 
 def test_only_keys_with_many_rows_are_salted(rows):
     assert list(HotKeys.among(rows, "key").salts.values()) == [20]
-    assert HotKeys.among(rows.groupBy("key").count(), "key", "count") == HotKeys.among(rows, "key")
     assert HotKeys.among(rows.limit(0), "key").salts == {}
 
 
