@@ -1,4 +1,4 @@
-"""Array expressions that stay fast on texts with very many matches."""
+"""Array expressions that stay fast on texts with very many matches or pieces."""
 
 from collections.abc import Callable
 

@@ -10,9 +10,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutline.llm.arrays import let
 from cutline.llm.batches import Columns, add_columns, list_array, map_slices, whole_text
 from cutline.llm.tables import written
 from cutline.llm.vocabulary import BYTE_BPE_FILE, ID, load_byte_bpe, tokenizer_file
@@ -44,24 +45,8 @@ def pack_documents(
     # Places depend on the order of rows, which a recomputed partition need not repeat; written down, they are final.
     tokenised = written(_tokenise(docs.select(F.col(key).cast("long"), whole_text(text)), path, end_id))
     placed = tokenised.join(broadcast_if_small(_partition_starts(tokenised)), "partition")
-
-    first = F.col("partition_start") + F.col("tokens_before")
-    stop = first + F.col("doc_tokens")
-    windows = F.sequence(*[F.call_function("div", place, F.lit(sequence_length)) for place in (first, stop - 1)])
-
-    def piece(sequence_id):
-        window_start = sequence_id * sequence_length
-        begin = F.greatest(first, window_start)
-        length = F.least(stop, window_start + sequence_length) - begin
-        return F.struct(
-            (begin - first).alias("start"),
-            length.alias("length"),
-            sequence_id.alias("sequence_id"),
-            (begin - window_start).alias("offset"),
-        )
-
-    pieces = placed.select("doc_id", "doc_tokens", "ids", F.inline(F.transform(windows, piece)))
-    return pieces.withColumn("ids", F.substring("ids", F.col("start") * ID.itemsize + 1, F.col("length") * ID.itemsize))
+    pieces = let(F.col("ids"), lambda ids: _cut(ids, sequence_length))
+    return placed.select("doc_id", "doc_tokens", F.inline(pieces))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -109,3 +94,24 @@ def _partition_starts(tokenised: DataFrame) -> DataFrame:
     totals = tokenised.groupBy("partition").agg(F.sum("doc_tokens").alias("total"))
     running = F.sum("total").over(Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, 0))
     return totals.select("partition", (running - F.col("total")).alias("partition_start"))
+
+
+def _cut(ids: Column, sequence_length: int) -> Column:
+    """A placed document's pieces. They are cut before they become rows, each of which would copy all of ``ids``."""
+    first = F.col("partition_start") + F.col("tokens_before")
+    stop = first + F.col("doc_tokens")
+    windows = F.sequence(*[F.call_function("div", place, F.lit(sequence_length)) for place in (first, stop - 1)])
+
+    def piece(sequence_id: Column) -> Column:
+        window_start = sequence_id * sequence_length
+        begin = F.greatest(first, window_start)
+        start, length = begin - first, F.least(stop, window_start + sequence_length) - begin
+        return F.struct(
+            F.substring(ids, start * ID.itemsize + 1, length * ID.itemsize).alias("ids"),
+            start.alias("start"),
+            length.alias("length"),
+            sequence_id.alias("sequence_id"),
+            (begin - window_start).alias("offset"),
+        )
+
+    return F.transform(windows, piece)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cutline.llm.pii.arrays import combined_before, let
+from cutline.llm.arrays import combined_before, let
 
 CONTEXT_CHARS = 40
 # Forms of address in English, German, Spanish and French. They stand before a name and are no part of it.

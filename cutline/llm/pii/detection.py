@@ -12,8 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutline.llm.arrays import combined_before, let
 from cutline.llm.batches import whole_text
-from cutline.llm.pii.arrays import combined_before, let
 from cutline.llm.pii.candidates import KINDS, POSSIBLE_PATTERNS, find_candidates, is_certain
 from cutline.llm.pii.label_model import estimate_reliabilities, fit_span_weights
 from cutline.llm.pii.labelers import LABELERS, Labeler

@@ -39,5 +39,11 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(table,
     assert rest.input_ids == last
 
 
+def test_a_document_of_half_a_million_pieces_is_cut_without_a_copy_of_it_for_each(table):
+    pieces = pack_documents(table([(1, " a" * 1_000_000)], "doc_id long, text string"), 2)
+    counts = {tuple(np.frombuffer(ids, ID)): n for ids, n in pieces.groupBy("ids").count().collect()}
+    assert counts == {(257, 257): 500_000, (0,): 1}
+
+
 def test_an_empty_table_has_no_pieces(table):
     assert assemble_sequences(pack_documents(table([], "doc_id long, text string"))).collect() == []
