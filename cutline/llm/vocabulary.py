@@ -14,8 +14,12 @@ BYTE_BPE_FILE = "byte_bpe_50k.json"
 ID = np.dtype("<i4")
 
 # The pattern by which byte-level tokenizers split a text into pre-tokens, and the bytes that they write as themselves.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The last character of a wide gap belongs to the next pre-token. Texts are cut there first, since a look-ahead in the
+# pattern would need a slower, backtracking search. The class is Unicode's white space, which Python's \s exceeds.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+END_OF_WIDE_GAP = re.compile(f"[{WHITE_SPACE}][{WHITE_SPACE}][^{WHITE_SPACE}]")
 LONG_RUN_CHARS = 1024
 
 
@@ -47,13 +51,17 @@ class ByteBpe:
         if not plain or self._general.normalizer:
             raise ValueError(f"{path} is not a byte-level tokenizer without normaliser or prefix space.")
         ranks = _merge_ranks(json.loads(self._general.to_str())["model"])
-        self._quick = tiktoken.Encoding(path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        # With no special token to look for, tiktoken's search for one stops at every byte. This one is never allowed.
+        unused = {"<|unused|>": max(ranks.values()) + 1}
+        self._quick = tiktoken.Encoding(path, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=unused)
 
     def encode(self, text: str) -> np.ndarray:
-        """tiktoken gives the same ids three times as fast, but cannot cope with a very long pre-token."""
+        """tiktoken gives the same ids several times as fast, but cannot cope with a very long pre-token."""
         starts = range(0, len(text) - LONG_RUN_CHARS, LONG_RUN_CHARS)
         if all(self.BOUNDARY.search(text, start, start + LONG_RUN_CHARS) for start in starts):
-            return self._quick.encode_to_numpy(text, disallowed_special=()).astype(ID)
+            cuts = 0, *(gap.start() + 1 for gap in END_OF_WIDE_GAP.finditer(text)), len(text)
+            parts = [self._quick.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in pairwise(cuts)]
+            return np.concatenate(parts, dtype=ID)
         return np.array(self._general.encode(text, add_special_tokens=False).ids, ID)
 
 

@@ -1,3 +1,6 @@
+import sys
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
@@ -13,10 +16,19 @@ LENGTH = 64
 @settings(deadline=None, max_examples=300)
 @given(st.text() | st.text(" \n\t'sa1.é "))
 @example("x" * 100_000 + " " * 100_000)
+@example("")
+@example("<|unused|> and <|endoftext|>")
 def test_any_text_gets_the_ids_of_the_tokenizers_library(ids_of, text):
     assert load_byte_bpe(tokenizer_file(None, BYTE_BPE_FILE)).encode(text).tolist() == ids_of(text)
 
 
+def test_gaps_of_every_kind_of_white_space_are_split_as_the_library_does(ids_of):
+    tokenizer = load_byte_bpe(tokenizer_file(None, BYTE_BPE_FILE))
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode))):
+        for text in map("".join, product([space, " ", "\n", "a", "'s"], repeat=5)):
+            assert tokenizer.encode(text).tolist() == ids_of(text)
+
+
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(table, ids_of):
     rows = [*enumerate(ODD_TEXTS), (None, "no key"), *[(77, prose(2, 40))] * 3]
     docs = table([(*row, "clash", "clash") for row in rows], "doc_id long, text string, start string, partition string")
