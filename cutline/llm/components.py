@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cutline.llm.hot_keys import HotKeys
-from cutline.llm.tables import checkpointed
+from cutline.llm.tables import checkpointed, written
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,8 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into its lowest-ranked neighbour, under
     new ranks each time, which takes a logarithmic number of steps even on a long chain. The first step ranks by id,
     so edges that already point at their component's least id are done at once.
+
+    Each step's edges are written as files, whose size Spark knows. A checkpoint would inherit the estimated size of
+    its joins, a product whose digits triple with every step until that one number fills the heap.
     """
-    edges = checkpointed(edges.where("a != b").distinct())
+    edges = written(edges.where("a != b").distinct())
     steps = []
     while not steps or not edges.isEmpty():
         ranks = [F.xxhash64(end, F.lit(len(steps))) if steps else F.col(end) for end in "ab"]
@@ -29,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append((merges.drop("degree"), hubs))
         for end, other_end in ("ab", "ba"):
             edges = _renamed(edges, end, merges, hubs, other_end)
-        edges = checkpointed(edges.where("a != b").distinct())
+        edges = written(edges.where("a != b").distinct())
 
     labels, _ = steps.pop()
     for merges, hubs in reversed(steps):
@@ -56,5 +59,6 @@ def first_reachable(n_nodes: int, linked: Callable[[int, np.ndarray], np.ndarray
 
 def _renamed(df: DataFrame, column: str, labels: DataFrame, hot: HotKeys, deal_by: str) -> DataFrame:
     names = labels.select(F.col("id").alias(column), F.col("component").alias("new_name"))
-    named = hot.join(df, names, column, deal_by, "left")
+    # Ids pack so well that a small file can hold too many of them to broadcast.
+    named = hot.join(df, names.hint("merge"), column, deal_by, "left")
     return named.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
