@@ -1 +1 @@
-"""Feature preparation and model families built on Spark ML estimators."""
+"""Feature preparation and model families trained on Spark."""
