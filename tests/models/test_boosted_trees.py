@@ -1,5 +1,6 @@
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
@@ -8,6 +9,7 @@ from pytest import approx
 from cutline.models import boosted_trees
 from cutline.models.boosted_trees import BoostedTrees, Boosting
 from cutline.models.encoding import CategoryEncoder
+from cutline.models.histogram_trees import GrowingTree
 from cutline.models.training import TreeFeatures, fit_until_stale, folds, stopping_fold, with_probability
 from cutline.runtime import materialise
 from tests.jobs import counted_jobs
@@ -48,6 +50,13 @@ def test_trees_and_stopping_are_those_of_spark_ml(spark, rows, features, monkeyp
     assert ours == approx(theirs, abs=1e-9)
 
 
+def test_rows_with_equal_targets_are_not_split_by_rounding():
+    weights = np.random.default_rng(1).uniform(20, 40, 50)
+    growing = GrowingTree([np.arange(49.0)], [], leaf_rows=1)
+    growing.deepen(np.array([[np.full(50, 30.0), weights, 0.7 * weights]]))
+    assert not growing.tree.splits() and growing.tree.values[0] == approx(0.7)
+
+
 def test_all_folds_share_one_job_per_level_and_leave_nothing_cached(spark, rows, features, monkeypatch):
     monkeypatch.setattr(boosted_trees, "BOOSTING_ROWS_PER_TASK", 300)
     held_out, cached = folds(rows, "id", 5, "test"), set(spark.sparkContext._jsc.getPersistentRDDs())
