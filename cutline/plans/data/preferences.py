@@ -44,7 +44,10 @@ def preference_master_build(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     rows = typed_preferences(workspace.feed(PREFERENCES, years))
-    master = workspace.store.write_table(PREFERENCE_MASTER, rows, partition_by="anio")
+    if years:
+        master = workspace.store.write_years(PREFERENCE_MASTER, rows, "anio", years)
+    else:
+        master = workspace.store.write_table(PREFERENCE_MASTER, rows, partition_by="anio")
     workspace.report(PREFERENCE_MASTER, count_rows(master, "anio", n_selected_first=_selected_first()))
     return master
 

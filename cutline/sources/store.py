@@ -7,13 +7,15 @@ The mark records what the version was made from, so that a result can be recogni
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cutline.runtime import map_concurrently
 from cutline.sources.files import Files
 
 VERSION = "version="
@@ -82,6 +84,22 @@ class Store:
         """Store ``df`` as Parquet in place of any earlier table, and return the stored rows."""
         return self._write_table(name, df, partition_by, carried={})
 
+    def write_years(self, name: str, df: DataFrame, partition_by: str, years: Collection[int]) -> DataFrame:
+        """Like ``write_table`` for the rows of the given years, where a year can be read without computing the others.
+
+        Each is streamed to its own folder, whereas a partitioned write sorts all of a task's rows in memory.
+        """
+
+        def write(folder: str, year: int) -> None:
+            rows = df.where(F.col(partition_by) == year).drop(partition_by)
+            if not rows.isEmpty():
+                rows.write.parquet(f"{folder}/{partition_by}={year}")
+
+        with self.new_version(name) as folder:
+            map_concurrently(self.spark, lambda year: write(folder, year), set(years))
+            self._write_layout(folder, df.schema, partition_by, carried={})
+        return self.read_table(name)
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> DataFrame:
         """Store the partitions that ``df`` has rows for. The table's others stay in force without being rewritten."""
         if not self.has(name):
@@ -107,12 +125,15 @@ class Store:
     def _write_table(self, name: str, df: DataFrame, partition_by: str | None, carried: dict[str, str]) -> DataFrame:
         with self.new_version(name) as folder:
             df.write.parquet(folder, partitionBy=partition_by)
-            entries = self.files.names_in(folder) if partition_by else []
-            written = {entry: folder.rpartition("/")[2] for entry in entries if entry.startswith(f"{partition_by}=")}
-            layout = {"schema": df.schema.jsonValue(), "partitions": carried | written}
-            self.files.write_json(f"{folder}/{TABLE_LAYOUT}", layout)
+            self._write_layout(folder, df.schema, partition_by, carried)
         return self.read_table(name)
 
+    def _write_layout(self, folder: str, schema: StructType, partition_by: str | None, carried: dict[str, str]) -> None:
+        entries = self.files.names_in(folder) if partition_by else []
+        written = {entry: folder.rpartition("/")[2] for entry in entries if entry.startswith(f"{partition_by}=")}
+        layout = {"schema": schema.jsonValue(), "partitions": carried | written}
+        self.files.write_json(f"{folder}/{TABLE_LAYOUT}", layout)
+
     def _layout(self, name: str) -> dict:
         """A table's schema, and for each of its partitions the version that holds it."""
         return self.files.read_json(f"{self.path(name)}/{TABLE_LAYOUT}")

@@ -61,3 +61,16 @@ def test_a_store_retires_only_versions_that_it_wrote_itself(spark, store, tmp_pa
         store.write_document("page", "page.md", str(number))
         store.retire_own_versions("page", keep=2)
     assert sorted(folder.name for folder in (tmp_path / "page").iterdir()) == ["version=1", "version=4", "version=5"]
+
+
+def test_years_are_stored_without_sorting_and_can_be_replaced(spark, store, table):
+    rows = [(2025, "a"), (2024, "b"), (2025, "a"), (2024, None)]
+    stored = store.write_years("people", table(rows, SCHEMA), "year", [2024, 2025, 2025, 2026])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(10)
+    plans = [latest.apply(place).physicalPlanDescription() for place in range(latest.size())]
+    assert ["Sort" in plan for plan in plans if store.root in plan] == [False, False]
+    assert_same_rows(stored, rows)
+    replaced = store.replace_partitions("people", table([(2025, "c")], SCHEMA), "year")
+    assert_same_rows(replaced, [(2024, "b"), (2024, None), (2025, "c")])
+    assert store.write_years("people", table([], SCHEMA), "year", [2025]).collect() == []
