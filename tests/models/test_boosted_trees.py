@@ -65,3 +65,15 @@ def test_all_folds_share_one_job_per_level_and_leave_nothing_cached(spark, rows,
     assert [len(model.trees) for model in (final, *validated)] == [3] * 6
     assert len(jobs) <= 3 * 2 + 8
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_subsets_of_the_features_get_the_models_of_separate_fits(rows, features):
+    boosting, held_out = Boosting(rounds=40, depth=2), folds(rows, "id", 3, "test")
+    alone = {(0,): TreeFeatures(["x"]), (1, 2): TreeFeatures(["z"], features.encoder), (0, 1, 2): features}
+    together = boosting.fit_subsets(rows, features.array(), list(alone), "level", held_out, features.categories)
+
+    def trees(final: BoostedTrees, validated: list[BoostedTrees]) -> list:
+        return [[tree.to_json() for tree in model.trees] for model in (final, *validated)]
+
+    for own, fitted in zip(alone.values(), together, strict=True):
+        assert trees(*fitted) == trees(*boosting.fit(rows, own.array(), "level", held_out, own.categories))
