@@ -1,13 +1,14 @@
 """A forest on barely treated data, which shows how much the weighted score adds to predicting selection."""
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutline.domain import ACCESS, GRADE_SCORES, REGULAR_SITTING_SCORES, SEED
 from cutline.functions.columns import flag, or_zero
 from cutline.functions.parsing import to_number
-from cutline.models.training import FOREST_ROWS_PER_TASK, LEAF_ROWS, TreeFeatures, settle, with_probability
+from cutline.models.deep_forest import Bagging, Forest
+from cutline.models.forest_export import save_for_spark_ml
+from cutline.models.training import FOREST_ROWS_PER_TASK, LEAF_ROWS, TreeFeatures, settle
 from cutline.operators.evaluation import DECISION_THRESHOLD, class_report, ranking_quality
 from cutline.operators.reshape import union_tagged
 from cutline.operators.sampling import stratified_split
@@ -29,7 +30,7 @@ VARIANTS = {
     "without_score": TreeFeatures([name for name in ALL_FEATURES if name != "ptje_pref"]),
 }
 # The programme code stands in for the programme's cutoff, so it needs fine bins to tell programmes apart.
-FOREST = {"numTrees": 100, "maxDepth": 16, "maxBins": 128, "minInstancesPerNode": LEAF_ROWS, "seed": SEED}
+FOREST = Bagging(trees=100, depth=16, bins=128, leaf_rows=LEAF_ROWS, seed=SEED)
 
 
 def forest_rows(preferences: DataFrame, raw_profiles: DataFrame) -> DataFrame:
@@ -48,20 +49,18 @@ def first_choice_forest(spark: SparkSession, input_dir: str, output_dir: str | N
     rows = settle(stratified_split(table, ACCESS, ["id_aux", *ALL_FEATURES], SEED), FOREST_ROWS_PER_TASK)
     training, test = (rows.where(F.col("split") == side) for side in ("train", "test"))
 
-    def train(variant: str) -> RandomForestClassificationModel:
-        forest = RandomForestClassifier(labelCol=ACCESS, cacheNodeIds=True, **FOREST)
-        return forest.fit(VARIANTS[variant].assemble(training))
+    def train(variant: str) -> Forest:
+        return FOREST.fit(training, VARIANTS[variant].array(), ACCESS)
 
     def predict(variant: str) -> DataFrame:
-        scored = with_probability(forests[variant], VARIANTS[variant].assemble(test), "p")
-        return materialise(scored.select(ACCESS, "p"))
+        return materialise(test.select(ACCESS, forests[variant].predict(spark, VARIANTS[variant].array()).alias("p")))
 
     forests = results_by_name(spark, train, VARIANTS)
     predictions = union_tagged("variant", results_by_name(spark, predict, VARIANTS))
     classes = class_report(predictions, ["variant"], F.col("p") >= DECISION_THRESHOLD, ACCESS)
     accuracies = {row.variant: row.accuracy for row in workspace.report(FIRST_CHOICE_FOREST, classes)}
     with workspace.store.new_version(FIRST_CHOICE_FOREST) as folder:
-        forests["with_score"].save(f"{folder}/model")
+        save_for_spark_ml(spark, forests["with_score"], f"{folder}/model")
         metadata = {"features": ALL_FEATURES, "accuracy": accuracies.get("with_score")}
         workspace.store.files.write_json(f"{folder}/{METADATA_FILE}", metadata)
 
@@ -69,7 +68,7 @@ def first_choice_forest(spark: SparkSession, input_dir: str, output_dir: str | N
     importances = [
         (variant, feature, *sizes, importance, accuracies.get(variant))
         for variant, forest in forests.items()
-        for feature, importance in zip(VARIANTS[variant].names, forest.featureImportances.toArray().tolist())
+        for feature, importance in zip(VARIANTS[variant].names, forest.importances())
     ]
     schema = "variant string, feature string, n_train bigint, n_test bigint, importance double, accuracy double"
     quality = ranking_quality(predictions, ["variant"], "p", ACCESS).select("variant", F.col("auc_roc").alias("auc"))
