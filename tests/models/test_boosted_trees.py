@@ -1,4 +1,5 @@
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pytest import approx
 from cutline.models import boosted_trees
 from cutline.models.boosted_trees import BoostedTrees, Boosting
 from cutline.models.encoding import CategoryEncoder
-from cutline.models.histogram_trees import GrowingTree
+from cutline.models.histogram_trees import GrowingTree, TreeSum
 from cutline.models.training import TreeFeatures, fit_until_stale, folds, stopping_fold, with_probability
 from cutline.runtime import materialise
 from tests.jobs import counted_jobs
@@ -77,3 +78,13 @@ def test_subsets_of_the_features_get_the_models_of_separate_fits(rows, features)
 
     for own, fitted in zip(alone.values(), together, strict=True):
         assert trees(*fitted) == trees(*boosting.fit(rows, own.array(), "level", held_out, own.categories))
+
+
+def test_one_search_finds_the_splits_of_all_the_nodes_of_a_level():
+    growing, counts = GrowingTree([np.arange(3.0)], [0], leaf_rows=20), np.full(4, 20.0)
+    root = np.array([[counts, counts * [5, 0, 4, 1]]])
+    growing.deepen(root)
+    with patch.object(growing, "_cuts", wraps=growing._cuts) as search:
+        growing.deepen(root * [0, 1, 0, 1])
+    assert search.call_count == 1
+    assert growing.wanted == [3, 5] and growing.tree.values[:7].tolist() == [2.5, 0.5, 4.5, 0, 1, 4, 5]
