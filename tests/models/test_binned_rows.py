@@ -7,6 +7,7 @@ import pytest
 
 from cutline.models import binned_rows
 from cutline.models.binned_rows import Block, ClusterBlocks
+from cutline.models.histogram_trees import LEAVES, MAX_BINS, Tree
 
 
 def block(seed: int, n_rows: int = 50_000) -> Block:
@@ -36,3 +37,25 @@ def test_thin_histograms_travel_in_a_fraction_of_their_size_without_loss():
     assert len(pickle.dumps(packed)) < histograms.nbytes / 4
     twice = binned_rows._added_up(packed * 2)
     assert np.array_equal(twice[0], 2 * histograms) and twice["none"].tolist() == [0, 0]
+
+
+def test_a_block_sums_what_walking_each_row_through_the_tree_gives():
+    random, tree = np.random.default_rng(2), Tree.unsplit()
+    bins, labels, fold = random.integers(0, 40, (5000, 2)), random.normal(size=5000), random.integers(0, 3, 5000)
+    tree.features[:], tree.values[:] = random.integers(0, 2, LEAVES - 1), random.normal(size=len(tree.values))
+    thresholds = np.arange(MAX_BINS) > random.integers(5, 35, (LEAVES - 1, 1))
+    sides = np.where(tree.features[:, None], random.random(thresholds.shape) < 0.5, thresholds)
+    tree.sides[:], reached = np.packbits(sides, axis=1), np.zeros(len(bins), int)
+    for _ in range(6):
+        reached = 2 * reached + 1 + sides[reached, bins[np.arange(len(bins)), tree.features[reached]]]
+    cells, starts = (bins + [0, 40]).astype(np.uint8), dict.fromkeys([0, 1], np.arange(80).reshape(2, 40))
+    rows = Block(cells, 80, starts, labels, None, fold, False, {}).after({0: tree, 1: tree})
+    assert np.array_equal(rows.scores[0], tree.values[reached])
+
+    def histogram(among: np.ndarray) -> list[np.ndarray]:
+        targets = 2 * (labels - tree.values[reached])[among]
+        return [np.bincount(cells[among].ravel(), amounts, 80) for amounts in (None, targets.repeat(2))]
+
+    nodes = list(range(126, 62, -3))
+    assert np.allclose(rows.histograms(0, tree, nodes), [histogram((reached == node) & (fold != 0)) for node in nodes])
+    assert np.allclose(list(rows.root_targets([0, 1]).values()), [histogram(fold != own)[1] for own in (0, 1)])
