@@ -88,3 +88,19 @@ def test_one_search_finds_the_splits_of_all_the_nodes_of_a_level():
         growing.deepen(root * [0, 1, 0, 1])
     assert search.call_count == 1
     assert growing.wanted == [3, 5] and growing.tree.values[:7].tolist() == [2.5, 0.5, 4.5, 0, 1, 4, 5]
+
+
+def test_neighbours_share_the_lookups_of_their_common_features_and_keep_their_own_sums(rows, features):
+    model, _ = Boosting(rounds=5).fit(rows, features.array(), "level", stopping_fold(rows, "id"), features.categories)
+    scorer, looked_up = TreeSum(model.edges, model.trees), []
+    unfolded = np.array([(x, z, kind) for z in (0, 2) for kind in range(5) for x in np.linspace(-2, 2, 30)])
+    alone = [scorer(row[None])[0] for row in unfolded]
+
+    class Counted(np.ndarray):
+        def take(self, bins, axis):
+            looked_up.append(len(bins))
+            return np.asarray(self).take(bins, axis)
+
+    scorer.possible = {feature: words.view(Counted) for feature, words in scorer.possible.items()}
+    assert scorer(unfolded).tolist() == alone
+    assert len(scorer.possible) == 3 and sum(looked_up) < 1.2 * len(unfolded)
