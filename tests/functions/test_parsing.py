@@ -1,7 +1,15 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cutline.functions.parsing import to_code, to_integer, to_integer_or_fail, to_number, to_percentage, to_year
+from cutline.functions.parsing import (
+    to_code,
+    to_integer,
+    to_integer_or_fail,
+    to_number,
+    to_numbers,
+    to_percentage,
+    to_year,
+)
 
 
 def test_numbers_may_have_a_comma_a_sign_and_outer_spaces(evaluate):
@@ -45,3 +53,9 @@ def test_codes_get_one_spelling(evaluate):
 def test_the_year_is_the_first_four_digits_in_a_row(evaluate):
     texts = ["MAT_2018", "tit 12 20245", "MAT_18", "", None]
     assert evaluate(to_year("x"), texts) == [2018, 2024, None, None, None]
+
+
+def test_one_of_many_columns_is_read_like_a_single_one(evaluate):
+    texts = ["855,2", " 5 ", "-3.25", "0,0", "0", "5d", "NaN", "", None]
+    expected = [855.2, 5.0, -3.25, 0.0, None, None, None, None, None]
+    assert evaluate(to_numbers(["x"], ["0"])["x"], texts) == evaluate(to_number("x", ["0"]), texts) == expected
