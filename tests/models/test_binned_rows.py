@@ -1,4 +1,5 @@
 import pickle
+import tracemalloc
 from contextlib import closing
 from dataclasses import replace
 
@@ -59,3 +60,18 @@ def test_a_block_sums_what_walking_each_row_through_the_tree_gives():
     nodes = list(range(126, 62, -3))
     assert np.allclose(rows.histograms(0, tree, nodes), [histogram((reached == node) & (fold != 0)) for node in nodes])
     assert np.allclose(list(rows.root_targets([0, 1]).values()), [histogram(fold != own)[1] for own in (0, 1)])
+
+
+def test_routing_by_category_takes_a_few_bytes_for_each_row():
+    n_rows, tree = 200_001, Tree.unsplit()
+    cells = (np.arange(n_rows) % 200).astype(np.uint8)[:, None]
+    tree.features[0], tree.sides[0] = 0, np.packbits(np.arange(MAX_BINS) != 7)
+    rows = Block(cells, 200, {0: [np.arange(200)]}, np.ones(n_rows), None, np.ones(n_rows, np.int8), False, {})
+    tracemalloc.start()
+    try:
+        counts = rows.histograms(0, tree, [1])[0, 0]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counts[7] == counts.sum() == 1000
+    assert peak < 8 * n_rows
