@@ -3,6 +3,7 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pytest import approx
@@ -104,3 +105,17 @@ def test_neighbours_share_the_lookups_of_their_common_features_and_keep_their_ow
     scorer.possible = {feature: words.view(Counted) for feature, words in scorer.possible.items()}
     assert scorer(unfolded).tolist() == alone
     assert len(scorer.possible) == 3 and sum(looked_up) < 1.2 * len(unfolded)
+
+
+def test_training_rows_reach_python_by_the_batch(rows, features):
+    with patch.object(RDD, "mapPartitions", autospec=True, side_effect=RDD.mapPartitions) as mapped:
+        Boosting(rounds=1).fit(rows, features.array(), "level", [])
+    assert mapped.call_args_list[0].args[0].count() == 1
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 4, 50])
+def test_blocks_do_not_depend_on_the_batches_that_their_rows_came_in(batch_rows):
+    numbers = np.arange(10)
+    records = [(numbers[first : first + batch_rows].tobytes(),) for first in range(0, 10, batch_rows)]
+    blocks = boosted_trees._from_records(numbers.dtype, records, 4)
+    assert [own.tolist() for own in blocks] == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9]]
